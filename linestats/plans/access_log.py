@@ -235,3 +235,174 @@ def response_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     seconds = F.when(token.rlike(SECONDS_TOKEN), token.cast("double"))
     values = rows.select("host", seconds.alias("seconds")).filter(F.col("seconds").isNotNull())
     return quantiles_by(values, "host", "seconds", {"p50": 50, "p95": 95, "p99": 99})
+
+
+# Reference SQL (DuckDB dialect, over a view named ``access_log``) stating
+# the same results in a second engine; the tests compare the queries with it.
+def _agent_case(name: str, agent: str = "user_agent") -> str:
+    from linestats.functions.weblog import AGENT_RULES
+
+    arms = []
+    for label, needles in AGENT_RULES[name]:
+        test = " OR ".join(f"contains({agent}, '{n}')" for n in needles)
+        arms.append(f"WHEN {test} THEN '{label}'")
+    return f"CASE WHEN {agent} IS NULL THEN 'Unknown' " + " ".join(arms) + " ELSE 'Unknown' END"
+
+
+def _version_case(engine: str = "engine", agent: str = "user_agent") -> str:
+    from linestats.functions.weblog import AGENT_RULES
+
+    arms = []
+    for label, needles in AGENT_RULES["engine"]:
+        n = needles[0]
+        after = f"substr({agent}, instr({agent}, '{n}') + {len(n)})"
+        arms.append(f"WHEN {engine} = '{label}' THEN nullif(regexp_extract({after}, '^[0-9][0-9.]*'), '')")
+    return "CASE " + " ".join(arms) + " END"
+
+
+AGENTS_SQL_CTE = f"""
+WITH agents AS (
+    SELECT line_id, source_file, line, string_split(line, '"')[8] AS user_agent
+    FROM access_log WHERE len(string_split(line, '"')) >= 8
+), attrs AS (
+    SELECT line_id, user_agent, {_agent_case('browser')} AS browser, {_agent_case('engine')} AS engine,
+           {_agent_case('os')} AS os, {_agent_case('platform')} AS platform
+    FROM agents
+)
+"""
+
+USER_AGENTS_SQL = AGENTS_SQL_CTE + "SELECT line_id, user_agent FROM agents"
+
+AGENT_ATTRIBUTES_SQL = AGENTS_SQL_CTE + (
+    f"SELECT line_id, browser, engine, {_version_case()} AS engine_version, os, platform FROM attrs"
+)
+
+BROWSER_COUNTS_SQL = AGENTS_SQL_CTE + "SELECT browser, count(*) AS n FROM attrs GROUP BY browser"
+
+BROWSER_COUNTS_ONCE_SQL = AGENTS_SQL_CTE + (
+    "SELECT browser, count(DISTINCT line_id) AS n FROM attrs GROUP BY browser"
+)
+
+OS_PLATFORM_SQL = AGENTS_SQL_CTE + "SELECT os, platform, count(*) AS n FROM attrs GROUP BY ALL"
+
+ENGINE_VERSION_SQL = AGENTS_SQL_CTE + (
+    f"SELECT engine, engine_version, count(*) AS n FROM (SELECT engine, {_version_case()} AS engine_version "
+    "FROM attrs) GROUP BY ALL"
+)
+
+LOG_BLANK_SQL = (
+    r"(line IS NULL OR regexp_full_match(line, "
+    r"'[ \t\n\x{0B}\f\r\x{1C}-\x{1F}\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*'))"
+)
+
+LINE_AUDIT_SQL = (
+    f"SELECT count(*) AS n_lines, CAST(count_if({LOG_BLANK_SQL}) AS BIGINT) AS n_blank, "
+    f"CAST(count_if(NOT {LOG_BLANK_SQL}) AS BIGINT) AS n_records FROM access_log"
+)
+
+DISTINCT_LOG_SQL = "SELECT DISTINCT line_id, source_file, byte_offset, line, ingested_at FROM access_log"
+
+REQUEST_PATTERN = (
+    r'^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}'
+    r':[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "([^" ]*) ([^" ]*) ([^" ]*)" ([0-9]{3}) ([0-9]+) '
+    r'"([^"]*)" "([^"]*)" "([^"]*)"'
+)
+
+REQUESTS_SQL_CTE = f"""
+WITH matched AS (
+    SELECT line_id, source_file, ingested_at, line,
+           regexp_extract(line, '{REQUEST_PATTERN}',
+                          ['client', 'ts', 'method', 'path', 'protocol', 'status', 'bytes', 'host', 'referer',
+                           'user_agent']) AS m
+    FROM access_log WHERE regexp_matches(line, '{REQUEST_PATTERN}')
+), typed AS (
+    SELECT line_id, source_file, ingested_at, line, m.client AS client,
+           timezone('UTC', try_strptime(m.ts, '%d/%b/%Y:%H:%M:%S %z')) AS event_time,
+           m.method AS method, m.path AS path, CAST(m.status AS INTEGER) AS status,
+           TRY_CAST(m.bytes AS BIGINT) AS bytes, m.host AS host, m.referer AS referer, m.user_agent AS user_agent
+    FROM matched
+), requests AS (
+    SELECT *, {_agent_case('browser')} AS browser FROM typed WHERE event_time IS NOT NULL AND bytes IS NOT NULL
+)
+"""
+
+REQUESTS_SQL = REQUESTS_SQL_CTE + (
+    "SELECT line_id, client, event_time, method, path, status, bytes, host, referer, user_agent FROM requests"
+)
+
+DISTINCT_REQUESTS_SQL = REQUESTS_SQL_CTE + (
+    "SELECT DISTINCT line_id, client, event_time, method, path, status, bytes, host, referer, user_agent "
+    "FROM requests"
+)
+
+QUARANTINE_REPORT_SQL = REQUESTS_SQL_CTE + f"""
+SELECT reason, count(*) AS n, count(DISTINCT source_file) AS n_files FROM (
+    SELECT source_file,
+           CASE WHEN line IS NULL THEN 'null'
+                WHEN {LOG_BLANK_SQL} THEN 'blank'
+                WHEN len(string_split(line, '"')) < 8 THEN 'no_agent'
+                WHEN line_id NOT IN (SELECT line_id FROM requests) THEN 'layout' END AS reason
+    FROM access_log)
+WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+CLIENTS_PER_BROWSER_SQL = REQUESTS_SQL_CTE + (
+    "SELECT browser, count(DISTINCT client) AS n_clients, count(*) AS n FROM requests GROUP BY browser"
+)
+
+BROWSER_BY_DAY_SQL = REQUESTS_SQL_CTE + (
+    "SELECT CAST(event_time + INTERVAL 8 HOUR AS DATE) AS day, browser, count(*) AS n FROM requests GROUP BY ALL"
+)
+
+ERROR_SHARE_SQL = REQUESTS_SQL_CTE + (
+    "SELECT browser, count(*) AS n, count_if(status BETWEEN 500 AND 599) AS n_5xx, "
+    "count_if(status BETWEEN 500 AND 599) / count(*) AS share FROM requests GROUP BY browser"
+)
+
+HOURLY_SQL = REQUESTS_SQL_CTE + (
+    "SELECT date_trunc('hour', event_time) AS hour, count(*) AS n, count(DISTINCT client) AS n_clients "
+    "FROM requests GROUP BY ALL"
+)
+
+TOP_CLIENTS_SQL = REQUESTS_SQL_CTE + (
+    "SELECT CAST(rank AS INTEGER) AS rank, client, n, n / total AS share FROM ("
+    " SELECT client, count(*) AS n, sum(count(*)) OVER () AS total,"
+    " row_number() OVER (ORDER BY count(*) DESC, client) AS rank FROM requests GROUP BY client) WHERE rank <= 20"
+)
+
+BYTES_BY_HOST_SQL = REQUESTS_SQL_CTE + (
+    "SELECT host, count(*) AS n, CAST(sum(bytes) AS BIGINT) AS total_bytes, "
+    "count_if(status BETWEEN 400 AND 599) AS n_errors FROM requests GROUP BY host"
+)
+
+BROWSER_SHARE_SQL = REQUESTS_SQL_CTE + (
+    "SELECT host, browser, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY host) AS share "
+    "FROM requests GROUP BY host, browser"
+)
+
+STATUS_BY_DAY_SQL = REQUESTS_SQL_CTE + (
+    "SELECT CAST(event_time + INTERVAL 8 HOUR AS DATE) AS day, status, count(*) AS n FROM requests GROUP BY ALL"
+)
+
+LATE_LINES_SQL = REQUESTS_SQL_CTE + """
+SELECT split_part(source_file, '/', 1) AS collector, count(*) AS n_lines,
+       count_if(delay > 600) AS n_late, count_if(delay IS NULL) AS n_unknown, max(delay) AS max_delay_seconds
+FROM (SELECT DISTINCT ON (line_id) source_file,
+             (epoch_us(ingested_at) - epoch_us(event_time)) / 1e6 AS delay FROM requests)
+GROUP BY ALL
+"""
+
+RESPONSE_QUANTILES_SQL = REQUESTS_SQL_CTE + r"""
+, vals AS (
+    SELECT host, CAST(string_split(line, ' ')[-1] AS DOUBLE) AS v FROM requests
+    WHERE regexp_full_match(string_split(line, ' ')[-1], '[0-9]+(\.[0-9]+)?')
+), ranked AS (
+    SELECT host, v, row_number() OVER (PARTITION BY host ORDER BY v) AS r, count(*) OVER (PARTITION BY host) AS n
+    FROM vals
+)
+SELECT host, n,
+       min(v) FILTER (WHERE r >= (n * 50 + 99) // 100) AS p50,
+       min(v) FILTER (WHERE r >= (n * 95 + 99) // 100) AS p95,
+       min(v) FILTER (WHERE r >= (n * 99 + 99) // 100) AS p99
+FROM ranked GROUP BY host, n
+"""

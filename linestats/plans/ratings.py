@@ -61,3 +61,45 @@ def rejected_ratings(spark: SparkSession, tables: str) -> DataFrame:
 def movie_summary(spark: SparkSession, tables: str) -> DataFrame:
     """``movie_id, n_ratings, n_users, avg_rating`` over well-formed ratings."""
     return rating_summary(typed_ratings(spark, tables))
+
+
+# Reference SQL (DuckDB dialect, over a view named ``movie_ratings``) stating
+# the same results in a second engine; the tests compare the queries with it.
+KEYED_SQL_CTE = r"""
+WITH trimmed AS (
+    SELECT line_id, source_file, line, regexp_replace(line, ',+$', '') AS body FROM movie_ratings
+), keyed AS (
+    SELECT line_id, source_file, line,
+           CASE WHEN contains(body, ',') THEN string_split(body, ',')[2] END AS field
+    FROM trimmed
+)
+"""
+
+MOVIE_KEYS_SQL = KEYED_SQL_CTE + "SELECT line_id, line, field FROM keyed WHERE field IS NOT NULL"
+
+MOVIE_KEY_COUNTS_SQL = KEYED_SQL_CTE + "SELECT field, count(*) AS n FROM keyed WHERE field IS NOT NULL GROUP BY field"
+
+TOP_MOVIE_KEYS_SQL = (
+    "SELECT CAST(rank AS INTEGER) AS rank, field, n FROM (SELECT field, n, row_number() OVER "
+    "(ORDER BY n DESC, field) AS rank FROM (" + MOVIE_KEY_COUNTS_SQL + ")) WHERE rank <= 10"
+)
+
+RATINGS_SQL_CTE = r"""
+WITH shaped AS (
+    SELECT line_id, string_split(line, ',') AS p FROM movie_ratings
+    WHERE regexp_full_match(line, '[0-9]+,[0-9]+,[0-9]+(\.[0-9]+)?,[0-9]+')
+), typed AS (
+    SELECT line_id, TRY_CAST(p[1] AS BIGINT) AS user_id, TRY_CAST(p[2] AS BIGINT) AS movie_id,
+           CAST(p[3] AS DOUBLE) AS rating, TRY_CAST(p[4] AS BIGINT) AS secs FROM shaped
+), ratings AS (
+    SELECT line_id, user_id, movie_id, rating, make_timestamp(secs * 1000000) AS rated_at FROM typed
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND secs IS NOT NULL
+)
+"""
+
+TYPED_RATINGS_SQL = RATINGS_SQL_CTE + "SELECT * FROM ratings"
+
+MOVIE_SUMMARY_SQL = RATINGS_SQL_CTE + (
+    "SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating "
+    "FROM ratings GROUP BY movie_id"
+)

@@ -95,3 +95,57 @@ def brand_totals_first_uploads(spark: SparkSession, tables: str) -> DataFrame:
     kept = sales.join(second, "source_file", "left_anti")
     totals = sum_by_key(_good(with_sales_fields(kept, "line")), "brand", "amount")
     return route_by_key(totals, "brand", BRAND_ROUTES).select("bucket", "brand", "total")
+
+
+# Reference SQL (DuckDB dialect, over a view named ``phone_sales``) stating
+# the same results in a second engine; the tests compare the queries with it.
+PARSED_SQL_CTE = r"""
+WITH cut AS (
+    SELECT line_id, source_file, line, uploaded_at, rtrim(line, ' ') AS t FROM phone_sales
+), parts AS (
+    SELECT *, string_split(t, ' ') AS p, contains(t, ' ') AS has_two FROM cut
+), parsed AS (
+    SELECT line_id, source_file, line, uploaded_at,
+           CASE WHEN line IS NULL THEN 'null'
+                WHEN NOT has_two THEN 'missing_amount'
+                WHEN NOT regexp_full_match(p[2], '[+-]?[0-9]+') OR TRY_CAST(p[2] AS BIGINT) IS NULL THEN 'bad_amount'
+           END AS reason,
+           p[1] AS brand, TRY_CAST(p[2] AS BIGINT) AS amount
+    FROM parts
+), good AS (
+    SELECT * FROM parsed WHERE reason IS NULL
+)
+"""
+
+BUCKET_CASE = "CAST(CASE brand WHEN 'xiaomi' THEN 1 WHEN 'iphone' THEN 2 WHEN 'huawei' THEN 3 ELSE 0 END AS INTEGER)"
+
+PARSED_SALES_SQL = PARSED_SQL_CTE + "SELECT line_id, brand, amount FROM good"
+
+REJECTED_SALES_SQL = PARSED_SQL_CTE + "SELECT line_id, source_file, line, reason FROM parsed WHERE reason IS NOT NULL"
+
+ROUTED_SALES_SQL = PARSED_SQL_CTE + f"SELECT line_id, brand, amount, {BUCKET_CASE} AS bucket FROM good"
+
+BRAND_TOTALS_SQL = PARSED_SQL_CTE + (
+    f"SELECT {BUCKET_CASE} AS bucket, brand, CAST(sum(amount) AS BIGINT) AS total FROM good GROUP BY brand"
+)
+
+BRAND_TOTALS_RANKED_SQL = (
+    "SELECT *, CAST(row_number() OVER (PARTITION BY bucket ORDER BY brand) AS INTEGER) AS position FROM ("
+    + BRAND_TOTALS_SQL
+    + ")"
+)
+
+STORE_TOTALS_SQL = PARSED_SQL_CTE + (
+    "SELECT string_split(source_file, '/')[2] AS store, brand, count(*) AS n_lines, "
+    "CAST(sum(amount) AS BIGINT) AS total FROM good GROUP BY ALL"
+)
+
+DAILY_TOTALS_SQL = PARSED_SQL_CTE + (
+    "SELECT CAST(uploaded_at AS DATE) AS day, brand, CAST(sum(amount) AS BIGINT) AS total FROM good GROUP BY ALL"
+)
+
+FIRST_UPLOAD_TOTALS_SQL = PARSED_SQL_CTE + (
+    f"SELECT {BUCKET_CASE} AS bucket, brand, CAST(sum(amount) AS BIGINT) AS total FROM good "
+    "WHERE NOT (ends_with(source_file, '.bak') AND substr(source_file, 1, length(source_file) - 4) IN "
+    "(SELECT source_file FROM phone_sales)) GROUP BY brand"
+)

@@ -134,3 +134,91 @@ def vocabulary_estimate(spark: SparkSession, tables: str) -> DataFrame:
     number of distinct tokens."""
     words = T.words_of_files(_files(spark, tables).select("content"))
     return approx_distinct_total(words, "word", count_name="n_tokens", estimate_name="n_words_est")
+
+
+# Reference SQL (DuckDB dialect, over a view named ``text_files``) stating
+# the same results in a second engine; the tests compare the queries with it.
+# Shared definitions: the lines of each file and the tokens of each line.
+LINES_SQL_CTE = r"""
+WITH bodies AS (
+    SELECT file_id, path,
+           regexp_replace(CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END,
+                          '(\r\n|\r|\n)$', '') AS body
+    FROM text_files
+    WHERE content IS NOT NULL AND content <> ''
+), split_lines AS (
+    SELECT file_id, path, string_split_regex(body, '\r\n|\r|\n') AS ls FROM bodies
+), lines AS (
+    SELECT file_id, path, CAST(generate_subscripts(ls, 1) AS BIGINT) AS line_no, unnest(ls) AS line FROM split_lines
+), line_tokens AS (
+    SELECT file_id, path, line_no,
+           CASE WHEN line = '' THEN ['']
+                WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+    FROM lines
+), tokens AS (
+    SELECT file_id, path, line_no, CAST(generate_subscripts(toks, 1) AS INTEGER) AS position, unnest(toks) AS word
+    FROM line_tokens
+)
+"""
+
+# Java's white space: what a blank line may hold.
+BLANK_SQL = (
+    r"(line IS NULL OR regexp_full_match(line, "
+    r"'[ \t\n\x{0B}\f\r\x{1C}-\x{1F}\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*'))"
+)
+
+LINES_SQL = LINES_SQL_CTE + "SELECT file_id, line_no, line FROM lines"
+
+TOKENS_SQL = LINES_SQL_CTE + "SELECT file_id, line_no, position, word FROM tokens"
+
+NON_BLANK_LINES_SQL = LINES_SQL_CTE + f"SELECT file_id, line_no, line FROM lines WHERE NOT {BLANK_SQL}"
+
+LINE_AUDIT_SQL = LINES_SQL_CTE + (
+    f"SELECT count(*) AS n_lines, CAST(count_if({BLANK_SQL}) AS BIGINT) AS n_blank, "
+    f"CAST(count_if(NOT {BLANK_SQL}) AS BIGINT) AS n_records FROM lines"
+)
+
+WORD_COUNTS_SQL = LINES_SQL_CTE + "SELECT word, count(*) AS n FROM tokens GROUP BY word"
+
+WORD_POSITIONS_SQL = LINES_SQL_CTE + (
+    "SELECT word, count(*) AS n, row_number() OVER (ORDER BY word) AS position FROM tokens GROUP BY word"
+)
+
+TOP_WORDS_SQL = LINES_SQL_CTE + (
+    "SELECT word, n, CAST(rank AS INTEGER) AS rank FROM ("
+    " SELECT word, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, word) AS rank"
+    " FROM tokens GROUP BY word) WHERE rank <= 100"
+)
+
+WORDS_BY_FILE_SQL = LINES_SQL_CTE + (
+    "SELECT file_id, path, word, count(*) AS n FROM tokens GROUP BY file_id, path, word"
+)
+
+DOCUMENT_FREQUENCY_SQL = LINES_SQL_CTE + (
+    "SELECT word, count(DISTINCT file_id) AS n_files, count(*) AS n FROM tokens GROUP BY word"
+)
+
+SNAPSHOT_SQL = """
+SELECT path, arg_max(file_id, (coalesce(epoch_us(modified_at), -9223372036854775807), file_id)) AS file_id,
+       arg_max(modified_at, (coalesce(epoch_us(modified_at), -9223372036854775807), file_id)) AS modified_at,
+       count(*) AS n_versions
+FROM text_files GROUP BY path
+"""
+
+LATEST_WORD_COUNTS_SQL = LINES_SQL_CTE.replace(
+    "FROM text_files\n    WHERE",
+    "FROM text_files\n    WHERE file_id IN (SELECT arg_max(file_id, (coalesce(epoch_us(modified_at), "
+    "-9223372036854775807), file_id)) FROM text_files GROUP BY path) AND",
+) + "SELECT word, count(*) AS n FROM tokens GROUP BY word"
+
+MANIFEST_SQL = LINES_SQL_CTE.replace("SELECT file_id, path,\n", "SELECT file_id, path, content,\n", 1).replace(
+    "SELECT file_id, path, string_split_regex", "SELECT file_id, path, content, string_split_regex"
+) + (
+    "SELECT file_id, path, CAST(octet_length(encode(content)) AS BIGINT) AS file_size, "
+    "CAST(len(ls) AS BIGINT) AS n_lines FROM split_lines"
+)
+
+VOCABULARY_SQL = LINES_SQL_CTE + (
+    "SELECT count(*) AS n_tokens, CAST(count(DISTINCT word) AS DOUBLE) AS n_words_est FROM tokens"
+)
