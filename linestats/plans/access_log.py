@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from linestats.functions.clock import day_at_offset, floor_to, seconds_between, utc_instant
 from linestats.functions.text import is_blank
 from linestats.operators.aggregate import count_by_key, top_k
+from linestats.operators.graph import connected_components, pagerank
+from linestats.operators.sessions import sessionize
 from linestats.operators.sketches import approx_distinct_by, quantiles_by
 from linestats.operators.text import record_audit
 from linestats.operators.weblog import (
@@ -25,8 +27,8 @@ from linestats.operators.weblog import (
     with_request_fields,
     with_user_agent,
 )
-from linestats.sources.files import read_table
 from linestats.functions.weblog import attribute
+from linestats.sources.files import read_table
 
 TABLE = "access_log"
 
@@ -237,6 +239,49 @@ def response_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return quantiles_by(values, "host", "seconds", {"p50": 50, "p95": 95, "p99": 99})
 
 
+
+def client_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits per client over distinct line_ids: ``client, session_start,
+    session_end, n_requests, n_pages``; a new visit starts after more than
+    ``gap_seconds`` of silence (see ``linestats.operators.sessions``)."""
+    rows = _requests(distinct_lines(_log(spark, tables, "line_id", "line")))
+    return sessionize(rows, "client", "event_time", "path", gap_seconds)
+
+
+def _page(url: F.Column) -> F.Column:
+    return F.substring_index(url, "?", 1)
+
+
+def referral_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Navigation links ``src, dst, n`` over distinct line_ids.
+
+    ``dst`` is host plus path without the query; ``src`` is an http(s)
+    referer without its scheme and query. Other referers give no link.
+    """
+    rows = _requests(distinct_lines(_log(spark, tables, "line_id", "line")))
+    web = rows.filter(F.col("referer").startswith("http://") | F.col("referer").startswith("https://"))
+    links = web.select(
+        _page(F.regexp_replace("referer", r"\Ahttps?://", "")).alias("src"),
+        F.concat("host", _page(F.col("path"))).alias("dst"),
+    )
+    return count_by_key(links, ["src", "dst"])
+
+
+def referral_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Islands of pages joined by links in either direction: ``page, component, size``."""
+    edges = referral_edges(spark, tables).select("src", "dst")
+    return connected_components(edges).select(F.col("node").alias("page"), "component", "size")
+
+
+def referral_pagerank(spark: SparkSession, tables: str) -> DataFrame:
+    """PageRank of pages in the referral graph: ``page, rank, in_links``."""
+    edges = referral_edges(spark, tables).select("src", "dst")
+    ranks = pagerank(edges)
+    in_links = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_links"))
+    return ranks.join(in_links, "node", "left").select(
+        F.col("node").alias("page"), "rank", F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links")
+    )
+
 # Reference SQL (DuckDB dialect, over a view named ``access_log``) stating
 # the same results in a second engine; the tests compare the queries with it.
 def _agent_case(name: str, agent: str = "user_agent") -> str:
@@ -406,3 +451,27 @@ SELECT host, n,
        min(v) FILTER (WHERE r >= (n * 99 + 99) // 100) AS p99
 FROM ranked GROUP BY host, n
 """
+
+SESSIONS_SQL = REQUESTS_SQL_CTE + """
+, once AS (SELECT DISTINCT ON (line_id) client, event_time, path FROM requests)
+, flagged AS (
+    SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                     OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new
+    FROM once WINDOW w AS (PARTITION BY client ORDER BY event_time)
+), numbered AS (
+    SELECT *, sum(new) OVER (PARTITION BY client ORDER BY event_time
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sess
+    FROM flagged
+)
+SELECT client, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS n_requests, count(DISTINCT path) AS n_pages
+FROM numbered GROUP BY client, sess
+"""
+
+REFERRAL_EDGES_SQL = REQUESTS_SQL_CTE + r"""
+, once AS (SELECT DISTINCT ON (line_id) host, path, referer FROM requests)
+SELECT split_part(regexp_replace(referer, '^https?://', ''), '?', 1) AS src,
+       host || split_part(path, '?', 1) AS dst, count(*) AS n
+FROM once WHERE starts_with(referer, 'http://') OR starts_with(referer, 'https://')
+GROUP BY ALL
+"""

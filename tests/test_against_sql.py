@@ -56,6 +56,8 @@ CASES = [
     (access_log.browser_share_by_host, access_log.BROWSER_SHARE_SQL),
     (access_log.status_counts_by_day, access_log.STATUS_BY_DAY_SQL),
     (access_log.late_lines_by_collector, access_log.LATE_LINES_SQL),
+    (access_log.client_sessions, access_log.SESSIONS_SQL),
+    (access_log.referral_edges, access_log.REFERRAL_EDGES_SQL),
 ]
 
 
