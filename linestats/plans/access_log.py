@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linestats.functions.clock import day_at_offset, floor_to, seconds_between, utc_instant
 from linestats.functions.text import is_blank
 from linestats.operators.aggregate import count_by_key, top_k
+from linestats.operators.models import agent_examples, classify_agents, cluster_clients, train_agent_classifier
 from linestats.operators.graph import connected_components, pagerank
 from linestats.operators.sessions import sessionize
 from linestats.operators.sketches import approx_distinct_by, quantiles_by
@@ -282,6 +283,24 @@ def referral_pagerank(spark: SparkSession, tables: str) -> DataFrame:
         F.col("node").alias("page"), "rank", F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links")
     )
 
+
+def client_clusters(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
+    """Clients grouped by traffic behaviour (volume, pages, errors, agents,
+    active hours) with k-means: ``client, cluster, n, n_pages, n_errors,
+    n_agents, n_hours``; crawlers and tools land apart from browsers."""
+    rows = _requests(distinct_lines(_log(spark, tables, "line_id", "line")))
+    return cluster_clients(rows, k)
+
+
+def agent_browser_guesses(spark: SparkSession, tables: str) -> DataFrame:
+    """Browser families guessed for agents the rules leave ``Unknown``:
+    ``user_agent, n, browser_guess, confidence``, from a model trained on the
+    agents the rules do label."""
+    good = _agents(spark, tables).filter(F.col("reason").isNull())
+    examples = agent_examples(good)
+    model = train_agent_classifier(examples)
+    return classify_agents(model, examples.filter(F.col("browser") == "Unknown"))
+
 # Reference SQL (DuckDB dialect, over a view named ``access_log``) stating
 # the same results in a second engine; the tests compare the queries with it.
 def _agent_case(name: str, agent: str = "user_agent") -> str:
