@@ -3,7 +3,8 @@
 Each parser returns a struct column whose fields include ``reason``: null for
 a well-formed line, else a short code saying why the line was rejected. The
 callers split rows on that one field, so a malformed line is never silently
-mixed into results.
+mixed into results. The validity test guards the whole struct, so it runs
+once per row rather than once per field.
 """
 
 from __future__ import annotations
@@ -38,17 +39,10 @@ def sales_fields(line: Column | str) -> Column:
     parts = F.split(trimmed, " ", 3)
     amount_text = F.get(parts, 1)
     amount = F.when(amount_text.rlike(AMOUNT_TEXT), amount_text.try_cast("bigint"))
-    reason = (
-        F.when(c.isNull(), F.lit("null"))
-        .when(~has_two, F.lit("missing_amount"))
-        .when(amount.isNull(), F.lit("bad_amount"))
-    )
-    ok = reason.isNull()
-    return F.struct(
-        F.when(ok, F.get(parts, 0)).alias("brand"),
-        F.when(ok, amount).alias("amount"),
-        reason.alias("reason"),
-    )
+    reason = F.when(c.isNull(), F.lit("null")).when(~has_two, F.lit("missing_amount")).otherwise(F.lit("bad_amount"))
+    good = F.struct(F.get(parts, 0).alias("brand"), amount.alias("amount"), F.lit(None).cast("string").alias("reason"))
+    bad = F.struct(F.lit(None).cast("string").alias("brand"), F.lit(None).cast("bigint").alias("amount"), reason.alias("reason"))
+    return F.when(has_two & amount.isNotNull(), good).otherwise(bad)
 
 
 def second_field(line: Column | str, sep: str = ",") -> Column:
@@ -65,8 +59,10 @@ def second_field(line: Column | str, sep: str = ",") -> Column:
     body = F.regexp_replace(c, "(?:" + _quote(sep) + ")+\\z", "")
     has_two = F.instr(body, sep) > 0
     field = F.substring_index(F.substring_index(body, sep, 2), sep, -1)
-    reason = F.when(c.isNull(), F.lit("null")).when(~has_two, F.lit("missing_field"))
-    return F.struct(F.when(reason.isNull(), field).alias("field"), reason.alias("reason"))
+    reason = F.when(c.isNull(), F.lit("null")).otherwise(F.lit("missing_field"))
+    good = F.struct(field.alias("field"), F.lit(None).cast("string").alias("reason"))
+    bad = F.struct(F.lit(None).cast("string").alias("field"), reason.alias("reason"))
+    return F.when(has_two, good).otherwise(bad)
 
 
 def rating_fields(line: Column | str) -> Column:
@@ -84,19 +80,23 @@ def rating_fields(line: Column | str) -> Column:
     movie_id = F.get(parts, 1).try_cast("bigint")
     rating = F.get(parts, 2).try_cast("double")
     micros = F.try_multiply(F.get(parts, 3).try_cast("bigint"), F.lit(1_000_000))
-    reason = (
-        F.when(c.isNull(), F.lit("null"))
-        .when(~shaped, F.lit("layout"))
-        .when(user_id.isNull() | movie_id.isNull() | micros.isNull(), F.lit("out_of_range"))
+    reason = F.when(c.isNull(), F.lit("null")).when(~shaped, F.lit("layout")).otherwise(F.lit("out_of_range"))
+    ok = shaped & user_id.isNotNull() & movie_id.isNotNull() & micros.isNotNull()
+    good = F.struct(
+        user_id.alias("user_id"),
+        movie_id.alias("movie_id"),
+        rating.alias("rating"),
+        F.timestamp_micros(micros).alias("rated_at"),
+        F.lit(None).cast("string").alias("reason"),
     )
-    ok = reason.isNull()
-    return F.struct(
-        F.when(ok, user_id).alias("user_id"),
-        F.when(ok, movie_id).alias("movie_id"),
-        F.when(ok, rating).alias("rating"),
-        F.when(ok, F.timestamp_micros(micros)).alias("rated_at"),
+    bad = F.struct(
+        F.lit(None).cast("bigint").alias("user_id"),
+        F.lit(None).cast("bigint").alias("movie_id"),
+        F.lit(None).cast("double").alias("rating"),
+        F.lit(None).cast("timestamp").alias("rated_at"),
         reason.alias("reason"),
     )
+    return F.when(ok, good).otherwise(bad)
 
 
 def route_bucket(key: Column | str, routes: dict[str, int], default: int = 0) -> Column:

@@ -118,46 +118,38 @@ def agent_attributes(agent: Column | str) -> dict[str, Column]:
 
 
 def access_fields(line: Column | str) -> Column:
-    """Parse an access-log line into a typed struct with a ``reason``.
+    """Parse an access-log line into a typed struct, or null if malformed.
 
     Fields: client, event_time (the written time at its written offset, as an
     instant), method, path, protocol, status, bytes, host, referer,
-    user_agent. ``reason`` is null for a well-formed line, ``null`` for a null
-    line and ``layout`` for anything else. The layout is checked with one
-    anchored regular expression; the fields are then cut out with plain splits,
-    which is exact because the pattern fixes where every quote and space is.
+    user_agent. The layout is checked with one anchored regular expression;
+    the fields are then cut out with plain splits, which is exact because the
+    pattern fixes where every quote and space is. A line whose date does not
+    exist or whose byte count overflows 64 bits is malformed too.
+
+    The whole struct sits under one condition, so the check runs once per
+    row rather than once per field.
     """
     c = _col(line)
-    shaped = c.rlike(ACCESS_LINE)
     parts = F.split(c, '"', -1)
     head = F.get(parts, 0)  # 'client ident user [dd/Mon/yyyy:HH:MM:SS +zzzz] '
     request = F.split(F.get(parts, 1), " ", -1)
     middle = F.get(parts, 2)  # ' status bytes '
-    stamp = F.substring(head, -28, 26)
-    event_time = F.try_to_timestamp(stamp, F.lit(TIME_FORMAT))
-    status = F.substring(middle, 2, 3).cast("int")
-    size_text = F.substring(middle, 6, F.length(middle) - 6)
-    nbytes = size_text.try_cast("bigint")
-    reason = (
-        F.when(c.isNull(), F.lit("null"))
-        .when(~shaped, F.lit("layout"))
-        .when(event_time.isNull() | nbytes.isNull(), F.lit("layout"))
-    )
-    ok = reason.isNull()
-
-    def keep(x: Column) -> Column:
-        return F.when(ok, x)
-
-    return F.struct(
-        keep(F.substring_index(head, " ", 1)).alias("client"),
-        keep(event_time).alias("event_time"),
-        keep(F.get(request, 0)).alias("method"),
-        keep(F.get(request, 1)).alias("path"),
-        keep(F.get(request, 2)).alias("protocol"),
-        keep(status).alias("status"),
-        keep(nbytes).alias("bytes"),
-        keep(F.get(parts, 3)).alias("host"),
-        keep(F.get(parts, 5)).alias("referer"),
-        keep(F.get(parts, 7)).alias("user_agent"),
-        reason.alias("reason"),
+    event_time = F.try_to_timestamp(F.substring(head, -28, 26), F.lit(TIME_FORMAT))
+    nbytes = F.substring(middle, 6, F.length(middle) - 6).try_cast("bigint")
+    ok = c.rlike(ACCESS_LINE) & event_time.isNotNull() & nbytes.isNotNull()
+    return F.when(
+        ok,
+        F.struct(
+            F.substring_index(head, " ", 1).alias("client"),
+            event_time.alias("event_time"),
+            F.get(request, 0).alias("method"),
+            F.get(request, 1).alias("path"),
+            F.get(request, 2).alias("protocol"),
+            F.substring(middle, 2, 3).cast("int").alias("status"),
+            nbytes.alias("bytes"),
+            F.get(parts, 3).alias("host"),
+            F.get(parts, 5).alias("referer"),
+            F.get(parts, 7).alias("user_agent"),
+        ),
     )

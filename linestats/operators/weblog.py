@@ -59,13 +59,24 @@ def browser_counts(
 
 
 def with_request_fields(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add the typed request columns and ``reason`` (null when well-formed)."""
+    """Add the typed request columns and ``reason``: null when well-formed,
+    ``null`` for a null line and ``layout`` for any other malformed line."""
     parsed = df.withColumn("_a", access_fields(line))
-    return parsed.select("*", *[F.col("_a." + c).alias(c) for c in REQUEST_COLUMNS], F.col("_a.reason").alias("reason")).drop("_a")
+    reason = F.when(F.col(line).isNull(), F.lit("null")).when(F.col("_a").isNull(), F.lit("layout"))
+    fields = [F.col("_a." + c).alias(c) for c in REQUEST_COLUMNS]
+    return parsed.select("*", *fields, reason.alias("reason")).drop("_a")
+
+
+def request_rows(df: DataFrame, line: str = "line") -> DataFrame:
+    """Only the well-formed rows, with the typed request columns added."""
+    parsed = df.withColumn("_a", access_fields(line)).filter(F.col("_a").isNotNull())
+    return parsed.select("*", *[F.col("_a." + c).alias(c) for c in REQUEST_COLUMNS]).drop("_a")
 
 
 def parse_access_log(df: DataFrame, line: str = "line", on_error: str = "drop") -> DataFrame:
     """Well-formed rows with the typed request columns added."""
+    if on_error != "fail":
+        return request_rows(df, line)
     return well_formed(with_request_fields(df, line), "reason", on_error, line).drop("reason")
 
 

@@ -24,6 +24,7 @@ from linestats.operators.weblog import (
     REQUEST_COLUMNS,
     distinct_lines,
     enrich_user_agents,
+    request_rows,
     with_browser,
     with_request_fields,
     with_user_agent,
@@ -52,7 +53,7 @@ def _agents(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
 
 
 def _requests(df: DataFrame) -> DataFrame:
-    return with_request_fields(df, "line").filter(F.col("reason").isNull())
+    return request_rows(df, "line")
 
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:

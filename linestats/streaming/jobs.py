@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linestats.functions.clock import floor_to
 from linestats.operators.records import BRAND_ROUTES, route_by_key, with_field, with_sales_fields
 from linestats.operators.text import words_of_files
-from linestats.operators.weblog import REQUEST_COLUMNS, with_browser, with_request_fields, with_user_agent
+from linestats.operators.weblog import REQUEST_COLUMNS, request_rows, with_browser, with_request_fields, with_user_agent
 from linestats.streaming import tables
 
 ACCESS_LOG_SCHEMA = "line_id bigint, source_file string, byte_offset bigint, line string, ingested_at timestamp_ntz"
@@ -270,7 +270,7 @@ def requests_per_minute_closed(
     minute.
     """
     raw = arrivals(spark, source, ACCESS_LOG_SCHEMA, files_per_batch).select("line")
-    good = with_request_fields(raw, "line").filter(F.col("reason").isNull())
+    good = request_rows(raw, "line")
     counts = (
         good.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 minute"))
@@ -300,7 +300,7 @@ def client_sessions_stream(
     Copies of a line are removed first, within the same lateness bound.
     """
     raw = arrivals(spark, source, ACCESS_LOG_SCHEMA, files_per_batch).select("line_id", "line")
-    good = with_request_fields(raw, "line").filter(F.col("reason").isNull())
+    good = request_rows(raw, "line")
     once = good.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["line_id"])
     visits = (
         once.groupBy("client", F.session_window("event_time", gap).alias("s"))

@@ -179,7 +179,7 @@ GOOD = ('203.0.113.9 - - [01/Nov/2026:00:01:46 +0800] "GET /a?b=1 HTTP/1.1" 404
 
 def test_access_fields_good(spark):
     r = one(spark, GOOD, access_fields)
-    assert r.reason is None
+    assert r is not None
     assert (r.client, r.method, r.path, r.protocol, r.status, r.bytes) == ("203.0.113.9", "GET", "/a?b=1", "HTTP/1.1", 404, 5504)
     assert (r.host, r.referer, r.user_agent) == ("api.example.net", "https://www.example.com/x", "Mozilla/5.0 Chrome/1 Safari/2")
     assert r.event_time == dt.datetime(2026, 10, 31, 16, 1, 46)
@@ -196,7 +196,7 @@ def test_access_fields_good(spark):
 )
 def test_access_fields_still_good(spark, line):
     r = one(spark, line, access_fields)
-    assert r.reason is None
+    assert r is not None
     if "+0000" in line:
         assert r.event_time == dt.datetime(2026, 10, 31, 16, 1, 46)
 
@@ -220,8 +220,8 @@ def test_access_fields_still_good(spark, line):
     ],
 )
 def test_access_fields_malformed(spark, line):
-    assert one(spark, line, access_fields).reason == "layout"
+    assert one(spark, line, access_fields) is None
 
 
 def test_access_fields_null(spark):
-    assert one(spark, None, access_fields).reason == "null"
+    assert one(spark, None, access_fields) is None
