@@ -28,6 +28,14 @@ def count_by_key(df: DataFrame, key: str | list[str], name: str = "n") -> DataFr
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def sort_by_key(df: DataFrame, key: str, bucket: str | None = None) -> DataFrame:
+    """Order rows by the UTF-8 bytes of ``key``, overall or within each
+    ``bucket``. The sort range-partitions the rows, so each task sorts one
+    slice of the key space and no task holds the whole result."""
+    order = ([F.col(bucket).asc()] if bucket else []) + [F.col(key).asc()]
+    return df.orderBy(*order)
+
+
 def top_k(df: DataFrame, key: str, count: str, k: int, rank: str = "rank") -> DataFrame:
     """The ``k`` rows with the largest ``count``, ties broken by the UTF-8
     bytes of ``key``, with ``rank`` from 1. Fewer rows if there are fewer keys.

@@ -35,6 +35,15 @@ def word_count_rewritten(spark: SparkSession, tables: str) -> DataFrame:
     return read_pairs(spark, out, "word", "n")
 
 
+def rerun_over_other_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts written to a target, then movie key counts written over
+    them: only the second job's ``field, n`` lines remain."""
+    out = fresh_path(spark, "shared-target")
+    jobs.word_count_job(spark, _table(tables, "text_files"), out, replace=True)
+    jobs.movie_field_count_job(spark, _table(tables, "movie_ratings"), out)
+    return read_pairs(spark, out, "field", "n")
+
+
 def brand_totals_written(spark: SparkSession, tables: str) -> DataFrame:
     """Routed brand totals read back by bucket folder: ``bucket, brand, total``."""
     out = fresh_path(spark, "brand-totals")

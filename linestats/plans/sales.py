@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linestats.operators.aggregate import sum_by_key
+from linestats.operators.aggregate import sort_by_key, sum_by_key
 from linestats.operators.records import BRAND_ROUTES, route_by_key, with_sales_fields
 from linestats.sources.files import read_table
 
@@ -44,6 +44,11 @@ def routed_sales(spark: SparkSession, tables: str) -> DataFrame:
     return route_by_key(parsed_sales(spark, tables), "brand", BRAND_ROUTES)
 
 
+def amount_by_brand(spark: SparkSession, tables: str) -> DataFrame:
+    """Grouped 64-bit sum of amounts per brand: ``brand, total``."""
+    return sum_by_key(_good(_parsed(spark, tables)), "brand", "amount")
+
+
 def brand_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Total per brand with its bucket: ``bucket, brand, total``."""
     totals = sum_by_key(_good(_parsed(spark, tables)), "brand", "amount")
@@ -59,7 +64,8 @@ def brand_totals_ranked(spark: SparkSession, tables: str) -> DataFrame:
     from pyspark.sql import Window
 
     w = Window.partitionBy("bucket").orderBy("brand")
-    return brand_totals(spark, tables).withColumn("position", F.row_number().over(w).cast("int"))
+    ranked = brand_totals(spark, tables).withColumn("position", F.row_number().over(w).cast("int"))
+    return sort_by_key(ranked, "brand", "bucket")
 
 
 def store_brand_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,6 +131,8 @@ REJECTED_SALES_SQL = PARSED_SQL_CTE + "SELECT line_id, source_file, line, reason
 
 ROUTED_SALES_SQL = PARSED_SQL_CTE + f"SELECT line_id, brand, amount, {BUCKET_CASE} AS bucket FROM good"
 
+AMOUNT_BY_BRAND_SQL = PARSED_SQL_CTE + "SELECT brand, CAST(sum(amount) AS BIGINT) AS total FROM good GROUP BY brand"
+
 BRAND_TOTALS_SQL = PARSED_SQL_CTE + (
     f"SELECT {BUCKET_CASE} AS bucket, brand, CAST(sum(amount) AS BIGINT) AS total FROM good GROUP BY brand"
 )
