@@ -30,19 +30,28 @@ CMS_DEPTH = 8
 QUANTILE_ACCURACY = 0.01
 
 
-def heavy_hitters(df: DataFrame, key: str, share: float, capacity: int = TOP_ITEMS_CAPACITY) -> DataFrame:
+def heavy_hitters(
+    df: DataFrame, key: str, share: float, capacity: int = TOP_ITEMS_CAPACITY, groups: int = 64
+) -> DataFrame:
     """Keys whose estimated count is at least ``share`` of all rows:
-    ``<key>, n_est``, from one pass with a frequent-items sketch.
-
-    At most ``1 / share`` keys can qualify, so asking the sketch for that many
-    loses none.
+    ``<key>, n_est``, from one pass with frequent-items sketches.
+
+    Keys are split into ``groups`` by hash and each group gets its own
+    sketch; a key lives in exactly one group, so the groups' frequent items
+    are simply put together. Each task keeps one sketch per group it sees,
+    and the sketches of a group are merged in parallel with the other groups
+    rather than all in one task. At most ``1 / share`` keys can qualify, so
+    asking each sketch for that many loses none.
     """
     k = int(math.ceil(1.0 / share)) + 1
-    summary = df.agg(
-        F.count(F.lit(1)).alias("_total"),
+    per_group = df.groupBy(F.pmod(F.xxhash64(key), F.lit(groups)).alias("_g")).agg(
+        F.count(F.lit(1)).alias("_n"),
         F.expr(f"approx_top_k(`{key}`, {k}, {capacity})").alias("_top"),
     )
-    items = summary.select("_total", F.explode("_top").alias("_t"))
+    # The total is taken over the group rows before they are exploded; the
+    # window sees at most ``groups`` rows.
+    with_total = per_group.withColumn("_total", F.sum("_n").over(Window.partitionBy(F.lit(0))))
+    items = with_total.select("_total", F.explode("_top").alias("_t"))
     return items.filter(F.col("_t.count") >= F.lit(share) * F.col("_total")).select(
         F.col("_t.item").alias(key), F.col("_t.count").cast("double").alias("n_est")
     )

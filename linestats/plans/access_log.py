@@ -219,10 +219,10 @@ def status_counts_by_day(spark: SparkSession, tables: str) -> DataFrame:
 def late_lines_by_collector(spark: SparkSession, tables: str) -> DataFrame:
     """``collector, n_lines, n_late, n_unknown, max_delay_seconds`` over
     distinct line_ids; the delay runs from request time to ingestion."""
-    log = distinct_lines(_log(spark, tables, "line_id", "source_file", "line", "ingested_at"))
-    rows = _requests(log)
+    rows = _requests(_log(spark, tables, "line_id", "source_file", "line", "ingested_at"))
     delay = seconds_between(utc_instant(F.col("ingested_at")), F.col("event_time"))
-    rows = rows.select(F.substring_index("source_file", "/", 1).alias("collector"), delay.alias("delay"))
+    rows = rows.select("line_id", F.substring_index("source_file", "/", 1).alias("collector"), delay.alias("delay"))
+    rows = distinct_lines(rows)
     return rows.groupBy("collector").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("n_late"),
@@ -246,8 +246,8 @@ def client_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1800) -
     """Visits per client over distinct line_ids: ``client, session_start,
     session_end, n_requests, n_pages``; a new visit starts after more than
     ``gap_seconds`` of silence (see ``linestats.operators.sessions``)."""
-    rows = _requests(distinct_lines(_log(spark, tables, "line_id", "line")))
-    return sessionize(rows, "client", "event_time", "path", gap_seconds)
+    rows = _requests(_log(spark, tables, "line_id", "line")).select("line_id", "client", "event_time", "path")
+    return sessionize(distinct_lines(rows), "client", "event_time", "path", gap_seconds)
 
 
 def _page(url: F.Column) -> F.Column:
@@ -260,13 +260,14 @@ def referral_edges(spark: SparkSession, tables: str) -> DataFrame:
     ``dst`` is host plus path without the query; ``src`` is an http(s)
     referer without its scheme and query. Other referers give no link.
     """
-    rows = _requests(distinct_lines(_log(spark, tables, "line_id", "line")))
+    rows = _requests(_log(spark, tables, "line_id", "line"))
     web = rows.filter(F.col("referer").startswith("http://") | F.col("referer").startswith("https://"))
     links = web.select(
+        "line_id",
         _page(F.regexp_replace("referer", r"\Ahttps?://", "")).alias("src"),
         F.concat("host", _page(F.col("path"))).alias("dst"),
     )
-    return count_by_key(links, ["src", "dst"])
+    return count_by_key(distinct_lines(links).drop("line_id"), ["src", "dst"])
 
 
 def referral_components(spark: SparkSession, tables: str) -> DataFrame:
@@ -289,8 +290,9 @@ def client_clusters(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
     """Clients grouped by traffic behaviour (volume, pages, errors, agents,
     active hours) with k-means: ``client, cluster, n, n_pages, n_errors,
     n_agents, n_hours``; crawlers and tools land apart from browsers."""
-    rows = _requests(distinct_lines(_log(spark, tables, "line_id", "line")))
-    return cluster_clients(rows, k)
+    rows = _requests(_log(spark, tables, "line_id", "line"))
+    once = distinct_lines(rows.select("line_id", "client", "event_time", "path", "status", "user_agent"))
+    return cluster_clients(once, k)
 
 
 def agent_browser_guesses(spark: SparkSession, tables: str) -> DataFrame:

@@ -88,18 +88,20 @@ def brand_totals_first_uploads(spark: SparkSession, tables: str) -> DataFrame:
     """Brand totals leaving out second uploads: ``bucket, brand, total``.
 
     A row is a second upload when its file ends in ``.bak`` and a file of the
-    same name without the suffix exists. Only the distinct file names take
-    part in the anti-join, so the join side grows with the number of files,
-    not lines.
+    same name without the suffix exists. Amounts are first summed per (file,
+    brand) inside each task, so even a file holding a third of all lines
+    reaches the anti-join as a handful of rows; only distinct file names
+    take part in finding second uploads.
     """
-    sales = read_table(spark, tables, TABLE).select("line", "source_file")
-    files = sales.select("source_file").distinct()
+    good = _good(_parsed(spark, tables, "source_file"))
+    per_file = good.groupBy("source_file", "brand").agg(F.sum("amount").alias("_t"))
+    files = read_table(spark, tables, TABLE).select("source_file").distinct()
     originals = files.select(F.col("source_file").alias("_orig"))
     is_bak = F.col("source_file").endswith(".bak")
     stem = F.expr("substring(source_file, 1, length(source_file) - 4)")
     second = files.filter(is_bak).join(originals, stem == F.col("_orig"), "left_semi")
-    kept = sales.join(second, "source_file", "left_anti")
-    totals = sum_by_key(_good(with_sales_fields(kept, "line")), "brand", "amount")
+    kept = per_file.join(second, "source_file", "left_anti")
+    totals = kept.groupBy("brand").agg(F.sum("_t").alias("total"))
     return route_by_key(totals, "brand", BRAND_ROUTES).select("bucket", "brand", "total")
 
 
