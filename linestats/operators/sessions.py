@@ -13,7 +13,9 @@ requests into one task. Instead the work runs in three bounded steps:
 
 Per-visit request counts come from the points; distinct pages come from a
 join of (client, time, page) triples with each point's visit, counted with
-partial aggregation.
+partial aggregation. The narrow input rows and the points each feed several
+branches, so both are checkpointed once into the shared folder instead of
+being recomputed from the raw input by every branch.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linestats.sources.scratch import ensure_checkpoint_dir
+
 DAY_SECONDS = 86400
 
 
@@ -36,7 +40,8 @@ def sessionize(
     A request starts a new visit when it comes more than ``gap_seconds``
     after the client's previous request; equal times join.
     """
-    rows = df.select(F.col(client).alias("client"), F.col(time).alias("t"), F.col(page).alias("page"))
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.select(F.col(client).alias("client"), F.col(time).alias("t"), F.col(page).alias("page")).checkpoint()
     secs = F.unix_micros("t")
     gap = gap_seconds * 1_000_000
 
@@ -47,6 +52,7 @@ def sessionize(
     prev = F.lag(secs).over(in_day)
     points = points.withColumn("_new", F.when(prev.isNull() | (secs - prev > gap), 1).otherwise(0))
     points = points.withColumn("frag", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    points = points.select("client", "day", "frag", "t", "n").checkpoint()
 
     frags = points.groupBy("client", "day", "frag").agg(
         F.min("t").alias("f_start"), F.max("t").alias("f_end"), F.sum("n").alias("f_n")
