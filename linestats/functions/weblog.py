@@ -118,51 +118,29 @@ def agent_attributes(agent: Column | str) -> dict[str, Column]:
 
 
 def _layout(c: Column):
-    """Positions of a line in the request layout, fixed once the pattern
-    matches: three space-free tokens (which may hold quotes), then
-    `` [<26-character time>] "``, the request, and quoted parts that hold no
-    quotes."""
-    before = F.length(F.substring_index(c, " ", 3))  # characters before the third space
-    stamp = F.substring(c, before + 3, 26)  # 'dd/Mon/yyyy:HH:MM:SS +zzzz'
-    rest = F.substring(c, before + 32, 1 << 30)  # from the request's first character
-    request = F.substring_index(rest, '"', 1)
-    tail = F.substring(rest, F.length(request) + 2, 1 << 30)  # ' status bytes "host" "referer" "agent"...'
-    middle = F.substring_index(tail, '"', 1)  # ' status bytes '
+    """Pieces of a line in the request layout, fixed once the pattern
+    matches. The three space-free tokens before the time may hold quotes, so
+    the line is split at quotes only after its third space: the pieces are
+    then ``'[time] '``, the request, ``' status bytes '``, host, ``' '``,
+    referer, ``' '``, agent and whatever follows."""
+    after_tokens = F.get(F.split(c, " ", 4), 3)  # '[time] "request" ...'
+    parts = F.split(after_tokens, '"', -1)
+
+    def piece(i: int) -> Column:
+        return F.get(parts, i)
+
+    stamp = F.substring(piece(0), 2, 26)  # 'dd/Mon/yyyy:HH:MM:SS +zzzz'
+    middle = piece(2)
     size_text = F.substring(middle, 6, F.length(middle) - 6)
-    return stamp, request, tail, middle, size_text
-
-
-def is_request_line(line: Column | str) -> Column:
-    """True exactly when ``access_fields`` parses the line.
-
-    Meant as a filter in front of a parse: besides the layout pattern it
-    parses the time only when the cheap tests cannot vouch for it (a day
-    past the 28th, a year outside 1900-2999 or an offset beyond 14 hours),
-    and casts the byte count only when it has more than 18 digits.
-    """
-    c = _col(line)
-    stamp, _, _, _, size_text = _layout(c)
-    plain_time = (
-        (F.substring(stamp, 1, 2) <= F.lit("28"))
-        & F.substring(stamp, 8, 4).between(F.lit("1900"), F.lit("2999"))
-        & (F.substring(stamp, 23, 2) <= F.lit("14"))
-        & (F.substring(stamp, 25, 2) <= F.lit("59"))
-        & (F.substring(stamp, 13, 2) <= F.lit("23"))
-        & (F.substring(stamp, 16, 2) <= F.lit("59"))
-        & (F.substring(stamp, 19, 2) <= F.lit("59"))
-    )
-    good_time = plain_time | F.try_to_timestamp(stamp, F.lit(TIME_FORMAT)).isNotNull()
-    good_size = (F.length(size_text) <= 18) | size_text.try_cast("bigint").isNotNull()
-    return F.coalesce(c.rlike(ACCESS_LINE) & good_time & good_size, F.lit(False))
+    return stamp, piece, middle, size_text
 
 
 def request_columns(line: Column | str) -> dict[str, Column]:
-    """The typed request columns of a line known to be well-formed (see
-    ``is_request_line``); on other lines the values are meaningless."""
+    """The typed request columns of a line in the request layout; on other
+    lines the values are meaningless, so ``access_fields`` guards them."""
     c = _col(line)
-    stamp, request, tail, middle, size_text = _layout(c)
-    words = F.split(request, " ", -1)
-    quoted = F.split(tail, '"', -1)  # [middle, host, ' ', referer, ' ', agent, ...]
+    stamp, piece, middle, size_text = _layout(c)
+    words = F.split(piece(1), " ", -1)
     return {
         "client": F.substring_index(c, " ", 1),
         "event_time": F.try_to_timestamp(stamp, F.lit(TIME_FORMAT)),
@@ -171,9 +149,9 @@ def request_columns(line: Column | str) -> dict[str, Column]:
         "protocol": F.get(words, 2),
         "status": F.substring(middle, 2, 3).try_cast("int"),
         "bytes": size_text.try_cast("bigint"),
-        "host": F.get(quoted, 1),
-        "referer": F.get(quoted, 3),
-        "user_agent": F.get(quoted, 5),
+        "host": piece(3),
+        "referer": piece(5),
+        "user_agent": piece(7),
     }
 
 
@@ -183,8 +161,8 @@ def access_fields(line: Column | str) -> Column:
     Fields: client, event_time (the written time at its written offset, as an
     instant), method, path, protocol, status, bytes, host, referer,
     user_agent. The layout is checked with one anchored regular expression;
-    the fields are then cut out by position, which is exact because the
-    pattern fixes where every space and quote is. A line whose date does not
+    the fields are then cut out of the line split at its quotes, which is
+    exact because the pattern fixes where every space and quote is. A line whose date does not
     exist or whose byte count overflows 64 bits is malformed too.
 
     The whole struct sits under one condition, so the check runs once per

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linestats.functions.weblog import (
-    access_fields,
-    agent_attributes,
-    attribute,
-    is_request_line,
-    quoted_field,
-    request_columns,
-)
+from linestats.functions.weblog import access_fields, agent_attributes, attribute, quoted_field
 from linestats.operators.aggregate import count_by_key
 from linestats.operators.quarantine import well_formed
 
@@ -77,12 +70,12 @@ def with_request_fields(df: DataFrame, line: str = "line") -> DataFrame:
 def request_rows(df: DataFrame, line: str = "line") -> DataFrame:
     """Only the well-formed rows, with the typed request columns added.
 
-    The filter comes first and mostly runs the layout pattern alone; the
-    columns are then cut from the surviving lines, so each line is parsed
-    once.
+    The parse is one guarded struct; taking its fields keeps the parse
+    evaluated once per row in the projection (the filter in front of it
+    re-runs the check, which measured faster than any split-up form).
     """
-    cols = request_columns(line)
-    return df.filter(is_request_line(line)).select("*", *[cols[c].alias(c) for c in REQUEST_COLUMNS])
+    parsed = df.withColumn("_a", access_fields(line)).filter(F.col("_a").isNotNull())
+    return parsed.select("*", *[F.col("_a." + c).alias(c) for c in REQUEST_COLUMNS]).drop("_a")
 
 
 def parse_access_log(df: DataFrame, line: str = "line", on_error: str = "drop") -> DataFrame:

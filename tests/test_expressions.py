@@ -231,22 +231,5 @@ def test_tokens_with_quotes_keep_field_positions(spark):
     assert (r.client, r.path, r.host, r.user_agent) == ('x"y', "/a?b=1", "api.example.net", "Mozilla/5.0 Chrome/1 Safari/2")
 
 
-def test_filter_agrees_with_parse(spark, data_root):
-    from linestats.functions.weblog import is_request_line
-
-    for which in ("sf0.01", "odd"):
-        raw = spark.read.parquet(f"{data_root}/{which}/access_log.parquet")
-        rows = raw.select(is_request_line("line").alias("f"), access_fields("line").isNotNull().alias("p"))
-        assert rows.filter(F.col("f") != F.col("p")).count() == 0
-    made = [GOOD.replace("01/Nov", d) for d in ("29/Feb", "31/Apr", "31/May", "30/Feb")] + [
-        GOOD.replace("2026", "0000"), GOOD.replace("+0800", "+1859"), GOOD.replace("+0800", "-1800"),
-        GOOD.replace(" 5504 ", " 9223372036854775807 "), GOOD.replace(" 5504 ", " 9223372036854775808 "),
-        GOOD.replace("00:01:46", "23:59:60"), GOOD.replace("00:01:46", "24:00:00"),
-    ]
-    df = spark.createDataFrame([(m,) for m in made], "line string")
-    rows = df.select("line", is_request_line("line").alias("f"), access_fields("line").isNotNull().alias("p")).collect()
-    assert all(r.f == r.p for r in rows), [(r.line[:50], r.f, r.p) for r in rows if r.f != r.p]
-
-
 def test_access_fields_null(spark):
     assert one(spark, None, access_fields) is None
