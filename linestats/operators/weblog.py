@@ -85,6 +85,16 @@ def parse_access_log(df: DataFrame, line: str = "line", on_error: str = "drop")
     return well_formed(with_request_fields(df, line), "reason", on_error, line).drop("reason")
 
 
+def once_per_line(df: DataFrame) -> DataFrame:
+    """Rows of re-sent copies collapsed, for projections that keep ``line_id``.
+
+    Copies of a line are equal in every column, so equal rows are the same
+    line. Dropping equal rows hashes whole rows and aggregates them inside
+    each task before the shuffle, cheaper than keeping the first row per key.
+    """
+    return df.distinct()
+
+
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per ``key``; rows sharing a key are copies of one line.
 

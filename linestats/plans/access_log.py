@@ -24,12 +24,13 @@ from linestats.operators.weblog import (
     REQUEST_COLUMNS,
     distinct_lines,
     enrich_user_agents,
+    once_per_line,
     request_rows,
     with_browser,
     with_request_fields,
     with_user_agent,
 )
-from linestats.functions.weblog import attribute
+from linestats.functions.weblog import access_fields, attribute
 from linestats.sources.files import read_table
 
 TABLE = "access_log"
@@ -48,6 +49,12 @@ def _log(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     return read_table(spark, tables, TABLE).select(*cols)
 
 
+def _log_to_parse(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
+    # The full request parse is the heaviest per-row work here; filters on
+    # its fields must run where the rows are already spread.
+    return read_table(spark, tables, TABLE, materialize=True).select(*cols)
+
+
 def _agents(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     return with_user_agent(_log(spark, tables, "line", *cols), "line")
 
@@ -58,7 +65,7 @@ def _requests(df: DataFrame) -> DataFrame:
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:
     """Typed request table, copies included: ``line_id`` and the request columns."""
-    return _requests(_log(spark, tables, "line_id", "line")).select("line_id", *REQUEST_COLUMNS)
+    return _requests(_log_to_parse(spark, tables, "line_id", "line")).select("line_id", *REQUEST_COLUMNS)
 
 
 def rejected_requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,7 +104,7 @@ def browser_counts_once(spark: SparkSession, tables: str) -> DataFrame:
     shuffle carries only (line_id, browser), not whole lines.
     """
     good = _agents(spark, tables, "line_id").filter(F.col("reason").isNull())
-    pairs = with_browser(good).select("line_id", "browser").dropDuplicates(["line_id"])
+    pairs = once_per_line(with_browser(good).select("line_id", "browser"))
     return count_by_key(pairs, "browser")
 
 
@@ -143,7 +150,7 @@ def quarantine_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
-    return _requests(_log(spark, tables, "line", *cols))
+    return _requests(_log_to_parse(spark, tables, "line", *cols))
 
 
 def clients_per_browser(spark: SparkSession, tables: str) -> DataFrame:
@@ -219,10 +226,10 @@ def status_counts_by_day(spark: SparkSession, tables: str) -> DataFrame:
 def late_lines_by_collector(spark: SparkSession, tables: str) -> DataFrame:
     """``collector, n_lines, n_late, n_unknown, max_delay_seconds`` over
     distinct line_ids; the delay runs from request time to ingestion."""
-    rows = _requests(_log(spark, tables, "line_id", "source_file", "line", "ingested_at"))
+    rows = _requests(_log_to_parse(spark, tables, "line_id", "source_file", "line", "ingested_at"))
     delay = seconds_between(utc_instant(F.col("ingested_at")), F.col("event_time"))
     rows = rows.select("line_id", F.substring_index("source_file", "/", 1).alias("collector"), delay.alias("delay"))
-    rows = distinct_lines(rows)
+    rows = once_per_line(rows)
     return rows.groupBy("collector").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("n_late"),
@@ -246,8 +253,8 @@ def client_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1800) -
     """Visits per client over distinct line_ids: ``client, session_start,
     session_end, n_requests, n_pages``; a new visit starts after more than
     ``gap_seconds`` of silence (see ``linestats.operators.sessions``)."""
-    rows = _requests(_log(spark, tables, "line_id", "line")).select("line_id", "client", "event_time", "path")
-    return sessionize(distinct_lines(rows), "client", "event_time", "path", gap_seconds)
+    rows = _requests(_log_to_parse(spark, tables, "line_id", "line")).select("line_id", "client", "event_time", "path")
+    return sessionize(once_per_line(rows), "client", "event_time", "path", gap_seconds)
 
 
 def _page(url: F.Column) -> F.Column:
@@ -259,15 +266,22 @@ def referral_edges(spark: SparkSession, tables: str) -> DataFrame:
 
     ``dst`` is host plus path without the query; ``src`` is an http(s)
     referer without its scheme and query. Other referers give no link.
+    The link is built under the same condition as the parse, so keeping
+    only linked lines costs one filter rather than a second parse.
     """
-    rows = _requests(_log(spark, tables, "line_id", "line"))
-    web = rows.filter(F.col("referer").startswith("http://") | F.col("referer").startswith("https://"))
-    links = web.select(
-        "line_id",
-        _page(F.regexp_replace("referer", r"\Ahttps?://", "")).alias("src"),
-        F.concat("host", _page(F.col("path"))).alias("dst"),
+    a = access_fields("line")
+    referer = a.getField("referer")
+    is_web = referer.startswith("http://") | referer.startswith("https://")
+    link = F.when(
+        is_web,
+        F.struct(
+            _page(F.regexp_replace(referer, r"\Ahttps?://", "")).alias("src"),
+            F.concat(a.getField("host"), _page(a.getField("path"))).alias("dst"),
+        ),
     )
-    return count_by_key(distinct_lines(links).drop("line_id"), ["src", "dst"])
+    links = _log_to_parse(spark, tables, "line_id", "line").select("line_id", link.alias("_l")).filter(F.col("_l").isNotNull())
+    once = once_per_line(links.select("line_id", "_l.src", "_l.dst"))
+    return count_by_key(once.drop("line_id"), ["src", "dst"])
 
 
 def referral_components(spark: SparkSession, tables: str) -> DataFrame:
@@ -290,8 +304,8 @@ def client_clusters(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
     """Clients grouped by traffic behaviour (volume, pages, errors, agents,
     active hours) with k-means: ``client, cluster, n, n_pages, n_errors,
     n_agents, n_hours``; crawlers and tools land apart from browsers."""
-    rows = _requests(_log(spark, tables, "line_id", "line"))
-    once = distinct_lines(rows.select("line_id", "client", "event_time", "path", "status", "user_agent"))
+    rows = _requests(_log_to_parse(spark, tables, "line_id", "line"))
+    once = once_per_line(rows.select("line_id", "client", "event_time", "path", "status", "user_agent"))
     return cluster_clients(once, k)
 
 
