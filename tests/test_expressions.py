@@ -22,11 +22,11 @@ def one(spark, value, expr, schema="v string"):
         ("a\r\nb\rc\n\nd", ["a", "b", "c", "", "d"]),
         ("a\n", ["a"]),
         ("a\n\n", ["a", ""]),
-        ("﻿", [""]),
-        ("﻿x\r\n", ["x"]),
+        ("\ufeff", [""]),
+        ("\ufeffx\r\n", ["x"]),
         ("\n", [""]),
         ("a\n\r", ["a", ""]),
-        ("x﻿", ["x﻿"]),
+        ("x\ufeff", ["x\ufeff"]),
         ("", []),
         (None, []),
     ],
@@ -56,15 +56,15 @@ def test_line_tokens(spark, line, tokens):
 
 @pytest.mark.parametrize(
     "line,blank",
-    [("", True), (" \t", True), ("　", True), ("\x1c\x0b\x0c", True), (None, True), (" x ", False),
-     (" ", False), (" ", False), (" ", False)],
+    [("", True), (" \t", True), ("\u3000", True), ("\x1c\x0b\x0c", True), (None, True), (" x ", False),
+     ("\u00a0", False), ("\u2007", False), ("\u202f", False)],
 )
 def test_blank(spark, line, blank):
     assert one(spark, line, is_blank) is blank
 
 
 def test_normalized_words(spark):
-    text = "﻿Ta! ta　«Rouxta's»\n\t¿qué? �x� ... İ"
+    text = "\ufeffTa! ta\u3000«Rouxta's»\n\t¿qué? \ufffdx\ufffd ... İ"
     assert one(spark, text, normalized_words) == ["ta", "ta", "rouxta's", "qué", "x", "i̇"]
 
 
