@@ -318,7 +318,7 @@ def agent_browser_guesses(spark: SparkSession, tables: str) -> DataFrame:
     model = train_agent_classifier(examples)
     return classify_agents(model, examples.filter(F.col("browser") == "Unknown"))
 
-# Reference SQL (DuckDB dialect, over a view named ``access_log``) stating
+# SQL for DuckDB over a view named ``access_log``, stating
 # the same results in a second engine; the tests compare the queries with it.
 def _agent_case(name: str, agent: str = "user_agent") -> str:
     from linestats.functions.weblog import AGENT_RULES

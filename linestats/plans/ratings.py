@@ -63,7 +63,7 @@ def movie_summary(spark: SparkSession, tables: str) -> DataFrame:
     return rating_summary(typed_ratings(spark, tables))
 
 
-# Reference SQL (DuckDB dialect, over a view named ``movie_ratings``) stating
+# SQL for DuckDB over a view named ``movie_ratings``, stating
 # the same results in a second engine; the tests compare the queries with it.
 KEYED_SQL_CTE = r"""
 WITH trimmed AS (

@@ -103,7 +103,7 @@ def brand_totals_first_uploads(spark: SparkSession, tables: str) -> DataFrame:
     return route_by_key(totals, "brand", BRAND_ROUTES).select("bucket", "brand", "total")
 
 
-# Reference SQL (DuckDB dialect, over a view named ``phone_sales``) stating
+# SQL for DuckDB over a view named ``phone_sales``, stating
 # the same results in a second engine; the tests compare the queries with it.
 PARSED_SQL_CTE = r"""
 WITH cut AS (

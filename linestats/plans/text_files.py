@@ -136,7 +136,7 @@ def vocabulary_estimate(spark: SparkSession, tables: str) -> DataFrame:
     return approx_distinct_total(words, "word", count_name="n_tokens", estimate_name="n_words_est")
 
 
-# Reference SQL (DuckDB dialect, over a view named ``text_files``) stating
+# SQL for DuckDB over a view named ``text_files``, stating
 # the same results in a second engine; the tests compare the queries with it.
 # Shared definitions: the lines of each file and the tokens of each line.
 LINES_SQL_CTE = r"""

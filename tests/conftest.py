@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test tables and a
-comparison of query results with reference SQL run in DuckDB."""
+comparison of query results with the same results stated in SQL and run in DuckDB."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ def rows_of(df: DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def assert_same(df: DataFrame, sql: str, tables: str, float_tol: float = 1e-9) -> None:
-    """The query's rows equal the reference SQL's rows as multisets."""
+    """The query's rows equal the SQL's rows as multisets."""
     con = duck(tables)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]

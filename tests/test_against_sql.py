@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running
+"""Every query with SQL beside it returns the same rows as DuckDB running
 that SQL, on the regular tables and on the odd ones (nulls, repeated rows,
 repeated keys)."""
 
@@ -63,6 +63,6 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__module__.split(".")[-1] + "." + q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, which, query, sql):
+def test_matches_duckdb_sql(spark, data_root, which, query, sql):
     tables = os.path.join(data_root, which)
     assert_same(query(spark, tables), sql, tables)
