@@ -46,13 +46,13 @@ SECONDS_TOKEN = r"\A[0-9]+(?:\.[0-9]+)?\z"
 
 
 def _log(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
-    return read_table(spark, tables, TABLE).select(*cols)
+    return read_table(spark, tables, TABLE, list(cols))
 
 
 def _log_to_parse(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     # The full request parse is the heaviest per-row work here; filters on
     # its fields must run where the rows are already spread.
-    return read_table(spark, tables, TABLE, materialize=True).select(*cols)
+    return read_table(spark, tables, TABLE, list(cols), materialize=True)
 
 
 def _agents(spark: SparkSession, tables: str, *cols: str) -> DataFrame:

@@ -38,10 +38,14 @@ def spread(df: DataFrame, materialize: bool = False) -> DataFrame:
     return df.repartition(cores).checkpoint()
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, materialize: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None, materialize: bool = False
+) -> DataFrame:
     """A Parquet table ``<tables_dir>/<name>.parquet``, spread over the
-    cluster's cores (see ``spread``)."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), materialize)
+    cluster's cores (see ``spread``). ``columns`` are selected before the
+    spread, so only they are read, moved or materialized."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df.select(*columns) if columns else df, materialize)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
