@@ -162,8 +162,9 @@ def access_fields(line: Column | str) -> Column:
     instant), method, path, protocol, status, bytes, host, referer,
     user_agent. The layout is checked with one anchored regular expression;
     the fields are then cut out of the line split at its quotes, which is
-    exact because the pattern fixes where every space and quote is. A line whose date does not
-    exist or whose byte count overflows 64 bits is malformed too.
+    exact because the pattern fixes where every space and quote is. A line
+    whose date does not exist or whose byte count overflows 64 bits is
+    malformed too.
 
     The whole struct sits under one condition, so the check runs once per
     row rather than once per field.

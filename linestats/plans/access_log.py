@@ -416,6 +416,10 @@ DISTINCT_REQUESTS_SQL = REQUESTS_SQL_CTE + (
     "FROM requests"
 )
 
+LOADED_REQUESTS_SQL = REQUESTS_SQL_CTE + (
+    "SELECT DISTINCT line_id, client, event_time, status, bytes, host, path, user_agent FROM requests"
+)
+
 QUARANTINE_REPORT_SQL = REQUESTS_SQL_CTE + f"""
 SELECT reason, count(*) AS n, count(DISTINCT source_file) AS n_files FROM (
     SELECT source_file,

@@ -182,6 +182,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+# The columns the incrementally loaded request table keeps.
+LOADED_COLUMNS = ("line_id", "client", "event_time", "status", "bytes", "host", "path", "user_agent")
+
+
 def incremental_log_load(spark: SparkSession, input_path: str, target: str, quarantine: str | None = None) -> int:
     """Merge well-formed lines whose line_id is not yet in ``target``.
 
@@ -196,7 +200,7 @@ def incremental_log_load(spark: SparkSession, input_path: str, target: str, quar
     parsed = with_request_fields(distinct_lines(rows), "line")
     bad = malformed(parsed, "reason").select("line_id", "source_file", "line", "reason")
     _write_quarantine(spark, bad, _quarantine_path(target, quarantine), [input_path, target])
-    fresh = parsed.filter(F.col("reason").isNull()).select("line_id", *REQUEST_COLUMNS)
+    fresh = parsed.filter(F.col("reason").isNull()).select(*LOADED_COLUMNS)
     data = target.rstrip("/") + "/data"
     if _exists(spark, data):
         loaded = spark.read.parquet(data).select("line_id")
@@ -212,7 +216,7 @@ def incremental_log_load(spark: SparkSession, input_path: str, target: str, quar
 
 def load_target(spark: SparkSession, target: str) -> DataFrame:
     """The request table kept by ``incremental_log_load``."""
-    return spark.read.parquet(target.rstrip("/") + "/data").select("line_id", *REQUEST_COLUMNS)
+    return spark.read.parquet(target.rstrip("/") + "/data").select(*LOADED_COLUMNS)
 
 
 def snapshot_job(spark: SparkSession, input_path: str, target: str) -> None:
