@@ -221,8 +221,11 @@ def requests_per_minute_stream(
 
     A distinct count cannot be updated from a running total, so each batch
     logs its (minute, client, lines) triples to ``<target>/_pairs`` and
-    recomputes only the minutes it touched from that log. Reads of the log
-    stop at the batch's own id, so a replayed batch writes the same rows.
+    recomputes only the minutes it touched from that log. The log is
+    partitioned by day, and the touched minutes are joined on their day, so
+    dynamic partition pruning reads only the days a batch touched. Reads of
+    the log stop at the batch's own id, so a replayed batch writes the same
+    rows.
     """
     raw = arrivals(spark, source, ACCESS_LOG_SCHEMA, files_per_batch).select("line_id", "source_file", "line")
     rows = with_request_fields(raw, "line").withColumn("window_start", floor_to(F.col("event_time"), 60))
@@ -237,10 +240,12 @@ def requests_per_minute_stream(
                 tables.write_batch(bad, batch_id, quarantine)
             good = batch.filter(F.col("reason").isNull())
             pairs = good.groupBy("window_start", "client").agg(F.count(F.lit(1)).alias("n"))
-            tables.write_batch(pairs, batch_id, pairs_path)
-            touched = pairs.select("window_start").distinct()
+            pairs = pairs.withColumn("window_day", F.to_date(F.col("window_start")).cast("string"))
+            tables.write_batch(pairs, batch_id, pairs_path, partition_by=("window_day",))
+            touched = pairs.select("window_day", "window_start").distinct()
             log = tables.history(spark, pairs_path).filter(F.col(tables.BATCH) <= batch_id)
-            log = log.join(touched, "window_start", "left_semi")
+            log = log.withColumn("window_day", F.col("window_day").cast("string"))
+            log = log.join(touched, ["window_day", "window_start"], "left_semi")
             windows = log.groupBy("window_start").agg(
                 F.sum("n").cast("bigint").alias("n"), F.count_distinct("client").alias("n_clients")
             )

@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 BATCH = "_batch"
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows into its own partition of ``path``."""
+def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows into its own partition of ``path``.
+
+    ``partition_by`` columns come before the batch in the folder layout, so
+    readers that filter on them skip whole folders.
+    """
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*partition_by, BATCH)
         .parquet(path)
     )
 
