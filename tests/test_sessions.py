@@ -52,3 +52,21 @@ def test_sessions_on_tables(spark, odd):
     reqs = access_log.requests(spark, odd).dropDuplicates(["line_id"]).select("client", "event_time", "path").collect()
     got = sorted(tuple(r) for r in access_log.client_sessions(spark, odd).collect())
     assert got == _visits([tuple(r) for r in reqs])
+
+
+def test_sessions_with_one_client_holding_a_third(spark):
+    import random
+
+    rng = random.Random(5)
+    start = dt.datetime(2026, 11, 1, 20, 0, 0)
+    rows = []
+    t = start
+    for i in range(3000):
+        # made-up traffic: one busy client, steps up to 40 minutes across three days
+        t = t + dt.timedelta(seconds=rng.choice([0, 1, 30, 600, 1799, 1800, 1801, 2400]))
+        rows.append(("hot", t, f"/p{i % 17}"))
+    for i in range(6000):
+        rows.append((f"c{i % 300}", start + dt.timedelta(seconds=rng.randint(0, 3 * 86400)), f"/q{i % 5}"))
+    df = spark.createDataFrame(rows, "client string, event_time timestamp, path string")
+    got = sorted(tuple(r) for r in sessionize(df).collect())
+    assert got == _visits(rows)
