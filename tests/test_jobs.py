@@ -175,3 +175,33 @@ def test_snapshot_keeps_newest_version(spark, tmp_path):
     jobs.snapshot_job(spark, src, target)
     snap = {r.path: (r.file_id, r.n_versions) for r in spark.read.parquet(target + "/snapshot").collect()}
     assert snap == {"p/a": (2, 2), "p/b": (4, 2), "p/c": (6, 2)}
+
+
+def test_fail_and_drop_modes_of_the_other_jobs(spark, tmp_path):
+    movies = str(tmp_path / "m.parquet")
+    rows = [(i, "ratings/p0/r.csv", line) for i, line in enumerate(["1,31,2", "1,,"])]
+    spark.createDataFrame(rows, "line_id bigint, source_file string, line string").write.parquet(movies)
+    with pytest.raises(Exception, match="malformed line"):
+        jobs.movie_field_count_job(spark, movies, str(tmp_path / "mo"), on_error="fail")
+    jobs.movie_field_count_job(spark, movies, str(tmp_path / "mo"), on_error="drop")
+    assert _text(str(tmp_path / "mo")) == b"31\t1\n"
+    assert not os.path.exists(str(tmp_path / "mo") + ".quarantine")
+    logs = str(tmp_path / "l.parquet")
+    # made-up log lines: one with an agent, one truncated before it
+    rows = [(0, "ngx/x", 0, 'a "r" 1 "h" "f" "Edg/9"', None), (1, "ngx/x", 0, 'a "r" 1', None)]
+    spark.createDataFrame(rows, "line_id bigint, source_file string, byte_offset bigint, line string, ingested_at timestamp_ntz").write.parquet(logs)
+    with pytest.raises(Exception, match="malformed line"):
+        jobs.browser_count_job(spark, logs, str(tmp_path / "bo"), on_error="fail")
+
+
+def test_agent_of_a_six_quote_layout(spark):
+    from linestats.operators.weblog import browser_counts, extract_user_agent
+
+    # made-up combined-format lines: request, referer and agent are the only quoted parts
+    lines = ['1.2.3.4 - - [x] "GET / HTTP/1.1" 200 5 "-" "Mozilla Firefox/9"', '1.2.3.4 - - [x] "GET / HTTP/1.1" 200 5 "-" "curl/8"']
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert [r.user_agent for r in extract_user_agent(df, "line", quote=5).collect()] == ["Mozilla Firefox/9", "curl/8"]
+    counts = {r.browser: r.n for r in browser_counts(df, "line", quote=5).collect()}
+    assert counts == {"Firefox": 1, "Unknown": 1}
+    with pytest.raises(Exception, match="malformed line"):
+        extract_user_agent(df, "line", quote=7).count()
