@@ -205,3 +205,18 @@ def test_agent_of_a_six_quote_layout(spark):
     assert counts == {"Firefox": 1, "Unknown": 1}
     with pytest.raises(Exception, match="malformed line"):
         extract_user_agent(df, "line", quote=7).count()
+
+
+def test_command_line_runs_jobs_on_text_input(spark, tmp_path):
+    d = tmp_path / "sales"
+    d.mkdir()
+    (d / "store-1.txt").write_bytes(b"xiaomi 1\nnokia 2\n\nhuawei x\nxiaomi +3\n")
+    out = str(tmp_path / "out")
+    jobs.main(["brand-totals", "--input", str(d), "--output", out, "--format", "text"])
+    assert _text(os.path.join(out, "bucket=1")) == b"xiaomi\t4\n"
+    assert _text(os.path.join(out, "bucket=0")) == b"nokia\t2\n"
+    reasons = sorted(r.reason for r in spark.read.parquet(out + ".quarantine").collect())
+    assert reasons == ["bad_amount", "missing_amount"]
+    words = str(tmp_path / "words")
+    jobs.main(["word-count", "--input", str(d), "--output", words, "--format", "text"])
+    assert _text(words).startswith(b"\t1\n")
