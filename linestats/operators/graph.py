@@ -2,9 +2,9 @@
 
 Both iterate DataFrame joins and aggregations, cutting the lineage after
 every round with ``checkpoint`` into the session's shared checkpoint folder,
-so a lost executor recomputes one round, not the whole history. Joins on a
-very popular page are split by adaptive query execution's skew handling;
-aggregations are partial before their shuffles.
+so a lost executor recomputes one round, not the whole history. A node with
+very many edges is dealt over several join keys; aggregations are partial
+before their shuffles.
 """
 
 from __future__ import annotations
@@ -19,6 +19,18 @@ def _canonical(df: DataFrame, a: str, b: str) -> DataFrame:
     return df.select(F.least(a, b).alias("u"), F.greatest(a, b).alias("v")).filter(F.col("u") != F.col("v")).distinct()
 
 
+#: A node's edges are dealt over this many join keys.
+SALTS = 16
+
+
+def _with_least(pairs: DataFrame) -> DataFrame:
+    """Rows (x, y) with ``m``, the least y of each x. A node with very many
+    neighbours is spread over ``SALTS`` join keys, so no task gets all of them."""
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("y"), F.lit(SALTS)))
+    least = salted.groupBy("x", "salt").agg(F.min("y").alias("m")).groupBy("x").agg(F.min("m").alias("m"), F.collect_list("salt").alias("salts"))
+    return salted.join(least.select("x", "m", F.explode("salts").alias("salt")), ["x", "salt"]).select("x", "y", "m")
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """Weakly connected components: ``node, component, size``.
 
@@ -27,28 +39,26 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     small-star rounds of Kiveris et al. (2014) until the edge set stops
     changing; the result is a star per component around its smallest node.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
-    e = _canonical(edges, src, dst).checkpoint()
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+    loops = given.select(F.col("u").alias("node")).union(given.select(F.col("v").alias("node")))
+    e = _canonical(given, "u", "v").checkpoint()
+    state = F.struct(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
+    before = e.agg(state).first()[0]
     for _ in range(max_rounds):
         both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).union(e.select(F.col("v").alias("x"), F.col("u").alias("y")))
-        low = both.groupBy("x").agg(F.min("y").alias("my"))
-        large = both.filter(F.col("y") > F.col("x")).join(low, "x").select("y", F.least("x", "my").alias("m"))
-        e1 = _canonical(large, "y", "m")
-
-        low2 = e1.groupBy("v").agg(F.min("u").alias("m"))
-        small = e1.join(low2, "v")
-        e2 = _canonical(small.select("u", "m"), "u", "m").union(_canonical(small.select("v", "m"), "v", "m")).distinct()
-        e2 = e2.checkpoint()
-        changed = e2.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(e2, ["u", "v"], "left_anti").limit(1).count()
-        e = e2
-        if changed == 0:
+        large = _with_least(both).filter(F.col("y") > F.col("x")).select(F.least("x", "m").alias("y"), F.col("y").alias("x")).distinct()
+        small = _with_least(large)
+        ends = F.explode(F.array(F.struct("m", F.col("x").alias("o")), F.struct("m", F.col("y").alias("o"))))
+        e = _canonical(small.select(ends.alias("e")).select("e.m", "e.o"), "m", "o").checkpoint()
+        after = e.agg(state).first()[0]
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    label = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
-    labelled = nodes.join(label, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    stars = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
+    labelled = loops.select("node", F.col("node").alias("component")).union(stars).groupBy("node").agg(F.min("component").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("node", "component", "size")
 
