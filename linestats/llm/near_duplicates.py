@@ -3,8 +3,9 @@
 The MinHash samples of a document serve twice. In groups of four they are band
 keys, under which similar documents meet. Folded into a bitmap in which each
 sample flips one bit (an odd sketch), they tell how similar two documents are:
-the more bits differ, the fewer samples agree. Pairs that pass are confirmed on
-the full shingle sets, so that no estimate decides a result.
+the more bits differ, the fewer samples agree. A second bitmap, with one flip for each shingle of the set, never
+differs in more bits than the sets differ in shingles, so it rules out pairs
+with certainty. What passes is confirmed on the full sets.
 
 Documents with equal shingle sets are one node from the start. Nodes of a band
 bucket are first linked to one node drawn for the bucket, never all with all;
@@ -45,7 +46,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and odd sketches of non-empty sets."""
+    """Band keys of non-empty sets, and the bitmaps of their samples and shingles."""
     low = np.empty((len(at) - 1, SAMPLES), np.uint32)
     small = (values >> np.uint64(32)).astype(np.uint32)
     for i in range(SAMPLES):
@@ -56,8 +57,9 @@ def signatures(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarr
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + wide[:, j::ROWS])
     flipped = mix(wide + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) % np.uint64(SKETCH_BITS)
     cells = (np.arange(len(low))[:, None] * SKETCH_BITS + flipped.astype(np.int64)).ravel()
-    bits = np.bincount(cells, minlength=len(low) * SKETCH_BITS).reshape(len(low), SKETCH_BITS) & 1
-    return keys.view(np.int64), np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+    whole = np.repeat(np.arange(len(low)) * SKETCH_BITS, np.diff(at)) + (values % np.uint64(SKETCH_BITS)).astype(np.int64)
+    maps = [np.bincount(c, minlength=len(low) * SKETCH_BITS).reshape(len(low), SKETCH_BITS) & 1 for c in (cells, whole)]
+    return keys.view(np.int64), np.packbits(np.hstack(maps).astype(np.uint8), axis=1).view(np.int64)
 
 
 def differing_bits(percent: int) -> int:
@@ -69,13 +71,22 @@ def differing_bits(percent: int) -> int:
     return math.ceil(expected + 2 * math.sqrt(flips**2 / 2 / SKETCH_BITS))
 
 
-def _distance(a: str, b: str) -> Column:
+def _distance(a: str, b: str, start: int = 0) -> Column:
     out = F.lit(0)
-    for i in range(SKETCH_BITS // 64):
+    for i in range(start, start + SKETCH_BITS // 64):
         out = out + F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
     return out
 
 
+def _may_be_similar(percent: int) -> Column:
+    """For rows with the bitmaps and sizes of two nodes: whether neither rules
+    the pair out. Similar sets of ``n`` and ``m`` shingles differ in at most
+    ``(n + m) * (100 - percent) / (100 + percent)`` of them."""
+    whole = _distance("sketch", "other", SKETCH_BITS // 64)
+    most = (F.col("n") + F.col("m")) * (100 - percent) / (100 + percent)
+    return (whole <= most) & (_distance("sketch", "other") <= differing_bits(percent))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, hub_rows: int = 1024) -> DataFrame:
     """Those ``pairs`` (hub, node) whose full sets are similar enough.
 
@@ -131,7 +142,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             values, at = shingle_sets(b.column("text"), size)
             n = np.diff(at)
             full = np.flatnonzero(n)
-            keys, sketch, same = (np.zeros((len(n), k), np.int64) for k in (BANDS, SKETCH_BITS // 64, 2))
+            keys, sketch, same = (np.zeros((len(n), k), np.int64) for k in (BANDS, SKETCH_BITS // 32, 2))
             if len(full):
                 starts = at[:-1][full]
                 keys[full], sketch[full] = signatures(values, np.append(starts, at[-1]))
@@ -154,35 +165,36 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     drawn = banded.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("key", "node"), "node"))["node"].alias("hub"))
     met = banded.join(drawn.filter("n > 1").select("key", "hub"), "key").checkpoint()
 
-    sketches = unique.select("node", "sketch")
-    limit = differing_bits(percent)
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(sketches, "node").join(sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("other")), "hub")
-        return pairs.withColumn("apart", _distance("sketch", "other")).filter(F.col("apart") <= limit).select("hub", "node", "apart")
+    sketches = unique.select("node", "sketch", F.col("n_shingles").alias("n"))
+    others = sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("other"), F.col("n").alias("m"))
 
     texts = docs.join(met.select("node").distinct(), "node")
-    stars = likely(met.filter("node != hub").select("hub", "node").distinct())
+    stars = met.filter("node != hub").select("hub", "node").distinct().join(sketches, "node").join(others, "hub")
+    stars = stars.filter(_may_be_similar(percent)).withColumn("apart", _distance("sketch", "other"))
     nearest = stars.groupBy("node").agg(F.slice(F.array_sort(F.collect_list(F.struct("apart", "hub"))), 1, 3).alias("hubs"))
     nearest = nearest.select("node", F.explode("hubs.hub").alias("hub")).select("hub", "node").checkpoint()
-    links = _confirmed(nearest, texts, size, percent).checkpoint()
-    groups = connected_components(links, "hub", "node").select("node", "component")
+    links = _confirmed(nearest, texts, size, percent)
+    groups = connected_components(links, "hub", "node").select("node", "component").checkpoint()
 
     # What the drawn nodes did not join: pairs of one bucket in different components.
     placed = met.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     parted = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("key")
     left = placed.join(parted, "key").join(sketches, "node").checkpoint()
-    crowd = left.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = crowd.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
+    crowd = left.groupBy("key", "component").agg(F.count("*").alias("size"))
+    main = crowd.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("main"))
     rest = left.join(main, "key").filter("component != main").drop("main")
-    a = rest.select("key", F.col("node").alias("hub"), F.col("component").alias("c"), F.col("sketch").alias("other"), F.lit(True).alias("small"))
+    a = rest.select("key", F.col("node").alias("hub"), F.col("component").alias("c"), F.col("sketch").alias("other"), F.col("n").alias("m"))
     b = left.join(main, "key").withColumn("in_main", F.col("component") == F.col("main")).drop("main")
-    across = (F.col("component") != F.col("c")) & (F.col("in_main") | (F.col("hub") < F.col("node"))) & (_distance("sketch", "other") <= limit)
+    across = (F.col("component") != F.col("c")) & (F.col("in_main") | (F.col("hub") < F.col("node"))) & _may_be_similar(percent)
     more = a.join(b, "key").filter(across).select("hub", "node").distinct()
     more = _confirmed(more.checkpoint(), texts, size, percent)
 
-    joined = connected_components(links.union(more).checkpoint(), "hub", "node")
-    named = copies.join(joined.select(F.col("node").alias("first"), "component"), "first", "left").select("node", F.coalesce("component", "first").alias("group"))
+    ends = [groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("hub", "node")]
+    bridges = more.join(ends[0], "hub", "left").join(ends[1], "node", "left")
+    bridges = bridges.select(F.coalesce("hub_group", "hub").alias("a"), F.coalesce("node_group", "node").alias("b"))
+    merged = connected_components(bridges, "a", "b").select(F.col("node").alias("component"), F.col("component").alias("top"))
+    named = copies.join(groups.withColumnRenamed("node", "first"), "first", "left").select("node", F.coalesce("component", "first").alias("component"))
+    named = named.join(merged, "component", "left").select("node", F.coalesce("top", "component").alias("group"))
     out = signs.select("node", "n_shingles").join(named, "node", "left")
     group = F.coalesce("group", "node")
     return out.select(F.col("node").alias(id_col), "n_shingles", group.alias("component_id"), F.coalesce(group == F.col("node"), F.lit(True)).alias("kept"))
