@@ -122,6 +122,12 @@ def _occurrences(words: Words, index: dict[int, tuple[np.ndarray, ...]]) -> Iter
             yield s[same], int(size), item[w[same]]
 
 
+def _replaced(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    """The batch with new values in a column; its schema stays as it is."""
+    at = batch.schema.get_field_index(name)
+    return batch.set_column(at, batch.schema.field(at), values)
+
+
 def find_benchmark_text(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -168,8 +174,8 @@ def find_benchmark_text(
                         values = old.to_pylist()
                         for k, v in d.items():
                             values[k] = sorted(v.union(values[k]))
-                        b = b.set_column(b.schema.get_field_index(name), name, pa.array(values, old.type))
-                yield b.set_column(b.schema.get_field_index("n_words"), "n_words", pa.array(np.diff(words.bounds)))
+                        b = _replaced(b, name, pa.array(values, old.type))
+                yield _replaced(b, "n_words", pa.array(np.diff(words.bounds)))
 
         out = out.mapInArrow(searched, out.schema)
         if i + 1 < passes:
