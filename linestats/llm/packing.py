@@ -12,6 +12,7 @@ and then further sequences.
 from __future__ import annotations
 
 import bisect
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -24,6 +25,12 @@ from pyspark.sql import functions as F
 from linestats.llm.words import SPACED, blocks, find_words, text_bytes
 from linestats.sources.scratch import ensure_checkpoint_dir
 
+#: Letters and digits on one side and other visible ASCII characters on the other
+#: are encoded apart by the vocabulary, but for an apostrophe and what follows it.
+_SIDES = np.full(256, 9, np.uint8)
+_SIDES[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")] = 2
+_SIDES[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = 1
+
 CLASSES = 40
 ROUNDS = 250
 
@@ -184,10 +191,10 @@ def _places(kinds: list[tuple[int, list[int]]]) -> tuple[np.ndarray, ...]:
 
 class WordTokenizer:
     """Token ids of whole texts from a vocabulary that treats words between white
-    space on their own. Each word is encoded once and then looked up by its hash;
+    space, and letters and punctuation, on their own. Each is encoded once and then looked up by its hash;
     at most ``most`` words are kept."""
 
-    def __init__(self, path: str, most: int = 1_500_000):
+    def __init__(self, path: str, most: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -209,7 +216,7 @@ class WordTokenizer:
         self.hashes, self.start, self.count = (np.insert(a, at, b) for a, b in ((self.hashes, hashes), (self.start, start), (self.count, count)))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        words = find_words(texts, SPACED)
+        words = find_words(texts, SPACED, sides=_SIDES)
         distinct, sample, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         for again in range(2):
             at = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
@@ -235,6 +242,12 @@ class WordTokenizer:
         return out
 
 
+@functools.cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Each document's token ids and ``end_id``, cut into pieces of ``capacity``
     where they are longer: ``id_col, piece, start, length, ids_crc32`` and, if
@@ -243,7 +256,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: i
     kind = documents.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = _tokenizer(vocabulary)
         for b in blocks(batches, "text"):
             rows = []
             for i, ids in enumerate(tokenizer.encode(b.column("text"))):

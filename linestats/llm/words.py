@@ -90,13 +90,17 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20)
             lo = hi
 
 
-def find_words(texts: pa.Array, kind: np.ndarray, hashed: bool = True) -> Words:
-    """The words of every text; ``kind`` flags the bytes that words consist of."""
+def find_words(texts: pa.Array, kind: np.ndarray, hashed: bool = True, sides: np.ndarray | None = None) -> Words:
+    """The words of every text; ``kind`` flags the bytes that words consist of.
+    With ``sides``, words are also cut between bytes of side 1 and bytes of side 2."""
     data, at = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = kind[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
+    if sides is not None:
+        side = sides[data]
+        edge[1:-1] |= side[1:] + side[:-1] == 3
     begin = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     hashes = _hash(data, begin, end) if hashed else np.zeros(0, np.uint64)
