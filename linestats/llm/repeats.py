@@ -15,13 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linestats.llm.words import blocks, mix, text_bytes
+from linestats.llm.words import DOWN, UP, blocks, mix, text_bytes
+from linestats.sources.scratch import ensure_checkpoint_dir
 
 GRAM = 24
-_STEP = 1 << 20
+_STEP = 1 << 17
+_VALUES = mix(np.arange(300, 556, dtype=np.uint64))
 _PLACE = np.uint64((1 << 22) - 1)
 
 
@@ -50,8 +52,10 @@ def stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
         count = np.diff(np.append(first, n))
         keep = whole[first]
         first, count = first[keep], count[keep]
-        out.append((doc[first], lo + first - at[doc[first]], count, h[place[first]].view(np.int64)))
-    return tuple(np.concatenate(c) for c in zip(*out)) if out else tuple(np.zeros(0, np.int64) for _ in range(4))
+        total = np.append(np.uint64(0), np.cumsum(_VALUES[part] * UP[: len(part)]))
+        whole = mix((total[first + count + length - 1] - total[first]) * DOWN[first])
+        out.append((doc[first], lo + first - at[doc[first]], count, h[place[first]].view(np.int64), whole.view(np.int64)))
+    return tuple(np.concatenate(c) for c in zip(*out)) if out else tuple(np.zeros(0, np.int64) for _ in range(5))
 
 
 def with_earlier_match(parts: list[bytes], length: int) -> list[np.ndarray]:
@@ -75,41 +79,29 @@ def with_earlier_match(parts: list[bytes], length: int) -> list[np.ndarray]:
 
 
 def _compared(batches: Iterator[pa.RecordBatch], length: int, most: int = 1 << 17) -> Iterator[pa.RecordBatch]:
-    """Spans with earlier matches, from stretches sorted by minimizer, bytes and position."""
-    columns = ["id", "text_hash", "start", "end"]
-    spans: list[tuple] = []
-    waiting: list[list[tuple]] = []  # of each minimizer, the first of every distinct stretch
-    held, key, last = 0, None, None
-
-    def settle() -> None:
-        rows = sorted((r for group in waiting if len(group) > 1 for r in group), key=lambda r: (r[0], r[2], r[1]))
-        waiting.clear()
-        if rows:
-            for (i, h, start, _), hit in zip(rows, with_earlier_match([r[3] for r in rows], length)):
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
-                spans.extend((i, h, start + int(a), start + int(b) - 1 + length) for a, b in edges.reshape(-1, 2))
+    """Spans with earlier matches, from distinct stretches sorted by minimizer.
+    All stretches of one minimizer are compared together."""
+    waiting: list[tuple] = []
+    held, key = 0, None
+
+    def settled() -> Iterator[pa.RecordBatch]:
+        rows = sorted(waiting, key=lambda r: (r[0], r[2], r[1]))
+        spans = []
+        for (i, h, start, _), hit in zip(rows, with_earlier_match([r[3] for r in rows], length) if rows else ()):
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
+            spans += [(i, h, start + int(a), start + int(b) - 1 + length) for a, b in edges.reshape(-1, 2)]
+        if spans:
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*spans)], ["id", "text_hash", "start", "end"])
 
     for b in batches:
         for i, h, start, k, part in zip(*(b.column(c).to_pylist() for c in ("id", "text_hash", "start", "key", "part"))):
-            if k != key:
-                if held > most:
-                    settle()
-                    held = 0
-                elif waiting and len(waiting[-1]) == 1:
-                    held -= len(waiting.pop()[0][3])
-                waiting.append([])
-                key, last = k, None
-            if part == last:
-                spans.append((i, h, start, start + len(part)))
-            else:
-                waiting[-1].append((i, h, start, part))
-                held, last = held + len(part), part
-        if spans:
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*spans)], columns)
-            spans.clear()
-    settle()
-    if spans:
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*spans)], columns)
+            if k != key and held > most:
+                yield from settled()
+                waiting.clear()
+                held = 0
+            key, held = k, held + len(part)
+            waiting.append((i, h, start, part))
+    yield from settled()
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
@@ -121,31 +113,42 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     they are (null as empty). Ids are whole numbers. A row without an id is left
     alone and matches nothing, and rows equal in id and text count as one document.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "text"):
-            doc, start, count, key = stretches(b.column("text"), length)
+            doc, *numbers = stretches(b.column("text"), length)
             own = [b.column(c).take(pa.array(doc)) for c in ("id", "text_hash")]
-            yield pa.record_batch([*own, pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(key)], ["id", "text_hash", "start", "n", "key"])
-
-    found = docs.filter("id IS NOT NULL").mapInArrow(listed, "id long, text_hash long, start int, n int, key long")
-    shared = found.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1").select("key")
-    places = found.join(shared, "key").groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "n", "key")).alias("places"))
+            yield pa.record_batch([*own, *(pa.array(n) for n in numbers)], ["id", "text_hash", "start", "n", "key", "whole"])
+
+    found = docs.filter("id IS NOT NULL").mapInArrow(listed, "id long, text_hash long, start long, n long, key long, whole long")
+    met = found.groupBy("key").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed")).filter("times > 1")
+    # Of equal stretches all but the first go; the first of each kind are compared string by string.
+    order = Window.partitionBy("key", "whole").orderBy("id", "start", "text_hash")
+    ranked = found.join(met.select("key", "mixed"), "key").withColumn("nth", F.rank().over(order))
+    equal = F.when(F.col("nth") > 1, F.struct("start", (F.col("start") + F.col("n") + length - 1).alias("end")))
+    unsure = F.when((F.col("nth") == 1) & F.col("mixed"), F.struct("start", "n", "key"))
+    places = ranked.filter("nth > 1 OR mixed").groupBy("id", "text_hash").agg(F.collect_set(equal).alias("equal"), F.collect_set(unsure).alias("places"))
+    places = places.checkpoint()
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "text", 1 << 20):
             rows = []
             data, at = text_bytes(b.column("text"))
             for i, h, lo, own in zip(b.column("id").to_pylist(), b.column("text_hash").to_pylist(), at.tolist(), b.column("places").to_pylist()):
-                rows += [(i, h, p["start"], p["key"], data[lo + p["start"] : lo + p["start"] + p["n"] + length - 1].tobytes()) for p in own]
-            kinds = [pa.int64()] * 4 + [pa.binary()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["id", "text_hash", "start", "key", "part"])
-
-    parts = docs.join(places, ["id", "text_hash"]).mapInArrow(sliced, "id long, text_hash long, start long, key long, part binary")
-    parts = parts.repartition("key").sortWithinPartitions("key", "part", "id", "start", "text_hash")
+                rows += [(i, h, p["start"], p["key"], data[lo + p["start"] : lo + p["start"] + p["n"] + length - 1].tobytes()) for p in own or ()]
+            if rows:
+                kinds = [pa.int64()] * 4 + [pa.binary()]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["id", "text_hash", "start", "key", "part"])
+
+    # Both joins with the texts are outer, so that Spark moves the texts once for both.
+    parts = docs.join(places.select("id", "text_hash", "places"), ["id", "text_hash"], "left")
+    parts = parts.mapInArrow(sliced, "id long, text_hash long, start long, key long, part binary").distinct()
+    parts = parts.repartition("key").sortWithinPartitions("key")
     spans = parts.mapInArrow(lambda batches: _compared(batches, length), "id long, text_hash long, start long, end long")
+    spans = spans.union(places.select("id", "text_hash", F.inline("equal")))
     cuts = spans.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

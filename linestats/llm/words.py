@@ -45,8 +45,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_UP = _powers(_BASE, _SPAN + _LONG)
-_DOWN = _powers(pow(_BASE, -1, 1 << 64), _SPAN + _LONG)
+#: Powers of an odd number and of its inverse, to hash any part of up to 128 KB from one running sum.
+UP = _powers(_BASE, _SPAN + _LONG)
+DOWN = _powers(pow(_BASE, -1, 1 << 64), _SPAN + _LONG)
 _VALUES = mix(LOWER.astype(np.uint64) + np.uint64(1))
 
 
@@ -124,9 +125,9 @@ def _hash(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         hi = max(lo + 1, int(np.searchsorted(begin, start + _SPAN)))
         stop = end[hi - 1]
         total = np.zeros(stop - start + 1, np.uint64)
-        np.cumsum(_VALUES[data[start:stop]] * _UP[: stop - start], out=total[1:])
+        np.cumsum(_VALUES[data[start:stop]] * UP[: stop - start], out=total[1:])
         b = begin[lo:hi] - start
-        out[lo:hi] = mix((total[end[lo:hi] - start] - total[b]) * _DOWN[b])
+        out[lo:hi] = mix((total[end[lo:hi] - start] - total[b]) * DOWN[b])
         lo = hi
     return out
 
