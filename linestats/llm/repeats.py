@@ -1,6 +1,6 @@
 """Passages that repeat within or across documents, removed but for the first.
 
-Equal strings of 100 bytes share their minimizer, the 24 bytes in them with the
+Equal strings of 100 bytes share their minimizer, the 16 bytes in them with the
 lowest hash. Stretches of text are therefore gathered by minimizer, those whose
 minimizer is unique dropped, and the rest compared: their strings are brought
 into suffix order, where equal ones are neighbours, and a string with a smaller
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from linestats.llm.words import DOWN, UP, blocks, mix, text_bytes
 from linestats.sources.scratch import ensure_checkpoint_dir
 
-GRAM = 24
+GRAM = 16
 _STEP = 1 << 17
 _VALUES = mix(np.arange(300, 556, dtype=np.uint64))
 _PLACE = np.uint64((1 << 22) - 1)
@@ -124,10 +124,12 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pa.record_batch([*own, *(pa.array(n) for n in numbers)], ["id", "text_hash", "start", "n", "key", "whole"])
 
     found = docs.filter("id IS NOT NULL").mapInArrow(listed, "id long, text_hash long, start long, n long, key long, whole long")
-    met = found.groupBy("key").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed")).filter("times > 1")
+    group = Window.partitionBy("key")
+    met = found.withColumn("times", F.count("*").over(group)).filter("times > 1")
+    met = met.withColumn("mixed", F.min("whole").over(group) != F.max("whole").over(group))
     # Of equal stretches all but the first go; the first of each kind are compared string by string.
     order = Window.partitionBy("key", "whole").orderBy("id", "start", "text_hash")
-    ranked = found.join(met.select("key", "mixed"), "key").withColumn("nth", F.rank().over(order))
+    ranked = met.withColumn("nth", F.rank().over(order))
     equal = F.when(F.col("nth") > 1, F.struct("start", (F.col("start") + F.col("n") + length - 1).alias("end")))
     unsure = F.when((F.col("nth") == 1) & F.col("mixed"), F.struct("start", "n", "key"))
     places = ranked.filter("nth > 1 OR mixed").groupBy("id", "text_hash").agg(F.collect_set(equal).alias("equal"), F.collect_set(unsure).alias("places"))
