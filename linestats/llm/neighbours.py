@@ -49,15 +49,17 @@ def _nearest(edges: DataFrame, k: int) -> DataFrame:
     return edges.groupBy("node", "other").agg(F.max("near").alias("near")).withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k).drop("_r")
 
 
-def _first_edges(nodes: DataFrame, table: int, k: int) -> DataFrame:
-    """Edges within blocks of vectors sorted by the sides of 16 random planes."""
+def _first_edges(nodes: DataFrame, tables: int, k: int) -> DataFrame:
+    """Edges within blocks of vectors sorted by the sides of 16 random planes,
+    for several sets of planes."""
 
     def sided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = _matrix(b.column("unit"))
-            planes = np.random.default_rng(table).normal(size=(x.shape[1], 16))
-            side = (x @ planes > 0) @ (1 << np.arange(16))
-            yield pa.record_batch([pa.array(side), b.column("node"), b.column("unit")], ["side", "node", "unit"])
+            x = _matrix(b.column("unit")) if b.num_rows else np.zeros((0, 1))
+            for table in range(tables):
+                planes = np.random.default_rng(table).normal(size=(x.shape[1], 16))
+                side = (x @ planes > 0) @ (1 << np.arange(16)) + (table << 16)
+                yield pa.record_batch([pa.array(side), b.column("node"), b.column("unit")], ["side", "node", "unit"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
@@ -146,10 +148,7 @@ def nearest_neighbours(
             yield pa.record_batch([b.column("node"), pa.array([r.tobytes() for r in x], pa.binary())], ["node", "unit"])
 
     nodes = members.select("node", "v").mapInArrow(scaled, "node long, unit binary").checkpoint()
-    edges = _first_edges(nodes, 0, degree)
-    for table in range(1, tables):
-        edges = edges.union(_first_edges(nodes, table, degree))
-    edges = _nearest(edges, degree).checkpoint()
+    edges = _nearest(_first_edges(nodes, tables, degree), degree).checkpoint()
     for _ in range(rounds):
         edges = _nearest(edges.union(_introduced(edges, nodes, degree)), degree).checkpoint()
 
