@@ -49,12 +49,6 @@ def _log(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     return read_table(spark, tables, TABLE, list(cols))
 
 
-def _log_to_parse(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
-    # The full request parse is the heaviest per-row work here; filters on
-    # its fields must run where the rows are already spread.
-    return read_table(spark, tables, TABLE, list(cols), materialize=True)
-
-
 def _agents(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     return with_user_agent(_log(spark, tables, "line", *cols), "line")
 
@@ -65,7 +59,7 @@ def _requests(df: DataFrame) -> DataFrame:
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:
     """Typed request table, copies included: ``line_id`` and the request columns."""
-    return _requests(_log_to_parse(spark, tables, "line_id", "line")).select("line_id", *REQUEST_COLUMNS)
+    return _requests(_log(spark, tables, "line_id", "line")).select("line_id", *REQUEST_COLUMNS)
 
 
 def rejected_requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,7 +144,7 @@ def quarantine_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
-    return _requests(_log_to_parse(spark, tables, "line", *cols))
+    return _requests(_log(spark, tables, "line", *cols))
 
 
 def clients_per_browser(spark: SparkSession, tables: str) -> DataFrame:
@@ -226,7 +220,7 @@ def status_counts_by_day(spark: SparkSession, tables: str) -> DataFrame:
 def late_lines_by_collector(spark: SparkSession, tables: str) -> DataFrame:
     """``collector, n_lines, n_late, n_unknown, max_delay_seconds`` over
     distinct line_ids; the delay runs from request time to ingestion."""
-    rows = _requests(_log_to_parse(spark, tables, "line_id", "source_file", "line", "ingested_at"))
+    rows = _requests(_log(spark, tables, "line_id", "source_file", "line", "ingested_at"))
     delay = seconds_between(utc_instant(F.col("ingested_at")), F.col("event_time"))
     rows = rows.select("line_id", F.substring_index("source_file", "/", 1).alias("collector"), delay.alias("delay"))
     rows = once_per_line(rows)
@@ -253,7 +247,7 @@ def client_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1800) -
     """Visits per client over distinct line_ids: ``client, session_start,
     session_end, n_requests, n_pages``; a new visit starts after more than
     ``gap_seconds`` of silence (see ``linestats.operators.sessions``)."""
-    rows = _requests(_log_to_parse(spark, tables, "line_id", "line")).select("line_id", "client", "event_time", "path")
+    rows = _requests(_log(spark, tables, "line_id", "line")).select("line_id", "client", "event_time", "path")
     return sessionize(once_per_line(rows), "client", "event_time", "path", gap_seconds)
 
 
@@ -279,7 +273,7 @@ def referral_edges(spark: SparkSession, tables: str) -> DataFrame:
             F.concat(a.getField("host"), _page(a.getField("path"))).alias("dst"),
         ),
     )
-    links = _log_to_parse(spark, tables, "line_id", "line").select("line_id", link.alias("_l")).filter(F.col("_l").isNotNull())
+    links = _log(spark, tables, "line_id", "line").select("line_id", link.alias("_l")).filter(F.col("_l").isNotNull())
     once = once_per_line(links.select("line_id", "_l.src", "_l.dst"))
     return count_by_key(once.drop("line_id"), ["src", "dst"])
 
@@ -304,7 +298,7 @@ def client_clusters(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
     """Clients grouped by traffic behaviour (volume, pages, errors, agents,
     active hours) with k-means: ``client, cluster, n, n_pages, n_errors,
     n_agents, n_hours``; crawlers and tools land apart from browsers."""
-    rows = _requests(_log_to_parse(spark, tables, "line_id", "line"))
+    rows = _requests(_log(spark, tables, "line_id", "line"))
     once = once_per_line(rows.select("line_id", "client", "event_time", "path", "status", "user_agent"))
     return cluster_clients(once, k)
 

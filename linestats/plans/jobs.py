@@ -35,13 +35,13 @@ from linestats.operators.quarantine import check_mode, malformed, well_formed
 from linestats.operators.records import BRAND_ROUTES, route_by_key, with_field, with_rating_fields, with_sales_fields
 from linestats.operators.text import file_word_count, word_count
 from linestats.operators.weblog import REQUEST_COLUMNS, distinct_lines, with_browser, with_request_fields, with_user_agent
-from linestats.sources.files import check_target, overwrite_pairs, read_lines, read_parquet, write_pairs, write_routed
+from linestats.sources.files import check_target, overwrite_pairs, read_lines, write_pairs, write_routed
 
 
 def _lines(spark: SparkSession, path: str, fmt: str, *cols: str) -> DataFrame:
     """Raw input lines from a Parquet table with a ``line`` column or from text files."""
     if fmt == "table":
-        return read_parquet(spark, path).select(*cols, "line")
+        return spark.read.parquet(path).select(*cols, "line")
     if fmt == "text":
         if cols:
             raise ValueError(f"text input has no columns {cols}")
@@ -69,7 +69,7 @@ def word_count_job(spark: SparkSession, input_path: str, output: str, fmt: str =
     """
     check_target(spark, output, [input_path])
     if fmt == "table":
-        counts = file_word_count(read_parquet(spark, input_path).select("content"))
+        counts = file_word_count(spark.read.parquet(input_path).select("content"))
     else:
         counts = word_count(read_lines(spark, input_path), "line")
     if replace:
@@ -150,7 +150,7 @@ def request_table_job(spark: SparkSession, input_path: str, output: str, quarant
     """Write the typed request table (copies included) and its quarantine of
     malformed lines with ``line_id`` and ``source_file``."""
     check_target(spark, output, [input_path])
-    parsed = with_request_fields(read_parquet(spark, input_path).select("line_id", "source_file", "line"), "line")
+    parsed = with_request_fields(spark.read.parquet(input_path).select("line_id", "source_file", "line"), "line")
     bad = malformed(parsed, "reason").select("line_id", "source_file", "line", "reason")
     _write_quarantine(spark, bad, _quarantine_path(output, quarantine), [input_path, output])
     parsed.filter(F.col("reason").isNull()).select("line_id", *REQUEST_COLUMNS).write.mode("overwrite").parquet(output)
@@ -160,7 +160,7 @@ def ratings_table_job(spark: SparkSession, input_path: str, output: str, quarant
     """Write the typed ratings table and a quarantine of headers and
     malformed lines."""
     check_target(spark, output, [input_path])
-    parsed = with_rating_fields(read_parquet(spark, input_path).select("line_id", "source_file", "line"), "line")
+    parsed = with_rating_fields(spark.read.parquet(input_path).select("line_id", "source_file", "line"), "line")
     bad = malformed(parsed, "reason").select("line_id", "source_file", "line", "reason")
     _write_quarantine(spark, bad, _quarantine_path(output, quarantine), [input_path, output])
     good = parsed.filter(F.col("reason").isNull())
@@ -173,7 +173,7 @@ def distinct_log_job(spark: SparkSession, input_path: str, output: str) -> None:
     Running it again over its own output gives the same rows.
     """
     check_target(spark, output, [input_path])
-    distinct_lines(read_parquet(spark, input_path)).write.mode("overwrite").parquet(output)
+    distinct_lines(spark.read.parquet(input_path)).write.mode("overwrite").parquet(output)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -196,19 +196,21 @@ def incremental_log_load(spark: SparkSession, input_path: str, target: str, quar
     row count. Returns the number of rows added.
     """
     check_target(spark, target, [input_path])
-    rows = read_parquet(spark, input_path).select("line_id", "source_file", "line")
+    rows = spark.read.parquet(input_path).select("line_id", "source_file", "line")
     parsed = with_request_fields(distinct_lines(rows), "line")
     bad = malformed(parsed, "reason").select("line_id", "source_file", "line", "reason")
     _write_quarantine(spark, bad, _quarantine_path(target, quarantine), [input_path, target])
     fresh = parsed.filter(F.col("reason").isNull()).select(*LOADED_COLUMNS)
     data = target.rstrip("/") + "/data"
+    # An explicit schema, as a target that has had no well-formed line holds no file to tell it.
+    schema = fresh.withColumn("load_id", F.lit("")).schema
     if _exists(spark, data):
-        loaded = spark.read.parquet(data).select("line_id")
+        loaded = spark.read.schema(schema).parquet(data).select("line_id")
         fresh = fresh.join(loaded, "line_id", "left_anti")
     run = uuid.uuid4().hex
     staged = fresh.withColumn("load_id", F.lit(run))
     staged.write.mode("append").partitionBy("load_id").parquet(data)
-    added = spark.read.parquet(data).filter(F.col("load_id") == run).count()
+    added = spark.read.schema(schema).parquet(data).filter(F.col("load_id") == run).count()
     log = spark.createDataFrame([(run, added)], "load_id string, n_rows long")
     log.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(target.rstrip("/") + "/_loads")
     return added
@@ -231,7 +233,7 @@ def snapshot_job(spark: SparkSession, input_path: str, target: str) -> None:
 
     check_target(spark, target, [input_path])
     versions = target.rstrip("/") + "/versions"
-    incoming = read_parquet(spark, input_path).select("file_id", "path", "modified_at").dropDuplicates(["file_id"])
+    incoming = spark.read.parquet(input_path).select("file_id", "path", "modified_at").dropDuplicates(["file_id"])
     if _exists(spark, versions):
         incoming = incoming.join(spark.read.parquet(versions).select("file_id"), "file_id", "left_anti")
     incoming.write.mode("append").parquet(versions)

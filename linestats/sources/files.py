@@ -12,45 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linestats.sources.scratch import ensure_checkpoint_dir
 
-
-def spread(df: DataFrame, materialize: bool = False) -> DataFrame:
-    """Rows of a scan spread over at least the session's default parallelism.
-
-    A file that cannot be split (one Parquet row group, one gzip file) is
-    read by one task, and every per-row parse after it would run on one
-    core. When the scan has fewer partitions than the cluster has cores, the
-    rows are dealt round-robin to that many partitions. With
-    ``materialize`` they are also checkpointed into the shared folder: the
-    optimizer pushes filters on parsed fields below a repartition, back into
-    the single scan task, and a checkpoint stops that. A large input already
-    has more partitions and passes through untouched, with no shuffle and no
-    copy.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if not materialize:
-        return df.repartition(cores)
-    ensure_checkpoint_dir(spark)
-    return df.repartition(cores).checkpoint()
-
-
-def read_table(
-    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None, materialize: bool = False
-) -> DataFrame:
-    """A Parquet table ``<tables_dir>/<name>.parquet``, spread over the
-    cluster's cores (see ``spread``). ``columns`` are selected before the
-    spread, so only they are read, moved or materialized."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """A Parquet table ``<tables_dir>/<name>.parquet``, or some of its columns."""
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df.select(*columns) if columns else df, materialize)
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table at ``path``, spread over the cluster's cores."""
-    return spread(spark.read.parquet(path))
+    return df.select(*columns) if columns else df
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linestats.functions.clock import floor_to
+from linestats.functions.clock import day_at_offset, floor_to
 from linestats.operators.records import BRAND_ROUTES, route_by_key, with_field, with_sales_fields
 from linestats.operators.text import words_of_files
 from linestats.operators.weblog import REQUEST_COLUMNS, request_rows, with_browser, with_request_fields, with_user_agent
@@ -240,10 +240,13 @@ def requests_per_minute_stream(
                 tables.write_batch(bad, batch_id, quarantine)
             good = batch.filter(F.col("reason").isNull())
             pairs = good.groupBy("window_start", "client").agg(F.count(F.lit(1)).alias("n"))
-            pairs = pairs.withColumn("window_day", F.to_date(F.col("window_start")).cast("string"))
+            pairs = pairs.withColumn("window_day", day_at_offset(F.col("window_start"), 0).cast("string"))
             tables.write_batch(pairs, batch_id, pairs_path, partition_by=("window_day",))
             touched = pairs.select("window_day", "window_start").distinct()
-            log = tables.history(spark, pairs_path).filter(F.col(tables.BATCH) <= batch_id)
+            log = tables.history(spark, pairs_path)
+            if log is None:  # no well-formed line so far
+                return
+            log = log.filter(F.col(tables.BATCH) <= batch_id)
             log = log.withColumn("window_day", F.col("window_day").cast("string"))
             log = log.join(touched, ["window_day", "window_start"], "left_semi")
             windows = log.groupBy("window_start").agg(

@@ -10,6 +10,7 @@ every key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def history(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All logged rows, optionally only those of batches before ``before``."""
+    """All logged rows, optionally only those of batches before ``before``.
+    None if no batch has written a row yet."""
     if not exists(spark, path):
         return None
-    log = spark.read.parquet(path)
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None  # the folder is there, but holds no data file
     return log if before is None else log.filter(F.col(BATCH) < before)
 
 

@@ -145,6 +145,15 @@ def test_routed_output_spreads_a_large_bucket(spark, tmp_path):
     assert _text(str(tmp_path / "r" / "bucket=0")) == "".join(f"k{i:05d}\t{i}\n" for i in range(5000)).encode()
 
 
+def test_incremental_load_after_a_load_without_good_lines(spark, tmp_path):
+    schema = "line_id bigint, source_file string, byte_offset bigint, line string, ingested_at timestamp_ntz"
+    good = '10.0.0.1 - - [01/Nov/2026:00:00:00 +0800] "GET /p HTTP/1.1" 200 5 "h" "-" "UA"'
+    bad, later, target = (str(tmp_path / n) for n in ("a.parquet", "b.parquet", "t"))
+    spark.createDataFrame([(1, "c/f", 0, "junk", None)], schema).write.parquet(bad)
+    spark.createDataFrame([(2, "c/f", 0, good, None)], schema).write.parquet(later)
+    assert [jobs.incremental_log_load(spark, p, target) for p in (bad, later, later)] == [0, 1, 0]
+
+
 def test_incremental_load_adds_only_new_lines(spark, tmp_path):
     good = ('10.0.0.{i} - - [01/Nov/2026:00:0{i}:00 +0800] "GET /p HTTP/1.1" 200 5 "h" "-" "UA"')
     first = [(i, "c/f", 0, good.format(i=i), None) for i in range(3)] + [(9, "c/f", 0, "junk", None)]

@@ -64,3 +64,18 @@ def test_change_log_keeps_newest_row_per_key(spark, tmp_path):
     rows = {r.k: r.n for r in tables.current(spark, path, ["k"]).collect()}
     assert rows == {"a": 5, "b": 2}
     assert tables.current(spark, path, ["k"], before=1).filter(F.col("k") == "a").first().n == 1
+
+
+def test_requests_per_minute_after_malformed_lines_and_in_another_zone(spark, tmp_path):
+    src, target, ckpt = (str(tmp_path / n) for n in ("src", "t", "c"))
+    _arrive(spark, src, [(1, "c/f", 0, "junk", None)])
+    jobs.requests_per_minute_stream(spark, src, target, ckpt)
+    try:
+        for i, zone in enumerate(["UTC", "Asia/Tokyo"]):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            _arrive(spark, src, [(i + 2, "c/f", 0, LINE.format(c=i, m=1, ua="UA"), None)])
+            jobs.requests_per_minute_stream(spark, src, target, ckpt)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = tables.current(spark, target + "/windows", ["window_start"]).collect()
+    assert [(r.n, r.n_clients) for r in got] == [(2, 2)]
