@@ -148,7 +148,8 @@ def nearest_neighbours(
             yield pa.record_batch([b.column("node"), pa.array([r.tobytes() for r in x], pa.binary())], ["node", "unit"])
 
     nodes = members.select("node", "v").mapInArrow(scaled, "node long, unit binary").checkpoint()
-    edges = _nearest(_first_edges(nodes, tables, degree), degree).checkpoint()
+    # A few from each block are enough, as every vector is in one block of each set of planes.
+    edges = _nearest(_first_edges(nodes, tables, max(k + 1, degree // 3)), degree).checkpoint()
     for _ in range(rounds):
         edges = _nearest(edges.union(_introduced(edges, nodes, degree)), degree).checkpoint()
 
