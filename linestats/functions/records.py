@@ -45,24 +45,29 @@ def sales_fields(line: Column | str) -> Column:
     return F.when(has_two & amount.isNotNull(), good).otherwise(bad)
 
 
-def second_field(line: Column | str, sep: str = ",") -> Column:
-    """The movie job's key: ``struct(field, reason)`` for field 1 of a line.
+def delimited_field(line: Column | str, sep: str = ",", index: int = 1) -> Column:
+    """The movie job's key: ``struct(field, reason)`` for one field of a line,
+    the second unless ``index`` (from 0) names another.
 
     Trailing separators are dropped first, then the line is split at ``sep``
-    with no quoting or trimming; the second field is kept as exact text. A
-    null line (reason ``null``) or one with fewer than two fields (reason
-    ``missing_field``) is malformed.
+    with no quoting or trimming; the field is kept as exact text. A null line
+    (reason ``null``) or one without that field (reason ``missing_field``) is
+    malformed. An empty line has one empty field, a line of separators none.
     """
     if len(sep) != 1:
         raise ValueError("sep must be one character")
+    if index < 0:
+        raise ValueError("index must be 0 or more")
     c = _col(line)
     body = F.regexp_replace(c, "(?:" + _quote(sep) + ")+\\z", "")
-    has_two = F.instr(body, sep) > 0
-    field = F.substring_index(F.substring_index(body, sep, 2), sep, -1)
+    present = F.substring_index(body, sep, index) != body
+    if index == 0:
+        present = present | (c == "")
+    field = F.substring_index(F.substring_index(body, sep, index + 1), sep, -1)
     reason = F.when(c.isNull(), F.lit("null")).otherwise(F.lit("missing_field"))
     good = F.struct(field.alias("field"), F.lit(None).cast("string").alias("reason"))
     bad = F.struct(F.lit(None).cast("string").alias("field"), reason.alias("reason"))
-    return F.when(has_two, good).otherwise(bad)
+    return F.when(present, good).otherwise(bad)
 
 
 def rating_fields(line: Column | str) -> Column:

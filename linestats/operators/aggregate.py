@@ -17,9 +17,14 @@ from linestats.sources.scratch import ensure_checkpoint_dir
 
 
 def sum_by_key(df: DataFrame, key: str | list[str], value: str, total: str = "total") -> DataFrame:
-    """64-bit sum of ``value`` per key; overflow is an error, not a wrap."""
+    """64-bit sum of ``value`` per key; overflow is an error, not a wrap,
+    whether the session is in ANSI mode or not."""
     keys = [key] if isinstance(key, str) else key
-    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(total))
+    amount = F.col(value).cast("bigint")
+    sums = df.groupBy(*keys).agg(F.try_sum(amount).alias(total), F.count(amount).alias("_n"))
+    overflow = F.raise_error(F.lit(f"the sum of {value} leaves the 64-bit range")).cast("bigint")
+    checked = F.when(F.col(total).isNotNull() | (F.col("_n") == 0), F.col(total)).otherwise(overflow)
+    return sums.select(*keys, checked.alias(total))
 
 
 def count_by_key(df: DataFrame, key: str | list[str], name: str = "n") -> DataFrame:

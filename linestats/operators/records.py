@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linestats.functions.records import rating_fields, route_bucket, sales_fields, second_field
-from linestats.operators.aggregate import count_by_key, sum_by_key
+from linestats.functions.records import delimited_field, rating_fields, route_bucket, sales_fields
 from linestats.operators.quarantine import well_formed
 
 # The brands the sales job writes to outputs of their own; every other brand
@@ -32,31 +31,14 @@ def route_by_key(
     return df.withColumn(bucket, route_bucket(key, BRAND_ROUTES if routes is None else routes, default))
 
 
-def sales_by_brand(
-    df: DataFrame, line: str = "line", routes: dict[str, int] | None = None, on_error: str = "fail"
-) -> DataFrame:
-    """Total amount per brand with its bucket: ``bucket, brand, total``.
-
-    The sum runs before routing, so it is spread over all tasks rather than
-    one task per output; brands of bucket 0 stay separate rows.
-    """
-    totals = sum_by_key(parse_sales(df, line, on_error), "brand", "amount")
-    return route_by_key(totals, "brand", routes).select("bucket", "brand", "total")
-
+def with_field(df: DataFrame, line: str = "line", sep: str = ",", index: int = 1) -> DataFrame:
+    """Add ``field, reason``: the ``sep``-separated field at ``index`` (from 0) of a line."""
+    return df.withColumn("_f", delimited_field(line, sep, index)).select("*", "_f.*").drop("_f")
 
-def with_field(df: DataFrame, line: str = "line", sep: str = ",") -> DataFrame:
-    """Add ``field, reason``: the second ``sep``-separated field of a line."""
-    return df.withColumn("_f", second_field(line, sep)).select("*", "_f.*").drop("_f")
 
-
-def extract_field(df: DataFrame, line: str = "line", sep: str = ",", on_error: str = "fail") -> DataFrame:
+def extract_field(df: DataFrame, line: str = "line", sep: str = ",", index: int = 1, on_error: str = "fail") -> DataFrame:
     """Well-formed rows with ``field`` added, as the movie job keys them."""
-    return well_formed(with_field(df, line, sep), "reason", on_error, line).drop("reason")
-
-
-def count_by_field(df: DataFrame, line: str = "line", sep: str = ",", on_error: str = "fail") -> DataFrame:
-    """Records per value of the second field: ``field, n``."""
-    return count_by_key(extract_field(df.select(line), line, sep, on_error), "field")
+    return well_formed(with_field(df, line, sep, index), "reason", on_error, line).drop("reason")
 
 
 def with_rating_fields(df: DataFrame, line: str = "line") -> DataFrame:

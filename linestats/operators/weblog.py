@@ -23,10 +23,14 @@ REQUEST_COLUMNS = (
 )
 
 
-def with_user_agent(df: DataFrame, line: str = "line", quote: int = 7) -> DataFrame:
+def with_user_agent(df: DataFrame, line: str = "line", quote: int = 7, combined: bool = False) -> DataFrame:
     """Add ``user_agent`` (text after the ``quote``-th quote up to the next)
-    and ``reason`` (``null`` or ``no_agent`` when it cannot be located)."""
+    and ``reason`` (``null`` or ``no_agent`` when it cannot be located). With
+    ``combined``, lines of exactly six quotes, as servers write them that leave
+    out the host, have their agent after the fifth."""
     agent = quoted_field(line, quote)
+    if combined:
+        agent = F.when(F.size(F.split(line, '"', -1)) == 7, quoted_field(line, 5)).otherwise(agent)
     reason = F.when(F.col(line).isNull(), F.lit("null")).when(agent.isNull(), F.lit("no_agent"))
     return df.withColumn("user_agent", agent).withColumn("reason", reason)
 

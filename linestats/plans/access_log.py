@@ -32,6 +32,7 @@ from linestats.operators.weblog import (
 )
 from linestats.functions.weblog import access_fields, attribute
 from linestats.sources.files import read_table
+from linestats.sources.scratch import ensure_checkpoint_dir
 
 TABLE = "access_log"
 
@@ -183,10 +184,11 @@ def hourly_requests(spark: SparkSession, tables: str) -> DataFrame:
 def top_clients(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """``rank, client, n, share``: the ``k`` busiest clients and their share
     of all well-formed lines."""
-    rows = _parsed(spark, tables).select("client")
-    counts = count_by_key(rows, "client")
+    ensure_checkpoint_dir(spark)
+    # One row per client, kept so that the log is parsed once for both uses.
+    counts = count_by_key(_parsed(spark, tables).select("client"), "client").checkpoint()
     best = top_k(counts, "client", "n", k)
-    total = rows.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(0))
+    total = counts.agg(F.sum("n").alias("_total")).withColumn("_k", F.lit(0))
     joined = best.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
     return joined.select("rank", "client", "n", (F.col("n") / F.col("_total")).alias("share"))
 

@@ -80,14 +80,35 @@ def ratings_table_written(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def sales_table_written(spark: SparkSession, tables: str) -> DataFrame:
+    """Brand and amount of every well-formed sales line, as written by the
+    job: ``line_id, brand, amount``; the other lines are in its quarantine."""
+    out = fresh_path(spark, "sales")
+    jobs.sales_table_job(spark, _table(tables, "phone_sales"), out)
+    return spark.read.parquet(out)
+
+
+def movie_key_table_written(spark: SparkSession, tables: str) -> DataFrame:
+    """Rating lines with their keys, as written by the job: ``line_id, line,
+    field``; lines without a key are in its quarantine."""
+    out = fresh_path(spark, "movie-keys")
+    jobs.movie_key_table_job(spark, _table(tables, "movie_ratings"), out)
+    return spark.read.parquet(out)
+
+
+def agent_table_written(spark: SparkSession, tables: str) -> DataFrame:
+    """User agents of log lines, as written by the job: ``line_id,
+    user_agent``; lines without an agent are in its quarantine."""
+    out = fresh_path(spark, "agents")
+    jobs.agent_table_job(spark, _table(tables, "access_log"), out)
+    return spark.read.parquet(out)
+
+
 def distinct_log_written(spark: SparkSession, tables: str) -> DataFrame:
-    """The de-duplicated log, written, then de-duplicated again from its own
-    output to show the job is idempotent."""
-    first = fresh_path(spark, "distinct-log")
-    jobs.distinct_log_job(spark, _table(tables, "access_log"), first)
-    second = fresh_path(spark, "distinct-log")
-    jobs.distinct_log_job(spark, first, second)
-    return spark.read.parquet(second)
+    """The log without re-sent copies, as written by the job."""
+    out = fresh_path(spark, "distinct-log")
+    jobs.distinct_log_job(spark, _table(tables, "access_log"), out)
+    return spark.read.parquet(out)
 
 
 def incremental_load_result(spark: SparkSession, tables: str) -> DataFrame:

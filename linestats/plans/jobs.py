@@ -10,7 +10,8 @@ lines apart:
   bucket, sorted by brand;
 * ``movie_field_count_job``: ``field<TAB>n`` lines sorted by field bytes;
 * ``browser_count_job``: ``browser<TAB>n`` lines sorted by browser;
-* ``request_table_job`` / ``ratings_table_job``: typed Parquet tables;
+* ``request_table_job``, ``ratings_table_job``, ``sales_table_job``,
+  ``movie_key_table_job``, ``agent_table_job``: typed Parquet tables;
 * ``distinct_log_job``: the log without re-sent copies;
 * ``incremental_log_load``: merge not-yet-loaded lines into a request table;
 * ``snapshot_job``: the newest version of every stored file path.
@@ -27,15 +28,19 @@ from __future__ import annotations
 
 import argparse
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linestats.operators.aggregate import count_by_key, sum_by_key
 from linestats.operators.quarantine import check_mode, malformed, well_formed
 from linestats.operators.records import BRAND_ROUTES, route_by_key, with_field, with_rating_fields, with_sales_fields
-from linestats.operators.text import file_word_count, word_count
+from linestats.operators.text import drop_blank, file_word_count, word_count
 from linestats.operators.weblog import REQUEST_COLUMNS, distinct_lines, with_browser, with_request_fields, with_user_agent
 from linestats.sources.files import check_target, overwrite_pairs, read_lines, write_pairs, write_routed
+from linestats.sources.scratch import staged
 
 
 def _lines(spark: SparkSession, path: str, fmt: str, *cols: str) -> DataFrame:
@@ -53,9 +58,33 @@ def _quarantine_path(output: str, quarantine: str | None) -> str:
     return quarantine if quarantine else output.rstrip("/") + ".quarantine"
 
 
-def _write_quarantine(spark: SparkSession, rows: DataFrame, path: str, inputs: list[str]) -> None:
-    check_target(spark, path, inputs)
-    rows.write.mode("overwrite").parquet(path)
+@contextmanager
+def _good_rows(parsed: DataFrame, columns: list[str], on_error: str, quarantine: str, overlaps: list[str]) -> Iterator[DataFrame]:
+    """``columns`` of the well-formed rows of ``parsed``, with the others dealt
+    with as ``on_error`` says.
+
+    For a quarantine the parsed rows are staged once, so that the input is read
+    and parsed a single time; raw columns are staged for malformed rows only.
+    """
+    if on_error != "quarantine":
+        yield well_formed(parsed, "reason", on_error, "line").select(columns)
+        return
+    check_target(parsed.sparkSession, quarantine, overlaps)
+    raw = [c for c in ("line_id", "source_file", "line") if c in parsed.columns]
+    kept = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(f"bad_{c}") for c in raw]
+    with staged(parsed.select(*columns, *kept, "reason"), "parsed") as rows:
+        bad = malformed(rows, "reason").select(*[F.col(f"bad_{c}").alias(c) for c in raw], "reason")
+        bad.write.mode("overwrite").parquet(quarantine)
+        yield rows.filter(F.col("reason").isNull()).select(columns)
+
+
+def _table_job(spark: SparkSession, input_path: str, output: str, parse: Callable[[DataFrame], DataFrame], columns: list[str], on_error: str, quarantine: str | None) -> None:
+    """Parse a table of raw lines and write ``columns`` of the well-formed ones."""
+    check_mode(on_error)
+    check_target(spark, output, [input_path])
+    parsed = parse(spark.read.parquet(input_path).select("line_id", "source_file", "line"))
+    with _good_rows(parsed, columns, on_error, _quarantine_path(output, quarantine), [input_path, output]) as good:
+        good.write.mode("overwrite").parquet(output)
 
 
 def word_count_job(spark: SparkSession, input_path: str, output: str, fmt: str = "table", replace: bool = False) -> None:
@@ -96,13 +125,9 @@ def brand_totals_job(
     check_target(spark, output, [input_path])
     cols = ("line_id", "source_file") if fmt == "table" and on_error == "quarantine" else ()
     parsed = with_sales_fields(_lines(spark, input_path, fmt, *cols), "line")
-    if on_error == "quarantine":
-        q = _quarantine_path(output, quarantine)
-        _write_quarantine(spark, malformed(parsed, "reason"), q, [input_path, output])
-    good = well_formed(parsed, "reason", on_error, "line")
-    totals = good.groupBy("brand").agg(F.sum("amount").alias("total"))
-    routed = route_by_key(totals, "brand", routes or BRAND_ROUTES)
-    write_routed(routed, output, "brand", "total", "bucket", inputs=[input_path])
+    with _good_rows(parsed, ["brand", "amount"], on_error, _quarantine_path(output, quarantine), [input_path, output]) as good:
+        routed = route_by_key(sum_by_key(good, "brand", "amount"), "brand", routes or BRAND_ROUTES)
+        write_routed(routed, output, "brand", "total", "bucket", inputs=[input_path])
 
 
 def movie_field_count_job(
@@ -112,17 +137,16 @@ def movie_field_count_job(
     fmt: str = "table",
     on_error: str = "quarantine",
     quarantine: str | None = None,
+    index: int = 1,
 ) -> None:
-    """Lines per second comma-separated field, written as sorted ``field<TAB>n``."""
+    """Lines per value of one comma-separated field (from 0; the second unless
+    ``index`` says otherwise), written as sorted ``field<TAB>n``."""
     check_mode(on_error)
     check_target(spark, output, [input_path])
     cols = ("line_id", "source_file") if fmt == "table" and on_error == "quarantine" else ()
-    keyed = with_field(_lines(spark, input_path, fmt, *cols), "line")
-    if on_error == "quarantine":
-        _write_quarantine(spark, malformed(keyed, "reason"), _quarantine_path(output, quarantine), [input_path, output])
-    good = well_formed(keyed, "reason", on_error, "line")
-    counts = good.groupBy("field").agg(F.count(F.lit(1)).alias("n"))
-    overwrite_pairs(counts, output, "field", "n", inputs=[input_path])
+    keyed = with_field(_lines(spark, input_path, fmt, *cols), "line", index=index)
+    with _good_rows(keyed, ["field"], on_error, _quarantine_path(output, quarantine), [input_path, output]) as good:
+        overwrite_pairs(count_by_key(good, "field"), output, "field", "n", inputs=[input_path])
 
 
 def browser_count_job(
@@ -132,39 +156,49 @@ def browser_count_job(
     fmt: str = "table",
     on_error: str = "quarantine",
     quarantine: str | None = None,
+    quote: int = 7,
+    skip_blank: bool = False,
+    combined: bool = False,
 ) -> None:
-    """Requests per browser family, written as sorted ``browser<TAB>n``."""
+    """Requests per browser family, written as sorted ``browser<TAB>n``.
+
+    The agent follows the ``quote``-th double quote; ``combined`` also takes
+    lines of exactly six quotes, whose layout has no host. With ``skip_blank``,
+    blank lines are left out rather than malformed.
+    """
     check_mode(on_error)
     check_target(spark, output, [input_path])
     cols = ("line_id", "source_file") if fmt == "table" and on_error == "quarantine" else ()
-    agents = with_user_agent(_lines(spark, input_path, fmt, *cols), "line")
-    if on_error == "quarantine":
-        bad = malformed(agents, "reason").drop("user_agent")
-        _write_quarantine(spark, bad, _quarantine_path(output, quarantine), [input_path, output])
-    good = well_formed(agents, "reason", on_error, "line")
-    counts = with_browser(good).groupBy("browser").agg(F.count(F.lit(1)).alias("n"))
-    overwrite_pairs(counts, output, "browser", "n", inputs=[input_path])
-
-
-def request_table_job(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None) -> None:
-    """Write the typed request table (copies included) and its quarantine of
-    malformed lines with ``line_id`` and ``source_file``."""
-    check_target(spark, output, [input_path])
-    parsed = with_request_fields(spark.read.parquet(input_path).select("line_id", "source_file", "line"), "line")
-    bad = malformed(parsed, "reason").select("line_id", "source_file", "line", "reason")
-    _write_quarantine(spark, bad, _quarantine_path(output, quarantine), [input_path, output])
-    parsed.filter(F.col("reason").isNull()).select("line_id", *REQUEST_COLUMNS).write.mode("overwrite").parquet(output)
+    lines = _lines(spark, input_path, fmt, *cols)
+    agents = with_browser(with_user_agent(drop_blank(lines) if skip_blank else lines, "line", quote, combined))
+    with _good_rows(agents, ["browser"], on_error, _quarantine_path(output, quarantine), [input_path, output]) as good:
+        overwrite_pairs(count_by_key(good, "browser"), output, "browser", "n", inputs=[input_path])
 
 
-def ratings_table_job(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None) -> None:
-    """Write the typed ratings table and a quarantine of headers and
-    malformed lines."""
-    check_target(spark, output, [input_path])
-    parsed = with_rating_fields(spark.read.parquet(input_path).select("line_id", "source_file", "line"), "line")
-    bad = malformed(parsed, "reason").select("line_id", "source_file", "line", "reason")
-    _write_quarantine(spark, bad, _quarantine_path(output, quarantine), [input_path, output])
-    good = parsed.filter(F.col("reason").isNull())
-    good.select("line_id", "user_id", "movie_id", "rating", "rated_at").write.mode("overwrite").parquet(output)
+def request_table_job(spark: SparkSession, input_path: str, output: str, on_error: str = "quarantine", quarantine: str | None = None) -> None:
+    """Write the typed request table, copies included."""
+    _table_job(spark, input_path, output, with_request_fields, ["line_id", *REQUEST_COLUMNS], on_error, quarantine)
+
+
+def ratings_table_job(spark: SparkSession, input_path: str, output: str, on_error: str = "quarantine", quarantine: str | None = None) -> None:
+    """Write the typed ratings table; headers count as malformed."""
+    columns = ["line_id", "user_id", "movie_id", "rating", "rated_at"]
+    _table_job(spark, input_path, output, with_rating_fields, columns, on_error, quarantine)
+
+
+def sales_table_job(spark: SparkSession, input_path: str, output: str, on_error: str = "quarantine", quarantine: str | None = None) -> None:
+    """Write the brand and amount of every sales line."""
+    _table_job(spark, input_path, output, with_sales_fields, ["line_id", "brand", "amount"], on_error, quarantine)
+
+
+def movie_key_table_job(spark: SparkSession, input_path: str, output: str, on_error: str = "quarantine", quarantine: str | None = None) -> None:
+    """Write every rating line with its key, the second comma-separated field."""
+    _table_job(spark, input_path, output, with_field, ["line_id", "line", "field"], on_error, quarantine)
+
+
+def agent_table_job(spark: SparkSession, input_path: str, output: str, on_error: str = "quarantine", quarantine: str | None = None) -> None:
+    """Write the user agent of every log line, copies included."""
+    _table_job(spark, input_path, output, with_user_agent, ["line_id", "user_agent"], on_error, quarantine)
 
 
 def distinct_log_job(spark: SparkSession, input_path: str, output: str) -> None:
@@ -197,19 +231,16 @@ def incremental_log_load(spark: SparkSession, input_path: str, target: str, quar
     """
     check_target(spark, target, [input_path])
     rows = spark.read.parquet(input_path).select("line_id", "source_file", "line")
-    parsed = with_request_fields(distinct_lines(rows), "line")
-    bad = malformed(parsed, "reason").select("line_id", "source_file", "line", "reason")
-    _write_quarantine(spark, bad, _quarantine_path(target, quarantine), [input_path, target])
-    fresh = parsed.filter(F.col("reason").isNull()).select(*LOADED_COLUMNS)
     data = target.rstrip("/") + "/data"
     # An explicit schema, as a target that has had no well-formed line holds no file to tell it.
-    schema = fresh.withColumn("load_id", F.lit("")).schema
+    schema = with_request_fields(rows).select(*LOADED_COLUMNS, F.lit("").alias("load_id")).schema
     if _exists(spark, data):
-        loaded = spark.read.schema(schema).parquet(data).select("line_id")
-        fresh = fresh.join(loaded, "line_id", "left_anti")
+        # Before the parse, so that only new lines are parsed.
+        rows = rows.join(spark.read.schema(schema).parquet(data).select("line_id"), "line_id", "left_anti")
     run = uuid.uuid4().hex
-    staged = fresh.withColumn("load_id", F.lit(run))
-    staged.write.mode("append").partitionBy("load_id").parquet(data)
+    parsed = with_request_fields(distinct_lines(rows))
+    with _good_rows(parsed, list(LOADED_COLUMNS), "quarantine", _quarantine_path(target, quarantine), [input_path, target]) as good:
+        good.withColumn("load_id", F.lit(run)).write.mode("append").partitionBy("load_id").parquet(data)
     added = spark.read.schema(schema).parquet(data).filter(F.col("load_id") == run).count()
     log = spark.createDataFrame([(run, added)], "load_id string, n_rows long")
     log.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(target.rstrip("/") + "/_loads")
@@ -244,10 +275,15 @@ def snapshot_job(spark: SparkSession, input_path: str, target: str) -> None:
 JOBS = {
     "word-count": lambda s, a: word_count_job(s, a.input, a.output, a.format, replace=a.replace),
     "brand-totals": lambda s, a: brand_totals_job(s, a.input, a.output, a.format, a.on_error, a.quarantine),
-    "movie-field-count": lambda s, a: movie_field_count_job(s, a.input, a.output, a.format, a.on_error, a.quarantine),
-    "browser-count": lambda s, a: browser_count_job(s, a.input, a.output, a.format, a.on_error, a.quarantine),
-    "request-table": lambda s, a: request_table_job(s, a.input, a.output, a.quarantine),
-    "ratings-table": lambda s, a: ratings_table_job(s, a.input, a.output, a.quarantine),
+    "movie-field-count": lambda s, a: movie_field_count_job(s, a.input, a.output, a.format, a.on_error, a.quarantine, a.index),
+    "browser-count": lambda s, a: browser_count_job(
+        s, a.input, a.output, a.format, a.on_error, a.quarantine, a.quote, a.skip_blank, a.combined
+    ),
+    "request-table": lambda s, a: request_table_job(s, a.input, a.output, a.on_error, a.quarantine),
+    "ratings-table": lambda s, a: ratings_table_job(s, a.input, a.output, a.on_error, a.quarantine),
+    "sales-table": lambda s, a: sales_table_job(s, a.input, a.output, a.on_error, a.quarantine),
+    "movie-key-table": lambda s, a: movie_key_table_job(s, a.input, a.output, a.on_error, a.quarantine),
+    "agent-table": lambda s, a: agent_table_job(s, a.input, a.output, a.on_error, a.quarantine),
     "distinct-log": lambda s, a: distinct_log_job(s, a.input, a.output),
     "incremental-load": lambda s, a: incremental_log_load(s, a.input, a.output, a.quarantine),
     "snapshot": lambda s, a: snapshot_job(s, a.input, a.output),
@@ -263,6 +299,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--on-error", dest="on_error", default="quarantine", choices=["fail", "quarantine", "drop"])
     parser.add_argument("--quarantine", default=None)
     parser.add_argument("--replace", action="store_true", help="word-count: replace earlier output")
+    parser.add_argument("--index", type=int, default=1, help="movie-field-count: the field to count, from 0")
+    parser.add_argument("--quote", type=int, default=7, help="browser-count: the double quote before the agent")
+    parser.add_argument("--combined", action="store_true", help="browser-count: also take lines without a host field")
+    parser.add_argument("--skip-blank", dest="skip_blank", action="store_true", help="browser-count: leave blank lines out")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"linestats-{args.job}").getOrCreate()
     JOBS[args.job](spark, args)

@@ -79,7 +79,7 @@ def daily_brand_totals(spark: SparkSession, tables: str) -> DataFrame:
     """``day, brand, total`` by the calendar date of ``uploaded_at`` as stored."""
     good = _good(_parsed(spark, tables, "uploaded_at"))
     day = F.to_date(F.col("uploaded_at").cast("timestamp_ntz"))
-    return good.withColumn("day", day).groupBy("day", "brand").agg(F.sum("amount").alias("total"))
+    return sum_by_key(good.withColumn("day", day), ["day", "brand"], "amount")
 
 
 def brand_totals_first_uploads(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,14 +92,14 @@ def brand_totals_first_uploads(spark: SparkSession, tables: str) -> DataFrame:
     take part in finding second uploads.
     """
     good = _good(_parsed(spark, tables, "source_file"))
-    per_file = good.groupBy("source_file", "brand").agg(F.sum("amount").alias("_t"))
+    per_file = sum_by_key(good, ["source_file", "brand"], "amount", "_t")
     files = read_table(spark, tables, TABLE).select("source_file").distinct()
     originals = files.select(F.col("source_file").alias("_orig"))
     is_bak = F.col("source_file").endswith(".bak")
     stem = F.expr("substring(source_file, 1, length(source_file) - 4)")
     second = files.filter(is_bak).join(originals, stem == F.col("_orig"), "left_semi")
     kept = per_file.join(second, "source_file", "left_anti")
-    totals = kept.groupBy("brand").agg(F.sum("_t").alias("total"))
+    totals = sum_by_key(kept, "brand", "_t")
     return route_by_key(totals, "brand", BRAND_ROUTES).select("bucket", "brand", "total")
 
 

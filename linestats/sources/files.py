@@ -58,7 +58,7 @@ def _pairs(df: DataFrame, key: str, value: str) -> Column:
 
 
 def write_pairs(
-    df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists", inputs: list[str] | None = None
+    df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists", *, inputs: list[str]
 ) -> None:
     """Write ``key<TAB>value`` lines sorted by the UTF-8 bytes of ``key``.
 
@@ -66,15 +66,17 @@ def write_pairs(
     each is sorted; no single task has to hold the whole result. ``mode`` is
     ``errorifexists`` (an existing target is an error and is left untouched)
     or ``overwrite`` (the whole earlier output at the target is replaced).
+    ``inputs`` names the paths ``df`` is read from, none of which may overlap
+    the target.
     """
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError("mode must be 'errorifexists' or 'overwrite'")
     spark = df.sparkSession
-    check_target(spark, path, list(inputs or []) + df.inputFiles())
+    check_target(spark, path, inputs)
     df.orderBy(F.col(key).asc()).select(_pairs(df, key, value)).write.mode(mode).text(path)
 
 
-def overwrite_pairs(df: DataFrame, path: str, key: str, value: str, inputs: list[str] | None = None) -> None:
+def overwrite_pairs(df: DataFrame, path: str, key: str, value: str, *, inputs: list[str]) -> None:
     """``write_pairs`` that replaces any earlier output, so a job can be re-run."""
     write_pairs(df, path, key, value, mode="overwrite", inputs=inputs)
 
@@ -86,7 +88,8 @@ def write_routed(
     value: str,
     bucket: str = "bucket",
     mode: str = "overwrite",
-    inputs: list[str] | None = None,
+    *,
+    inputs: list[str],
 ) -> None:
     """Write each bucket to its own folder ``<path>/<bucket>=N`` of
     ``key<TAB>value`` lines sorted by ``key``.
@@ -95,10 +98,10 @@ def write_routed(
     over many tasks while every part file stays sorted, and part files of a
     bucket follow each other in key order. Only non-empty buckets get a
     folder. Overwriting is static: the whole target is replaced, so buckets
-    left from an earlier run do not survive.
+    left from an earlier run do not survive. ``inputs`` is as in ``write_pairs``.
     """
     spark = df.sparkSession
-    check_target(spark, path, list(inputs or []) + df.inputFiles())
+    check_target(spark, path, inputs)
     out = df.orderBy(F.col(bucket).asc(), F.col(key).asc()).select(bucket, _pairs(df, key, value))
     out.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(bucket).text(path)
 

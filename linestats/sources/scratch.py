@@ -8,8 +8,10 @@ fallback: if the session names no folder, callers get a clear error.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
@@ -38,3 +40,18 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's tables."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/linestats/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written once to a new folder and read back, so that several
+    results can be taken from one computation. The folder goes at the end."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    try:
+        # An explicit schema, as an empty table may hold no file to tell it.
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from linestats.functions.records import rating_fields, sales_fields, second_field
+from linestats.functions.records import delimited_field, rating_fields, sales_fields
 from linestats.functions.text import file_lines, is_blank, line_tokens, normalized_words
 from linestats.functions.weblog import access_fields, agent_attributes, quoted_field
 
@@ -110,7 +110,7 @@ def test_sales_fields(spark, line, brand, amount, reason):
     ],
 )
 def test_second_field(spark, line, field, reason):
-    r = one(spark, line, second_field)
+    r = one(spark, line, delimited_field)
     assert (r.field, r.reason) == (field, reason)
 
 

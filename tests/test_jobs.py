@@ -134,14 +134,14 @@ def test_movie_and_browser_jobs(spark, tmp_path):
 
 def test_pairs_with_tabs_and_carriage_returns_read_back(spark, tmp_path):
     df = spark.createDataFrame([("a\tb", 1), ("c\r", 2), ("", 3)], "k string, v bigint")
-    write_pairs(df, str(tmp_path / "p"), "k", "v")
+    write_pairs(df, str(tmp_path / "p"), "k", "v", inputs=[])
     back = read_pairs(spark, str(tmp_path / "p"), "k", "v")
     assert sorted((r.k, r.v) for r in back.collect()) == [("", 3), ("a\tb", 1), ("c\r", 2)]
 
 
 def test_routed_output_spreads_a_large_bucket(spark, tmp_path):
     df = spark.range(0, 5000).select(F.format_string("k%05d", "id").alias("brand"), F.lit(0).alias("bucket"), F.col("id").alias("total"))
-    write_routed(df.repartition(8), str(tmp_path / "r"), "brand", "total")
+    write_routed(df.repartition(8), str(tmp_path / "r"), "brand", "total", inputs=[])
     assert _text(str(tmp_path / "r" / "bucket=0")) == "".join(f"k{i:05d}\t{i}\n" for i in range(5000)).encode()
 
 
@@ -229,3 +229,56 @@ def test_command_line_runs_jobs_on_text_input(spark, tmp_path):
     words = str(tmp_path / "words")
     jobs.main(["word-count", "--input", str(d), "--output", words, "--format", "text"])
     assert _text(words).startswith(b"\t1\n")
+
+
+def test_table_jobs_quarantine_what_they_leave_out(spark, odd, tmp_path):
+    for job, table in ((jobs.sales_table_job, "phone_sales"), (jobs.movie_key_table_job, "movie_ratings"), (jobs.agent_table_job, "access_log")):
+        src, out = f"{odd}/{table}.parquet", str(tmp_path / table)
+        job(spark, src, out)
+        bad = spark.read.parquet(out + ".quarantine")
+        assert bad.columns == ["line_id", "source_file", "line", "reason"] and bad.count() > 0
+        both = spark.read.parquet(out).select("line_id").union(bad.select("line_id"))
+        everything = spark.read.parquet(src).select("line_id")
+        assert both.exceptAll(everything).isEmpty() and everything.exceptAll(both).isEmpty()
+
+
+def test_distinct_log_job_over_its_own_output(spark, odd, tmp_path):
+    once, twice = str(tmp_path / "a"), str(tmp_path / "b")
+    jobs.distinct_log_job(spark, f"{odd}/access_log.parquet", once)
+    jobs.distinct_log_job(spark, once, twice)
+    a, b = spark.read.parquet(once), spark.read.parquet(twice)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_browser_job_on_a_folder_of_both_layouts(spark, tmp_path):
+    d = tmp_path / "logs"
+    d.mkdir()
+    # made-up log lines: with a host, without one, blank, and cut off
+    (d / "a.log").write_text('a "r" 1 "h" "f" "Firefox/3"\na "r" 1 "f" "Firefox/9"\n \na "r" 1\n')
+    out = str(tmp_path / "out")
+    jobs.main(["browser-count", "--input", str(d), "--output", out, "--format", "text", "--combined", "--skip-blank"])
+    assert _text(out) == b"Firefox\t2\n"
+    assert [r.line for r in spark.read.parquet(out + ".quarantine").collect()] == ['a "r" 1']
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sum_beyond_64_bits_is_an_error(spark, ansi):
+    from linestats.operators.aggregate import sum_by_key
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = spark.createDataFrame([("a", 2**63 - 1), ("a", 1), ("b", None), ("c", 5)], "k string, v bigint")
+        assert {r.k: r.total for r in sum_by_key(rows.filter("k != 'a'"), "k", "v").collect()} == {"b": None, "c": 5}
+        with pytest.raises(Exception, match="64-bit"):
+            sum_by_key(rows, "k", "v").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_field_by_index(spark):
+    from linestats.operators.records import extract_field
+
+    rows = spark.createDataFrame([("7,,3,,",), ("",), (",,",), (None,)], "line string")
+    found = [[r.field for r in extract_field(rows, index=i, on_error="drop").collect()] for i in range(4)]
+    assert found == [["7", ""], [""], ["3"], []]

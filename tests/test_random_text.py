@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from linestats.functions.records import sales_fields, second_field
+from linestats.functions.records import delimited_field, sales_fields
 from linestats.functions.text import file_lines, line_tokens
 
 ALPHABET = ["a", "b", "é", " ", " ", "\t", "\r", "\n", "\r\n", "\ufeff", "\u3000", ",", "+", "-", "0", "7", "9", "."]
@@ -71,7 +71,7 @@ def test_lines_and_tokens(spark):
 def test_sales_and_fields(spark):
     data = _random_strings(2) + ["x 9223372036854775807", "x -9223372036854775809", "x +0042 y", " 5", "a  5"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(data)], "i int, s string")
-    rows = df.select("i", sales_fields("s").alias("a"), second_field("s").alias("f")).collect()
+    rows = df.select("i", sales_fields("s").alias("a"), delimited_field("s").alias("f")).collect()
     for r in rows:
         s = data[r.i]
         assert (r.a.brand, r.a.amount, r.a.reason) == py_sales(s), repr(s)
