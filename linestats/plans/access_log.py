@@ -58,6 +58,30 @@ def _requests(df: DataFrame) -> DataFrame:
     return request_rows(df, "line")
 
 
+def lost_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Byte ranges missing from each collected file: ``source_file, start_byte,
+    end_byte, n_bytes, n_null_lines``.
+
+    A line fills its file from ``byte_offset`` on, its line end included; lines
+    lost on the way are null and fill nothing. What lies between the filled parts
+    is lost. Null lines after the last filled part show a loss of unknown end
+    (null ``end_byte`` and ``n_bytes``). Only offsets and lengths are shuffled.
+    """
+    size = F.octet_length("line") + 1
+    log = _log(spark, tables, "line_id", "source_file", "byte_offset", "line").filter("byte_offset IS NOT NULL")
+    lines = once_per_line(log.select("line_id", "source_file", "byte_offset", (F.col("byte_offset") + size).alias("_end")))
+    # Where the file is filled up to before each line; at one offset, null lines come last.
+    before = Window.partitionBy("source_file").orderBy("byte_offset", F.col("_end").asc_nulls_last(), "line_id")
+    filled = F.coalesce(F.max("_end").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint"))
+    lines = lines.withColumn("start_byte", filled)
+    null_line = F.col("_end").isNull()
+    gaps = lines.filter((F.col("byte_offset") > F.col("start_byte")) | (null_line & (F.col("byte_offset") == F.col("start_byte"))))
+    ranges = gaps.groupBy("source_file", "start_byte").agg(
+        F.max(F.when(~null_line, F.col("byte_offset"))).alias("end_byte"), F.count_if(null_line).alias("n_null_lines")
+    )
+    return ranges.select("source_file", "start_byte", "end_byte", (F.col("end_byte") - F.col("start_byte")).alias("n_bytes"), "n_null_lines")
+
+
 def requests(spark: SparkSession, tables: str) -> DataFrame:
     """Typed request table, copies included: ``line_id`` and the request columns."""
     return _requests(_log(spark, tables, "line_id", "line")).select("line_id", *REQUEST_COLUMNS)
@@ -511,3 +535,22 @@ SELECT split_part(regexp_replace(referer, '^https?://', ''), '?', 1) AS src,
 FROM once WHERE starts_with(referer, 'http://') OR starts_with(referer, 'https://')
 GROUP BY ALL
 """
+
+LOST_RANGES_SQL = """
+WITH lines AS (
+    SELECT DISTINCT line_id, source_file, byte_offset AS lo, byte_offset + strlen(line) + 1 AS hi
+    FROM access_log WHERE byte_offset IS NOT NULL
+), filled AS (
+    SELECT source_file, lo, hi FROM lines WHERE hi IS NOT NULL
+    UNION ALL SELECT DISTINCT source_file, 0, 0 FROM lines
+), ranges AS (
+    SELECT source_file, max(hi) OVER (PARTITION BY source_file ORDER BY lo, hi) AS a,
+           lead(lo) OVER (PARTITION BY source_file ORDER BY lo, hi) AS b FROM filled
+), lost AS (
+    SELECT r.source_file, a, b, count(n.line_id) AS n_null FROM ranges r LEFT JOIN (SELECT * FROM lines WHERE hi IS NULL) n
+    ON n.source_file = r.source_file AND n.lo >= a AND (b IS NULL OR n.lo < b)
+    WHERE b IS NULL OR b > a GROUP BY ALL
+)
+SELECT source_file, a AS start_byte, b AS end_byte, b - a AS n_bytes, n_null AS n_null_lines
+FROM lost WHERE b IS NOT NULL OR n_null > 0
+"""

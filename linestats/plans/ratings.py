@@ -46,6 +46,30 @@ def movie_key_estimates(spark: SparkSession, tables: str) -> DataFrame:
     return count_min_estimates(keyed, "field")
 
 
+def field_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """What each comma-separated field position of the lines holds, to choose
+    the one to count by: ``field_index, n, n_empty, n_distinct, top_value, top_n``.
+
+    Trailing commas are dropped first. An empty line has one empty field; null
+    lines and lines of only commas have none. The most frequent value wins ties
+    by its UTF-8 bytes. Lines are first counted per position and value, so a
+    popular value is one row per task.
+    """
+    line = F.col("line")
+    body = F.regexp_replace(line, r",+\z", "")
+    fields = F.when((line == "") | (body != ""), F.split(body, ",", -1))
+    values = read_table(spark, tables, TABLE, ["line"]).select(F.posexplode(fields).alias("field_index", "value"))
+    counts = count_by_key(values, ["field_index", "value"])
+    top = F.min(F.struct((-F.col("n")).alias("less"), "value")).alias("top")
+    profile = counts.groupBy("field_index").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("n_empty"),
+        F.count("*").alias("n_distinct"),
+        top,
+    )
+    return profile.select("field_index", "n", "n_empty", "n_distinct", F.col("top.value").alias("top_value"), (-F.col("top.less")).alias("top_n"))
+
+
 def typed_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Well-formed rating lines: ``line_id, user_id, movie_id, rating, rated_at``."""
     parsed = with_rating_fields(read_table(spark, tables, TABLE).select("line_id", "line"), "line")
@@ -79,6 +103,21 @@ MOVIE_KEYS_SQL = KEYED_SQL_CTE + "SELECT line_id, line, field FROM keyed WHERE f
 
 MOVIE_KEY_COUNTS_SQL = KEYED_SQL_CTE + "SELECT field, count(*) AS n FROM keyed WHERE field IS NOT NULL GROUP BY field"
 
+FIELD_PROFILE_SQL = r"""
+WITH cut AS (
+    SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS p FROM movie_ratings
+    WHERE line = '' OR regexp_replace(line, ',+$', '') <> ''
+), counted AS (
+    SELECT i, value, count(*) AS n FROM (SELECT unnest(range(len(p))) AS i, unnest(p) AS value FROM cut) GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY i ORDER BY n DESC, value) AS r FROM counted
+)
+SELECT CAST(i AS INTEGER) AS field_index, CAST(sum(n) AS BIGINT) AS n,
+       CAST(coalesce(sum(n) FILTER (value = ''), 0) AS BIGINT) AS n_empty, count(*) AS n_distinct,
+       max(value) FILTER (r = 1) AS top_value, max(n) FILTER (r = 1) AS top_n
+FROM ranked GROUP BY i
+"""
+
 TOP_MOVIE_KEYS_SQL = (
     "SELECT CAST(rank AS INTEGER) AS rank, field, n FROM (SELECT field, n, row_number() OVER "
     "(ORDER BY n DESC, field) AS rank FROM (" + MOVIE_KEY_COUNTS_SQL + ")) WHERE rank <= 10"

@@ -35,6 +35,7 @@ CASES = [
     (ratings.movie_keys, ratings.MOVIE_KEYS_SQL),
     (ratings.movie_key_counts, ratings.MOVIE_KEY_COUNTS_SQL),
     (ratings.top_movie_keys, ratings.TOP_MOVIE_KEYS_SQL),
+    (ratings.field_profile, ratings.FIELD_PROFILE_SQL),
     (ratings.typed_ratings, ratings.TYPED_RATINGS_SQL),
     (ratings.movie_summary, ratings.MOVIE_SUMMARY_SQL),
     (access_log.user_agents, access_log.USER_AGENTS_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (access_log.browser_counts_once, access_log.BROWSER_COUNTS_ONCE_SQL),
     (access_log.os_platform_counts, access_log.OS_PLATFORM_SQL),
     (access_log.engine_version_counts, access_log.ENGINE_VERSION_SQL),
+    (access_log.lost_ranges, access_log.LOST_RANGES_SQL),
     (access_log.line_audit, access_log.LINE_AUDIT_SQL),
     (access_log.distinct_log, access_log.DISTINCT_LOG_SQL),
     (access_log.requests, access_log.REQUESTS_SQL),
