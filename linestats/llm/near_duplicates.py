@@ -179,12 +179,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     # What the drawn nodes did not join: pairs of one bucket in different components.
     placed = met.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     parted = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("key")
-    left = placed.join(parted, "key").join(sketches, "node").checkpoint()
+    left = placed.join(parted, "key").checkpoint()
     crowd = left.groupBy("key", "component").agg(F.count("*").alias("size"))
     main = crowd.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("main"))
-    rest = left.join(main, "key").filter("component != main").drop("main")
+    rest = left.join(main, "key").filter("component != main").drop("main").join(sketches, "node")
     a = rest.select("key", F.col("node").alias("hub"), F.col("component").alias("c"), F.col("sketch").alias("other"), F.col("n").alias("m"))
-    b = left.join(main, "key").withColumn("in_main", F.col("component") == F.col("main")).drop("main")
+    b = left.join(main, "key").withColumn("in_main", F.col("component") == F.col("main")).drop("main").join(sketches, "node")
     across = (F.col("component") != F.col("c")) & (F.col("in_main") | (F.col("hub") < F.col("node"))) & _may_be_similar(percent)
     more = a.join(b, "key").filter(across).select("hub", "node").distinct()
     more = _confirmed(more.checkpoint(), texts, size, percent)
