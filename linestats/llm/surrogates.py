@@ -5,13 +5,15 @@ found in every text. Each distinct one gets a surrogate from a keyed hash: digit
 for digits, letters for letters of the same script, a name of the same gender.
 The same person's data gets the same surrogate wherever and however it is
 written; surrogates that two of them share, or that equal someone's real data,
-are drawn again.
+are drawn again. Made-up names grow longer from draw to draw. Where real values fill
+much of a short form, such as 1.2.3.4, all of that form trade places in a keyed cycle.
 """
 
 from __future__ import annotations
 
 import hashlib
 import hmac
+import math
 import re
 from collections.abc import Iterator
 
@@ -67,7 +69,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
 def surrogate(key: bytes, kind: str, common: str, attempt: int) -> str:
     """A made-up value of the same form, decided by the key, the value and the attempt."""
     seed = hmac.new(key, f"{kind}\0{common}\0{attempt}".encode(), hashlib.sha256).digest()
-    stream = int.from_bytes(hashlib.shake_256(seed).digest(2 * len(common) + 32), "big")
+    stream = int.from_bytes(hashlib.shake_256(seed).digest(2 * len(common) + 32 + attempt), "big")
 
     def draw(n: int) -> int:
         nonlocal stream
@@ -77,7 +79,7 @@ def surrogate(key: bytes, kind: str, common: str, attempt: int) -> str:
     if kind == "name":
         gender, name = common[0], common[2:]
         script = "cyrillic" if re.search("[а-яё]", name) else "latin"
-        family = "".join(SYLLABLES[script].split()[draw(len(SYLLABLES[script].split()))] for _ in range(4))
+        family = "".join(SYLLABLES[script].split()[draw(len(SYLLABLES[script].split()))] for _ in range(4 + attempt // 3))
         parts = re.split("([ -])", name)
         return family if len(parts) == 1 else GIVEN[gender, script][draw(len(GIVEN[gender, script]))].casefold() + parts[1] + family
     if kind == "address":
@@ -90,6 +92,65 @@ def surrogate(key: bytes, kind: str, common: str, attempt: int) -> str:
     return out[:-1] + str((int(out[-1]) - _luhn(out)) % 10) if kind == "card" and _luhn(common) == 0 else out
 
 
+def _places(kind: str, common: str) -> list[tuple[str, int, int]]:
+    """The parts of a value, each with its lowest value and how many it can take;
+    those that stay as they are can take one."""
+    if kind == "address":
+        parts = [(p, 100, 156) if len(p) == 3 else (p, 0, 10 ** len(p)) for p in common.split(".")]
+        return [x for p in parts for x in (p, (".", 0, 1))][:-1]
+    fixed = common.rfind(".") if kind == "email" else len(common)
+    kept = 1 if kind == "phone" else 0
+    size = lambda i, c: 1 if not kept <= i < fixed else 10 if c.isdigit() else 26 if c.isalpha() else 1
+    return [(c, 0, size(i, c)) for i, c in enumerate(common)]
+
+
+def form(kind: str, common: str) -> tuple[str, float]:
+    """What all values of one form share, and how many there can be. Names have
+    no fixed form, and there are more card numbers than any table holds."""
+    if kind in ("name", "card"):
+        return "", float("inf")
+    places = _places(kind, common)
+    shape = "".join(p if n == 1 else {10: "0", 26: "a", 100: "00", 156: "100"}[n] for p, _, n in places)
+    return shape, float(math.prod(n for _, _, n in places))
+
+
+def traded(key: bytes, kind: str, common: str) -> str:
+    """The next value of the same form in a keyed cycle through all of them, so no
+    two values get the same one and none gets itself."""
+    places = _places(kind, common)
+    size = math.prod(n for _, _, n in places)
+    half = (max(size - 1, 1).bit_length() + 1) // 2
+    mask = (1 << half) - 1
+    secret = f"{kind}\0{form(kind, common)[0]}\0"
+
+    def mixed(x: int, turns: range) -> int:
+        """A keyed permutation of the numbers under ``size``; turns run backwards undo it."""
+        while True:
+            a, b = x >> half, x & mask
+            for t in turns:
+                if turns.step > 0:
+                    a, b = b, a ^ _hashed(key, f"{secret}{t}\0{b}") & mask
+                else:
+                    a, b = b ^ _hashed(key, f"{secret}{t}\0{a}") & mask, a
+            x = a << half | b
+            if x < size:
+                return x
+
+    at = 0
+    for p, low, n in places:
+        at = at * n + (0 if n == 1 else ord(p) - 97 if n == 26 else int(p) - low)
+    at = mixed((mixed(at, range(7, -1, -1)) + 1) % size, range(8))
+    out = []
+    for p, low, n in reversed(places):
+        at, k = divmod(at, n)
+        out.append(p if n == 1 else chr(97 + k) if n == 26 else str(low + k).zfill(len(p)))
+    return "".join(reversed(out))
+
+
+def _hashed(key: bytes, text: str) -> int:
+    return int.from_bytes(hmac.new(key, text.encode(), hashlib.sha256).digest(), "big")
+
+
 def _luhn(digits: str) -> int:
     """The card checksum; 0 for a valid number."""
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10
@@ -121,10 +182,20 @@ def replace_personal_data(documents: DataFrame, key: str, text_col: str = "text"
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "text"):
             found = {(kind, common) for t in b.column("text").to_pylist() if t for _, _, kind, common in find_entities(t)}
-            yield pa.record_batch([pa.array([f[i] for f in found], pa.string()) for i in range(2)], ["kind", "common"])
-
-    entities = documents.select(F.col(text_col).alias("text")).mapInArrow(listed, "kind string, common string").distinct().checkpoint()
-    real, pending, settled, attempt = entities.select("kind", F.col("common").alias("new")), entities, None, 0
+            columns = list(zip(*((*f, *form(*f)) for f in found))) or [[]] * 4
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.string(), pa.float64()))], ["kind", "common", "form", "size"])
+
+    def cycled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            new = [traded(secret, k, c) for k, c in zip(b.column("kind").to_pylist(), b.column("common").to_pylist())]
+            yield pa.record_batch([*b.columns, pa.array(new, pa.string())], ["kind", "common", "new"])
+
+    entities = documents.select(F.col(text_col).alias("text")).mapInArrow(listed, "kind string, common string, form string, size double").distinct().checkpoint()
+    # With at most a quarter of a form's values in use, draws keep finding free ones.
+    full = entities.groupBy("kind", "form", "size").count().filter("count > size / 4").select("kind", "form").checkpoint()
+    real = entities.select("kind", F.col("common").alias("new"))
+    settled = None if full.isEmpty() else entities.join(full, ["kind", "form"], "left_semi").select("kind", "common").mapInArrow(cycled, "kind string, common string, new string").checkpoint()
+    pending, attempt = entities.join(full, ["kind", "form"], "left_anti").select("kind", "common").checkpoint(), 0
     while not pending.isEmpty():
 
         def drawn(batches: Iterator[pa.RecordBatch], attempt: int = attempt) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import re
 
-from linestats.llm.surrogates import find_entities, replace_personal_data
+from linestats.llm.surrogates import find_entities, replace_personal_data, surrogate, traded
 
 TEXTS = [
     "Write to ann.lee7@mail.example.com or Ann.Lee7@mail.example.com today",
@@ -39,3 +39,19 @@ def test_surrogates_stay_distinct(spark):
     assert all(len(find_entities(t)) == 1 for t in got)
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert replace_personal_data(empty, "k").count() == 0
+
+
+def test_full_forms_and_many_names():
+    """Every value of a short form gets another one; surnames never run out."""
+    real = [f"{a}.{b}.{c}.7" for a in range(10) for b in range(10) for c in range(10)]
+    new = [traded(b"k", "address", a) for a in real]
+    assert len(set(new)) == len(real) and all(a != b and len(a) == len(b) for a, b in zip(real, new))
+    mails = [f"{chr(97 + i)}@{chr(97 + j)}.de" for i in range(26) for j in range(26)]
+    assert sorted(traded(b"k", "email", m) for m in mails) == sorted(mails)
+    assert len(surrogate(b"k", "name", "m smith", 30)) > len(surrogate(b"k", "name", "m smith", 0))
+
+
+def test_most_values_of_a_form_in_use(spark):
+    texts = [(i, f"mail {chr(97 + i % 26)}@{chr(97 + i // 26)}.de") for i in range(600)]
+    got = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "k").collect()}
+    assert len(set(got.values())) == 600 and all(got[i] != t for i, t in texts)
