@@ -3,8 +3,9 @@
 Each vector starts with the best neighbours from a few blocks of vectors that
 lie on the same sides of random planes. Then neighbours introduce their
 neighbours to each other: all vectors around one are compared, and each keeps the
-best it has met. Queries walk the finished graph greedily, from their own place
-towards ever nearer vectors. Equal vectors are one node of the graph.
+best it has met, until hardly any learns of a better one. Queries walk the finished
+graph greedily, from their own place towards ever nearer vectors, until a further
+step leaves their answers as they are. Equal vectors are one node of the graph.
 """
 
 from __future__ import annotations
@@ -44,9 +45,9 @@ def _best(nodes: np.ndarray, near: np.ndarray, k: int) -> pa.RecordBatch:
 
 
 def _nearest(edges: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best edges of each node."""
+    """The ``k`` best edges of each node; ``fresh`` are those not seen before."""
     order = Window.partitionBy("node").orderBy(F.desc("near"), "other")
-    return edges.groupBy("node", "other").agg(F.max("near").alias("near")).withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k).drop("_r")
+    return edges.groupBy("node", "other").agg(F.max("near").alias("near"), F.min("fresh").alias("fresh")).withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k).drop("_r")
 
 
 def _first_edges(nodes: DataFrame, tables: int, k: int) -> DataFrame:
@@ -84,13 +85,18 @@ def _first_edges(nodes: DataFrame, tables: int, k: int) -> DataFrame:
 
 
 def _introduced(edges: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
-    """New edges between vectors that share a neighbour. Of the vectors that count
-    a node among their neighbours at most ``k`` meet there."""
+    """Edges between vectors that share a neighbour, where they beat the worst of a
+    node's ``k``. Of the vectors that count a node among their neighbours at most ``k``
+    meet there; nodes without fresh edges are left out, as all around them have met."""
     back = edges.select(F.col("other").alias("at"), F.col("node").alias("other"), F.xxhash64("node", "other").alias("_h"))
     back = back.withColumn("_r", F.row_number().over(Window.partitionBy("at").orderBy("_h", "other"))).filter(F.col("_r") <= k)
     around = edges.select(F.col("node").alias("at"), "other").union(back.select("at", "other"))
     around = around.union(nodes.select(F.col("node").alias("at"), F.col("node").alias("other"))).distinct()
-    around = around.join(nodes.select(F.col("node").alias("other"), "unit"), "other").repartition("at").sortWithinPartitions("at")
+    fresh = edges.filter("fresh")
+    around = around.join(fresh.select(F.col("node").alias("at")).union(fresh.select("other")).distinct(), "at", "left_semi")
+    worst = edges.groupBy("node").agg(F.when(F.count("*") >= k, F.min("near")).alias("worst"))
+    known = nodes.join(worst, "node", "left").select(F.col("node").alias("other"), "unit", F.coalesce("worst", F.lit(-2.0).cast("float")).alias("worst"))
+    around = around.join(known, "other").repartition("at").sortWithinPartitions("at")
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -105,7 +111,8 @@ def _introduced(edges: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
             yield from groups(rest)
 
     def groups(part: pa.Table) -> Iterator[pa.RecordBatch]:
-        at, other, x = part["at"].to_numpy(), part["other"].to_numpy(), _matrix(part["unit"].combine_chunks())
+        at, other, worst = (part[c].to_numpy() for c in ("at", "other", "worst"))
+        x = _matrix(part["unit"].combine_chunks())
         first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
         size = np.diff(np.append(first, len(at)))
         for lo in range(0, len(first), 512):
@@ -114,13 +121,16 @@ def _introduced(edges: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
             real = np.arange(s.max()) < s[:, None]
             place = np.where(real, place, 0)
             y = x[place]
-            yield _best(np.where(real, other[place], -1), y @ y.transpose(0, 2, 1), 6)
+            near = y @ y.transpose(0, 2, 1)
+            better = (near > worst[place][:, :, None]) & real[:, :, None] & real[:, None, :] & ~np.eye(s.max(), dtype=bool)
+            group, one, two = np.nonzero(better)
+            yield _edges(other[place[group, one]], other[place[group, two]], near[better])
 
     return around.mapInArrow(met, _EDGE)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5, degree: int = 26, rounds: int = 2, beam: int = 96, steps: int = 3, tables: int = 20
+    vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5, degree: int = 26, beam: int = 96, tables: int = 20, settled: float = 0.01
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` nearest by cosine to each row named in
     ``queries``, without itself: ``query_id, rank, id_col, score``.
@@ -129,7 +139,8 @@ def nearest_neighbours(
     are in double precision on the given vectors; ties go to the smaller id. Vectors that
     are null, zero, hold null or non-finite values, or differ in length from most,
     take no part, neither do null ids. ``degree`` neighbours are kept for each vector,
-    ``beam`` candidates for each query; ``tables`` sets of planes give the first ones.
+    ``beam`` candidates are asked for each query in a step; ``tables`` sets of planes give the first ones. The
+    graph is done when a round changes at most the share ``settled`` of its edges.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).filter("id >= 0")
@@ -149,17 +160,19 @@ def nearest_neighbours(
 
     nodes = members.select("node", "v").mapInArrow(scaled, "node long, unit binary").checkpoint()
     # A few from each block are enough, as every vector is in one block of each set of planes.
-    edges = _nearest(_first_edges(nodes, tables, max(k + 1, degree // 3)), degree).checkpoint()
-    for _ in range(rounds):
-        edges = _nearest(edges.union(_introduced(edges, nodes, degree)), degree).checkpoint()
+    edges = _nearest(_first_edges(nodes, tables, max(k + 1, degree // 3)).withColumn("fresh", F.lit(True)), degree).checkpoint()
+    while edges.filter("fresh").count() > settled * edges.count():
+        met = _introduced(edges, nodes, degree).withColumn("fresh", F.lit(True))
+        edges = _nearest(edges.withColumn("fresh", F.lit(False)).union(met), degree).checkpoint()
+    edges = edges.drop("fresh")
 
     # Each query starts at its own node and repeatedly asks its best candidates for theirs.
     asked = rows.join(queries.select(F.col(id_col).cast("long").alias("id")).distinct(), "id").join(members.select("v", "node"), "v")
     start = asked.select("node").distinct().join(nodes, "node").select(F.col("node").alias("query"), F.col("unit").alias("own"))
-    found = start.select("query", F.col("query").alias("other"), F.lit(1.0).cast("float").alias("near"))
+    found = start.select("query", F.col("query").alias("other"), F.lit(1.0).cast("float").alias("near"), F.lit(0).alias("seen"), F.lit(False).alias("asked"))
     # Links lead both ways, or vectors that are nobody's best would never be reached.
-    back = _nearest(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "near"), degree)
-    links = edges.union(back).select(F.col("node").alias("via"), F.col("other").alias("next")).distinct().checkpoint()
+    back = _nearest(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "near", F.lit(False).alias("fresh")), degree)
+    links = edges.union(back.drop("fresh")).select(F.col("node").alias("via"), F.col("other").alias("next")).distinct().checkpoint()
     best = Window.partitionBy("query").orderBy(F.desc("near"), "other")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,12 +181,24 @@ def nearest_neighbours(
                 near = np.einsum("ij,ij->i", _matrix(b.column("own")), _matrix(b.column("unit")))
                 yield pa.record_batch([b.column("query"), b.column("other"), pa.array(near)], ["query", "other", "near"])
 
-    for _ in range(steps):
-        reached = found.join(links, found["other"] == links["via"]).select("query", F.col("next").alias("other")).distinct()
+    unasked = Window.partitionBy("query", "asked").orderBy(F.desc("near"), "other")
+    step = 0
+    while True:
+        # A query goes on as long as the last step brought one of its k best (besides itself).
+        found = found.withColumn("_r", F.row_number().over(best)).withColumn("_u", F.row_number().over(unasked))
+        moved = F.max((F.col("_r") <= k + 1) & (F.col("seen") == step)).over(Window.partitionBy("query"))
+        found = found.withColumn("turn", moved & ~F.col("asked") & (F.col("_u") <= beam)).filter(F.col("asked") | (F.col("_u") <= 4 * beam))
+        found = found.select("query", "other", "near", "seen", (F.col("asked") | F.col("turn")).alias("asked"), "turn", "_r").checkpoint()
+        turn = found.filter("turn")
+        if turn.isEmpty():
+            break
+        step += 1
+        reached = turn.join(links, turn["other"] == links["via"]).select("query", F.col("next").alias("other")).distinct()
         reached = reached.join(found.select("query", "other"), ["query", "other"], "left_anti")
         pairs = reached.join(start, "query").join(nodes.withColumnRenamed("node", "other"), "other").select("query", "other", "own", "unit")
-        found = found.union(pairs.mapInArrow(measured, "query long, other long, near float"))
-        found = found.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= beam).drop("_r").checkpoint()
+        new = pairs.mapInArrow(measured, "query long, other long, near float").select("*", F.lit(step).alias("seen"), F.lit(False).alias("asked"))
+        found = found.drop("turn", "_r").union(new)
+    found = found.filter(F.col("_r") <= beam)
 
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     answers = found.join(members.select(F.col("node").alias("other"), F.col("v").alias("w"), "ids"), "other")

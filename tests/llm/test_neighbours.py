@@ -28,6 +28,16 @@ def test_recall_and_exact_scores(spark):
     assert hits / (5 * len(got)) >= 0.9
 
 
+def test_poor_first_edges_are_made_good(spark):
+    """Few links, narrow steps and two sets of planes: the search must go on until it settles."""
+    x = np.random.default_rng(5).normal(size=(12_000, 24))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, df.filter("vec_id % 100 = 0"), degree=12, beam=16, tables=2).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    exact = {q: set(np.argsort(-(unit @ unit[q]))[1:6]) for q in range(0, 12_000, 100)}
+    assert sum(r.vec_id in exact[r.query_id] for r in found) / (5 * len(exact)) >= 0.8
+
+
 def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0])], "vec_id long, embedding array<double>")
     got = nearest_neighbours(df, df).collect()
