@@ -1,7 +1,9 @@
 """Personal data replaced by made-up data of the same kind and form.
 
 Emails, phone and card numbers, network addresses and names after a title are
-found in every text. Each distinct one gets a surrogate from a keyed hash: digits
+found in every text, and so is every other mention of such a name in the same text.
+Given names and surnames have surrogates of their own, so that 'Mr John Smith',
+'Mr Smith' and 'Smith' stay one person. Each distinct one gets a surrogate from a keyed hash: digits
 for digits, letters for letters of the same script, a name of the same gender.
 The same person's data gets the same surrogate wherever and however it is
 written; surrogates that two of them share, or that equal someone's real data,
@@ -32,38 +34,87 @@ GIVEN = {
     ("m", "cyrillic"): ("Антон", "Борис", "Денис", "Егор", "Иван", "Олег", "Павел", "Роман"),
     ("f", "cyrillic"): ("Анна", "Вера", "Дарья", "Елена", "Ирина", "Ольга", "Полина", "Раиса"),
 }
+#: Words that stand within names but stay as they are, and academic titles before them.
+PARTICLES, DEGREES = {"von", "van", "der", "den", "de", "del", "della", "di", "da", "la", "le", "zu"}, {"Dr", "Prof"}
+NAME_KINDS = ("given", "family", "initial")
 SYLLABLES = {"latin": "ba de fi go ka lo mi na pe ro su ta ve wi zo", "cyrillic": "ба ве ги до ка ло ми на пе ро су та фи хо"}
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]*[A-Za-z0-9]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     "address": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
-    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"),
+    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
+        r"|(?<![\w+.-])(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,8}(?:[ -]\d{2,6})*)(?![\w-]|\.\d)"),
     "card": re.compile(r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])"),
     "number": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    "name": re.compile(rf"\b(?:{'|'.join(sorted(MALE + FEMALE, key=len, reverse=True))})\.? ((?:[^\W\d_]+[ -])?[^\W\d_]+)"),
 }
+TITLE = re.compile(rf"\b({'|'.join(sorted(MALE + FEMALE, key=len, reverse=True))})\.?\s")
+WORD = re.compile(r"[^\W\d_]+(?:['’-][^\W\d_]+)*")
+WITHIN_NAME = re.compile(rf"\.?\s(?:(?:{'|'.join(sorted(PARTICLES))})\s)*")
+
+
+def _titled_names(text: str) -> list[tuple[int, int, str, str]]:
+    """The parts of all names that follow a title."""
+    out = []
+    for m in TITLE.finditer(text):
+        parts, at = [], m.end()
+        while w := WORD.match(text, at):
+            word = re.sub("['’]s$", "", w[0])
+            end = w.end()
+            if word in DEGREES or len(word) == 1:
+                end += text[end : end + 1] == "."
+            if word in MALE + FEMALE or not (word[0].isupper() or word in PARTICLES):
+                break
+            if word not in PARTICLES and word not in DEGREES:
+                parts.append((at, at + len(word), word))
+            if word != w[0] or not text[end : end + 1].isspace():
+                break
+            at = end + 1
+        for i, (begin, end, word) in enumerate(parts):
+            low = word.casefold()
+            if len(word) > 1:
+                last = i == len(parts) - 1
+                out.append((begin, end, "family" if last else "given", low if last else ("m " if m[1] in MALE else "f ") + low))
+            elif re.match("[a-zа-я]", low):
+                out.append((begin, end, "initial", low))
+    return out
+
+
+def _names(text: str) -> list[tuple[int, int, str, str]]:
+    """The parts of names after a title and all other mentions of these parts."""
+    found = {n[0]: n for n in _titled_names(text)}
+    forms: dict[str, tuple[str, str]] = {}
+    for begin, end, kind, common in sorted(found.values(), key=lambda n: n[2]):
+        if kind != "initial":
+            for w in (text[begin:end], text[begin:end].upper(), text[begin:end].title()):
+                forms.setdefault(w, (kind, common))
+    if forms:
+        for m in WORD.finditer(text):
+            word = m[0] if m[0] in forms else re.sub("['’]s$", "", m[0])
+            if word in forms:
+                found.setdefault(m.start(), (m.start(), m.start() + len(word), *forms[word]))
+    return list(found.values())
 
 
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
-    """Begin, end, kind and common form of all personal data, in order, none overlapping."""
+    """Begin, end, kind and common form of all personal data, in order, none
+    overlapping. Each part of a name is one entry."""
     out: list[tuple[int, int, str, str]] = []
     digits, at_sign = re.search(r"\d", text) is not None, "@" in text
     for kind, pattern in PATTERNS.items():
-        if not (at_sign if kind == "email" else digits or kind == "name"):
+        if not (at_sign if kind == "email" else digits):
             continue
         for m in pattern.finditer(text):
-            begin, end = m.span(1 if kind == "name" else 0)
-            if kind == "name":
-                words = re.findall(r"\w+[ -]?", m[1])
-                if not words[0][0].isupper():
-                    continue
-                if len(words) == 2 and not words[1][0].isupper():
-                    end = begin + len(words[0].rstrip(" -"))
-                common = ("m " if m[0].startswith(MALE) and not m[0].startswith(FEMALE) else "f ") + text[begin:end].casefold()
-            else:
-                common = m[0].lower() if kind in ("email", "address") else re.sub(r"\D", "", m[0])
+            begin, end = m.span()
+            common = m[0].lower() if kind in ("email", "address") else re.sub(r"\D", "", m[0])
             if not any(begin < e and b < end for b, e, _, _ in out):
                 out.append((begin, end, kind, common))
-    return sorted(out)
+    others = list(out)
+    return sorted(out + [n for n in _names(text) if not any(n[0] < e and b < n[1] for b, e, _, _ in others)])
+
+
+def _count(text: str, found: list[dict]) -> int:
+    """How many places were found; the parts of one name are one place."""
+    joined = lambda a, b: a["kind"] in NAME_KINDS and b["kind"] in NAME_KINDS and WITHIN_NAME.fullmatch(text, a["end"], b["begin"])
+    return len(found) - sum(bool(joined(a, b)) for a, b in zip(found, found[1:]))
 
 
 def surrogate(key: bytes, kind: str, common: str, attempt: int) -> str:
@@ -76,12 +127,16 @@ def surrogate(key: bytes, kind: str, common: str, attempt: int) -> str:
         stream, k = divmod(stream, n)
         return k
 
-    if kind == "name":
-        gender, name = common[0], common[2:]
-        script = "cyrillic" if re.search("[а-яё]", name) else "latin"
-        family = "".join(SYLLABLES[script].split()[draw(len(SYLLABLES[script].split()))] for _ in range(4 + attempt // 3))
-        parts = re.split("([ -])", name)
-        return family if len(parts) == 1 else GIVEN[gender, script][draw(len(GIVEN[gender, script]))].casefold() + parts[1] + family
+    if kind == "initial":
+        return chr(1072 + draw(32)) if common > "z" else chr(97 + draw(26))
+    if kind in ("given", "family"):
+        script = "cyrillic" if re.search("[а-яё]", common) else "latin"
+        syllables = SYLLABLES[script].split()
+        more = lambda n: "".join(syllables[draw(len(syllables))] for _ in range(n))
+        if kind == "family":
+            return more(4 + attempt // 3)
+        names = GIVEN[common[0], script]
+        return names[draw(len(names))].casefold() + more((attempt + 1) // 2)
     if kind == "address":
         low = {1: (1, 9), 2: (10, 99), 3: (100, 255)}
         return ".".join(str(a + draw(b - a + 1)) for a, b in (low[len(p)] for p in common.split(".")))
@@ -98,6 +153,8 @@ def _places(kind: str, common: str) -> list[tuple[str, int, int]]:
     if kind == "address":
         parts = [(p, 100, 156) if len(p) == 3 else (p, 0, 10 ** len(p)) for p in common.split(".")]
         return [x for p in parts for x in (p, (".", 0, 1))][:-1]
+    if kind == "initial":
+        return [(common, 0, 32 if common > "z" else 26)]
     fixed = common.rfind(".") if kind == "email" else len(common)
     kept = 1 if kind == "phone" else 0
     size = lambda i, c: 1 if not kept <= i < fixed else 10 if c.isdigit() else 26 if c.isalpha() else 1
@@ -107,10 +164,10 @@ def _places(kind: str, common: str) -> list[tuple[str, int, int]]:
 def form(kind: str, common: str) -> tuple[str, float]:
     """What all values of one form share, and how many there can be. Names have
     no fixed form, and there are more card numbers than any table holds."""
-    if kind in ("name", "card"):
+    if kind in ("given", "family", "card"):
         return "", float("inf")
     places = _places(kind, common)
-    shape = "".join(p if n == 1 else {10: "0", 26: "a", 100: "00", 156: "100"}[n] for p, _, n in places)
+    shape = "".join(p if n == 1 else {10: "0", 26: "a", 32: "а", 100: "00", 156: "100"}[n] for p, _, n in places)
     return shape, float(math.prod(n for _, _, n in places))
 
 
@@ -138,12 +195,12 @@ def traded(key: bytes, kind: str, common: str) -> str:
 
     at = 0
     for p, low, n in places:
-        at = at * n + (0 if n == 1 else ord(p) - 97 if n == 26 else int(p) - low)
+        at = at * n + (0 if n == 1 else ord(p) - 97 if n == 26 else ord(p) - 1072 if n == 32 else int(p) - low)
     at = mixed((mixed(at, range(7, -1, -1)) + 1) % size, range(8))
     out = []
     for p, low, n in reversed(places):
         at, k = divmod(at, n)
-        out.append(p if n == 1 else chr(97 + k) if n == 26 else str(low + k).zfill(len(p)))
+        out.append(p if n == 1 else chr(97 + k) if n == 26 else chr(1072 + k) if n == 32 else str(low + k).zfill(len(p)))
     return "".join(reversed(out))
 
 
@@ -158,7 +215,7 @@ def _luhn(digits: str) -> int:
 
 def laid_over(written: str, kind: str, new: str) -> str:
     """The surrogate in the spacing and capitals of what it replaces."""
-    if kind == "name":
+    if kind in NAME_KINDS:
         return new.upper() if len(written) > 1 and written.isupper() else re.sub(r"[^\W\d_]+", lambda m: m[0].capitalize(), new)
     if kind == "address":
         return new
@@ -193,7 +250,7 @@ def replace_personal_data(documents: DataFrame, key: str, text_col: str = "text"
     entities = documents.select(F.col(text_col).alias("text")).mapInArrow(listed, "kind string, common string, form string, size double").distinct().checkpoint()
     # With at most a quarter of a form's values in use, draws keep finding free ones.
     full = entities.groupBy("kind", "form", "size").count().filter("count > size / 4").select("kind", "form").checkpoint()
-    real = entities.select("kind", F.col("common").alias("new"))
+    real = entities.select("kind", F.when(F.col("kind") == "given", F.expr("substring(common, 3)")).otherwise(F.col("common")).alias("new"))
     settled = None if full.isEmpty() else entities.join(full, ["kind", "form"], "left_semi").select("kind", "common").mapInArrow(cycled, "kind string, common string, new string").checkpoint()
     pending, attempt = entities.join(full, ["kind", "form"], "left_anti").select("kind", "common").checkpoint(), 0
     while not pending.isEmpty():
@@ -237,7 +294,7 @@ def replace_personal_data(documents: DataFrame, key: str, text_col: str = "text"
                     parts += [text[upto : p["begin"]], laid_over(text[p["begin"] : p["end"]], p["kind"], p["new"])]
                     upto = p["end"]
                 texts.append("".join([*parts, text[upto:]]))
-                counts.append(len(new))
+                counts.append(_count(text, new))
             at = b.schema.get_field_index(text_col)
             b = b.set_column(at, b.schema.field(at), pa.array(texts, b.schema.field(at).type)).drop_columns(["_new"])
             yield pa.record_batch([*b.columns, pa.array(counts, pa.int64())], [*b.schema.names, count_col])

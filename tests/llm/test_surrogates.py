@@ -48,10 +48,25 @@ def test_full_forms_and_many_names():
     assert len(set(new)) == len(real) and all(a != b and len(a) == len(b) for a, b in zip(real, new))
     mails = [f"{chr(97 + i)}@{chr(97 + j)}.de" for i in range(26) for j in range(26)]
     assert sorted(traded(b"k", "email", m) for m in mails) == sorted(mails)
-    assert len(surrogate(b"k", "name", "m smith", 30)) > len(surrogate(b"k", "name", "m smith", 0))
+    assert len(surrogate(b"k", "family", "smith", 30)) > len(surrogate(b"k", "family", "smith", 0))
 
 
 def test_most_values_of_a_form_in_use(spark):
     texts = [(i, f"mail {chr(97 + i % 26)}@{chr(97 + i // 26)}.de") for i in range(600)]
     got = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "k").collect()}
     assert len(set(got.values())) == 600 and all(got[i] != t for i, t in texts)
+
+
+def test_whole_names_and_later_mentions(spark):
+    """People and numbers are made up."""
+    texts = [
+        "Mr. John Paul Smith rang. Smith's wife and John Smith agreed; Mr Smith left",
+        "Mrs. O'Brien, Ms. Anna Lee-Jones and Herr Dr. J. van Berg",
+        "269-555-3296 or 0171 5553296, not 2024-01-02",
+    ]
+    got = replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in got] == [4, 3, 2]
+    one = re.fullmatch(r"Mr\. (\w+) (\w+) (\w+) rang\. (\w+)'s wife and (\w+) (\w+) agreed; Mr (\w+) left", got[0].text).groups()
+    assert one[2] == one[3] == one[5] == one[6] and one[0] == one[4] and not {"John", "Paul", "Smith"} & set(one)
+    assert not re.search("Brien|Anna|Lee|Jones|Berg", got[1].text) and " van " in got[1].text
+    assert "269-555" not in got[2].text and "5553296" not in got[2].text and got[2].text.endswith("not 2024-01-02")
