@@ -4,7 +4,8 @@ A word's probability is that of its class, given everything before it in the
 document, times that of the word within its class. Classes follow from how words end, which tells
 much about language and word form. The class comes from a gated recurrent network,
 whose state runs through a document from its first word to its end; the word from
-counts over all training documents. Counts reach the documents by blocks, so that no
+counts. Both learn from all training documents: one network for each block of them
+goes on from a shared start, and their weights are averaged. Counts reach the documents by blocks, so that no
 task needs the whole vocabulary.
 """
 
@@ -57,11 +58,13 @@ def _log_shares(m: Model, states: np.ndarray) -> np.ndarray:
     return y - np.log(np.exp(y).sum(1, keepdims=True))
 
 
-def train(texts: list[np.ndarray], passes: int = 2, streams: int = 64, window: int = 16, seed: int = 3) -> Model:
+def train(texts: list[np.ndarray], passes: int = 2, streams: int = 64, window: int = 16, seed: int = 3, start: Model | None = None) -> Model:
     """Fit by backpropagation through windows of ``window`` words, over parallel
-    streams whose states carry on from window to window."""
+    streams whose states carry on from window to window, from ``start`` if given."""
     rng = np.random.default_rng(seed)
     m = Model(*(rng.normal(0, 0.1, s).astype(np.float32) for s in ((CLASSES, 3 * STATE), (STATE, 3 * STATE), (STATE, CLASSES))), np.zeros(CLASSES, np.float32))
+    if start:
+        m = Model(*(w.copy() for w in start))
     if not texts:
         return m
     words = np.concatenate(texts)
@@ -137,13 +140,13 @@ def _grid(texts: list[np.ndarray], group: np.ndarray, start: int, window: int) -
     return out
 
 
-def score_documents(documents: DataFrame, learn: str, id_col: str = "doc_id", text_col: str = "text", sampled: int = 1500, block_bytes: int = 16 << 20) -> DataFrame:
+def score_documents(documents: DataFrame, learn: str, id_col: str = "doc_id", text_col: str = "text", sampled: int = 1500, passes: int = 1, block_bytes: int = 16 << 20) -> DataFrame:
     """The log10-probability of every whole text: ``id_col, n_tokens, n_known,
     train_tokens, base_score, score``.
 
     ``learn`` is an SQL condition for the documents to learn from; null counts as true. Counts
-    cover all of them, the network is fitted on at most ``sampled`` whole ones, drawn by
-    hash. Tokens are the words between white space and one end; ASCII capitals count
+    cover all of them. The network starts from a fit on ``sampled`` whole ones, drawn by
+    hash, and then learns from all in ``passes`` passes. Tokens are the words between white space and one end; ASCII capitals count
     as small letters. ``base_score`` uses only smoothed word counts. Null and empty
     texts have only the end. Rows that share an id are scored each on its own.
     """
@@ -172,13 +175,32 @@ def score_documents(documents: DataFrame, learn: str, id_col: str = "doc_id", te
         for b in blocks(batches, "text"):
             words = find_words(b.column("text"), SPACED, hashed=False)
             parts = np.split(word_classes(words).astype(np.uint8), words.bounds[1:-1])
-            yield pa.record_batch([pa.array([p.tobytes() for p in parts], pa.binary())], ["classes"])
+            yield pa.record_batch([b.column("block"), pa.array([p.tobytes() for p in parts], pa.binary())], ["block", "classes"])
+
+    def mixed(classes: pa.ChunkedArray) -> list[np.ndarray]:
+        """Texts in an order that does not depend on how they arrived."""
+        texts = sorted(classes.to_pylist())
+        return [np.append(np.frombuffer(texts[i], np.uint8), np.uint8(END)) for i in np.random.default_rng(1).permutation(len(texts))]
 
     chosen = docs.filter("learn").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sampled)
-    sample = docs.filter("learn").join(F.broadcast(chosen), "id").select("text").mapInArrow(classed, "classes binary").toArrow()
-    texts = sorted(sample["classes"].to_pylist())
-    order = np.random.default_rng(1).permutation(len(texts))
-    model = train([np.append(np.frombuffer(texts[i], np.uint8), END).astype(np.int64) for i in order])
+    classes = "block long, classes binary"
+    sample = docs.filter("learn").join(F.broadcast(chosen), "id").select("block", "text").mapInArrow(classed, classes).toArrow()
+    model = train(mixed(sample["classes"]))
+    learnt = docs.filter("learn").select("block", "text").mapInArrow(classed, classes)
+    for _ in range(passes):
+        begun = documents.sparkSession.sparkContext.broadcast(model)
+
+        def fitted(part: pa.Table) -> pa.Table:
+            texts = mixed(part["classes"])
+            size = sum(map(len, texts))
+            m = train(texts, passes=1, streams=min(512, max(64, size // 1024)), start=begun.value)
+            flat = np.concatenate([w.ravel() for w in m]).astype(np.float64)
+            return pa.table([pa.array(np.arange(len(flat))), pa.array(flat * size), pa.array(np.full(len(flat), float(size)))], ["place", "total", "size"])
+
+        means = learnt.groupBy("block").applyInArrow(fitted, "place long, total double, size double").groupBy("place").agg((F.sum("total") / F.sum("size")).alias("mean")).toArrow()
+        if means.num_rows:
+            flat = means["mean"].to_numpy()[np.argsort(means["place"].to_numpy())].astype(np.float32)
+            model = Model(*(w.reshape(old.shape) for w, old in zip(np.split(flat, np.cumsum([w.size for w in model])[:-1]), model)))
     shared = documents.sparkSession.sparkContext.broadcast((model, held))
 
     def scored(part: pa.Table, known: pa.Table) -> pa.Table:

@@ -29,6 +29,15 @@ def test_counts_and_held_out_gain(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_network_learns_from_all_documents(spark):
+    """The first fit sees one text only; the rest must come from all others."""
+    rng = random.Random(8)
+    tongues = [[f"w{i}{e}" for i in range(40)] for e in ("ing", "ung", "eau", "os")]
+    rows = [(i, " ".join(rng.choices(rng.choice(tongues), k=60))) for i in range(4000)]
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id % 5 <> 1", sampled=1).filter("doc_id % 5 = 1").collect()
+    assert sum(r.score for r in got) > sum(r.base_score for r in got)
+
+
 def test_state_runs_through_whole_texts():
     rng = np.random.default_rng(0)
     texts = [np.append(rng.integers(0, 5, n), END) for n in (0, 1, 31, 32, 33, 200, 7)]
