@@ -184,10 +184,10 @@ def nearest_neighbours(
     unasked = Window.partitionBy("query", "asked").orderBy(F.desc("near"), "other")
     step = 0
     while True:
-        # A query goes on as long as the last step brought one of its k best (besides itself).
+        # A query goes on until its best candidates are asked and the last step brought none of its k best.
         found = found.withColumn("_r", F.row_number().over(best)).withColumn("_u", F.row_number().over(unasked))
         moved = F.max((F.col("_r") <= k + 1) & (F.col("seen") == step)).over(Window.partitionBy("query"))
-        found = found.withColumn("turn", moved & ~F.col("asked") & (F.col("_u") <= beam)).filter(F.col("asked") | (F.col("_u") <= 4 * beam))
+        found = found.withColumn("turn", ~F.col("asked") & ((F.col("_r") <= beam) | moved & (F.col("_u") <= beam))).filter(F.col("asked") | (F.col("_u") <= 4 * beam))
         found = found.select("query", "other", "near", "seen", (F.col("asked") | F.col("turn")).alias("asked"), "turn", "_r").checkpoint()
         turn = found.filter("turn")
         if turn.isEmpty():
