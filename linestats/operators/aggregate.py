@@ -3,9 +3,10 @@
 Sums and counts run as partial aggregation inside each task, then one
 shuffle on the key and a final merge, so a hot key costs one row per task
 on the wire. Top-k uses Spark's take-ordered plan (a bounded heap per task).
-Positions over a whole result are computed without a single-partition
-window: the result is range-partitioned, materialized once, and each
-partition's offset comes from a table with one row per partition.
+Positions and running values over a whole result are computed without a window
+over all of its rows: the result is range-partitioned and materialized once, each
+slice is handled apart, and what earlier slices add comes from a table with one row
+per slice and group.
 """
 
 from __future__ import annotations
@@ -53,29 +54,51 @@ def top_k(df: DataFrame, key: str, count: str, k: int, rank: str = "rank") -> Da
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def byte_order_position(df: DataFrame, key: str, position: str = "position") -> DataFrame:
-    """Add the 1-based rank of each row in UTF-8 byte order of a unique ``key``.
+def best_of_each(df: DataFrame, group: str, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every ``group`` by ``order``, with ``rank`` from 1.
+    Tasks drop all but their own first ``k`` before the shuffle."""
+    placed = df.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
+    return placed.filter(F.col(rank) <= k)
 
-    The rows are range-partitioned on the key and sorted within partitions,
-    then checkpointed so that the partitioning used for counting is the one
-    used for numbering. Each row's position is its index inside its partition
-    plus the sizes of all earlier partitions; the size table has one row per
-    partition and is broadcast.
-    """
+
+def _in_slices(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows range-partitioned and sorted by ``order``, with their slice
+    (``_part``) and a number rising within it (``_row``). Checkpointed, so that
+    slices stay as they are for every later use."""
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = (
-        df.repartitionByRange(F.col(key).asc())
-        .sortWithinPartitions(F.col(key).asc())
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_first"))
-    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
+def byte_order_position(df: DataFrame, key: str, position: str = "position", within: str | None = None) -> DataFrame:
+    """Add the 1-based rank of each row in UTF-8 byte order of ``key``, which is
+    unique, among all rows or those of the same group ``within``.
+
+    A row's position is its index inside its slice plus what earlier slices
+    hold. That takes one row for each slice and group, so a group with most of
+    the rows is spread over as many tasks as it fills.
+    """
+    groups = [within] if within else []
+    ordered = _in_slices(df, [F.col(c).asc() for c in (*groups, key)])
+    sizes = ordered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", *groups, "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
     pos: Column = F.col("_before") + (F.col("_row") - F.col("_first")) + 1
     return (
-        ordered.join(F.broadcast(offsets), "_part")
+        ordered.join(offsets if within else F.broadcast(offsets), ["_part", *groups])
         .withColumn(position, pos.cast("bigint"))
         .drop("_part", "_row", "_first", "_before")
     )
+
+
+def maximum_before(df: DataFrame, group: str, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add the largest ``value`` among the rows of the same ``group`` that come
+    earlier by ``order``, null if there is none. A group is spread over as many
+    tasks as it fills; slices hand on their maximum only."""
+    ordered = _in_slices(df, [F.col(group).asc(), *order])
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = ordered.groupBy("_part", group).agg(F.max(value).alias("_most"))
+    slices = slices.select("_part", group, F.max("_most").over(earlier).alias("_carried"))
+    here = Window.partitionBy("_part", group).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    joined = ordered.join(slices, ["_part", group]).withColumn(name, F.greatest("_carried", F.max(value).over(here)))
+    return joined.drop("_part", "_row", "_carried")

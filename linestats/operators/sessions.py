@@ -28,6 +28,51 @@ from linestats.sources.scratch import ensure_checkpoint_dir
 DAY_SECONDS = 86400
 
 
+def _in_fragments(points: DataFrame, gap: int) -> DataFrame:
+    """Points (client, t, ...) with the number ``frag`` of their fragment in the ``day``."""
+    secs = F.unix_micros("t")
+    points = points.withColumn("day", F.floor(F.unix_seconds("t") / DAY_SECONDS))
+    in_day = Window.partitionBy("client", "day").orderBy("t")
+    prev = F.lag(secs).over(in_day)
+    points = points.withColumn("_new", F.when(prev.isNull() | (secs - prev > gap), 1).otherwise(0))
+    return points.withColumn("frag", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+
+
+def _in_visits(frags: DataFrame, gap: int) -> DataFrame:
+    """Fragments (client, f_start, f_end, ...) with the ``session_start`` of their visit."""
+    across = Window.partitionBy("client").orderBy("f_start")
+    prev_end = F.lag(F.unix_micros("f_end")).over(across)
+    starts = F.when(prev_end.isNull() | (F.unix_micros("f_start") - prev_end > gap), F.col("f_start"))
+    return frags.withColumn(
+        "session_start", F.last(starts, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
+def visit_ends(df: DataFrame, client: str, time: str, page: str, order: str, gap_seconds: int = 1800) -> DataFrame:
+    """Where each visit begins and ends: ``client, session_start, first_page,
+    last_page, n_requests``. Requests at one time are ordered by ``order``.
+
+    More than a gap lies between two fragments of a day, so a client has at most
+    48 a day with the default gap, however many requests it sends.
+    """
+    gap = gap_seconds * 1_000_000
+    points = df.groupBy(F.col(client).alias("client"), F.col(time).alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.min_by(page, order).alias("first"), F.max_by(page, order).alias("last")
+    )
+    frags = _in_fragments(points, gap).groupBy("client", "day", "frag").agg(
+        F.min("t").alias("f_start"),
+        F.max("t").alias("f_end"),
+        F.sum("n").alias("n"),
+        F.min_by("first", "t").alias("first"),
+        F.max_by("last", "t").alias("last"),
+    )
+    return _in_visits(frags, gap).groupBy("client", "session_start").agg(
+        F.min_by("first", "f_start").alias("first_page"),
+        F.max_by("last", "f_start").alias("last_page"),
+        F.sum("n").alias("n_requests"),
+    )
+
+
 def sessionize(
     df: DataFrame,
     client: str = "client",
@@ -42,27 +87,15 @@ def sessionize(
     """
     ensure_checkpoint_dir(df.sparkSession)
     rows = df.select(F.col(client).alias("client"), F.col(time).alias("t"), F.col(page).alias("page")).checkpoint()
-    secs = F.unix_micros("t")
     gap = gap_seconds * 1_000_000
 
     points = rows.groupBy("client", "t").agg(F.count(F.lit(1)).alias("n"))
-    points = points.withColumn("day", F.floor(F.unix_seconds("t") / DAY_SECONDS))
-
-    in_day = Window.partitionBy("client", "day").orderBy("t")
-    prev = F.lag(secs).over(in_day)
-    points = points.withColumn("_new", F.when(prev.isNull() | (secs - prev > gap), 1).otherwise(0))
-    points = points.withColumn("frag", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-    points = points.select("client", "day", "frag", "t", "n").checkpoint()
+    points = _in_fragments(points, gap).select("client", "day", "frag", "t", "n").checkpoint()
 
     frags = points.groupBy("client", "day", "frag").agg(
         F.min("t").alias("f_start"), F.max("t").alias("f_end"), F.sum("n").alias("f_n")
     )
-    across = Window.partitionBy("client").orderBy("f_start")
-    prev_end = F.lag(F.unix_micros("f_end")).over(across)
-    starts = F.when(prev_end.isNull() | (F.unix_micros("f_start") - prev_end > gap), F.col("f_start"))
-    frags = frags.withColumn(
-        "session_start", F.last(starts, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    frags = _in_visits(frags, gap)
 
     visits = frags.groupBy("client", "session_start").agg(
         F.max("f_end").alias("session_end"), F.sum("f_n").alias("n_requests")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from linestats.functions.clock import day_at_offset, floor_to, seconds_between, utc_instant
 from linestats.functions.text import is_blank
-from linestats.operators.aggregate import count_by_key, top_k
+from linestats.operators.aggregate import count_by_key, maximum_before, top_k
 from linestats.operators.models import agent_examples, classify_agents, cluster_clients, train_agent_classifier
 from linestats.operators.graph import connected_components, pagerank
-from linestats.operators.sessions import sessionize
+from linestats.operators.sessions import sessionize, visit_ends
 from linestats.operators.sketches import approx_distinct_by, quantiles_by
 from linestats.operators.text import record_audit
 from linestats.operators.weblog import (
@@ -65,15 +65,15 @@ def lost_ranges(spark: SparkSession, tables: str) -> DataFrame:
     A line fills its file from ``byte_offset`` on, its line end included; lines
     lost on the way are null and fill nothing. What lies between the filled parts
     is lost. Null lines after the last filled part show a loss of unknown end
-    (null ``end_byte`` and ``n_bytes``). Only offsets and lengths are shuffled.
+    (null ``end_byte`` and ``n_bytes``). Only offsets and lengths are shuffled, and a
+    file that holds most of the log is spread over many tasks.
     """
     size = F.octet_length("line") + 1
     log = _log(spark, tables, "line_id", "source_file", "byte_offset", "line").filter("byte_offset IS NOT NULL")
     lines = once_per_line(log.select("line_id", "source_file", "byte_offset", (F.col("byte_offset") + size).alias("_end")))
     # Where the file is filled up to before each line; at one offset, null lines come last.
-    before = Window.partitionBy("source_file").orderBy("byte_offset", F.col("_end").asc_nulls_last(), "line_id")
-    filled = F.coalesce(F.max("_end").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint"))
-    lines = lines.withColumn("start_byte", filled)
+    order = [F.col("byte_offset").asc(), F.col("_end").asc_nulls_last(), F.col("line_id").asc()]
+    lines = maximum_before(lines, "source_file", order, "_end", "start_byte").fillna(0, ["start_byte"])
     null_line = F.col("_end").isNull()
     gaps = lines.filter((F.col("byte_offset") > F.col("start_byte")) | (null_line & (F.col("byte_offset") == F.col("start_byte"))))
     ranges = gaps.groupBy("source_file", "start_byte").agg(
@@ -281,6 +281,23 @@ def _page(url: F.Column) -> F.Column:
     return F.substring_index(url, "?", 1)
 
 
+def entry_exit_pages(spark: SparkSession, tables: str, gap_seconds: int = 1800) -> DataFrame:
+    """Where visits begin and end: ``page, n_entries, n_exits, n_bounces``.
+
+    Visits are those of ``client_sessions``; requests at one time are ordered by
+    ``line_id``. A page is host plus path without the query. A bounce is a visit of a
+    single request. Pages on which no visit begins or ends give no row.
+    """
+    page = F.concat("host", _page(F.col("path"))).alias("page")
+    rows = _requests(_log(spark, tables, "line_id", "line")).select("line_id", "client", "event_time", page)
+    visits = visit_ends(once_per_line(rows), "client", "event_time", "page", "line_id", gap_seconds)
+    one, none = F.lit(1), F.lit(0)
+    entry = F.struct(F.col("first_page").alias("page"), one.alias("entry"), none.alias("exit"), (F.col("n_requests") == 1).cast("int").alias("bounce"))
+    exit_ = F.struct(F.col("last_page").alias("page"), none.alias("entry"), one.alias("exit"), none.alias("bounce"))
+    ends = visits.select(F.inline(F.array(entry, exit_)))
+    return ends.groupBy("page").agg(F.sum("entry").alias("n_entries"), F.sum("exit").alias("n_exits"), F.sum("bounce").alias("n_bounces"))
+
+
 def referral_edges(spark: SparkSession, tables: str) -> DataFrame:
     """Navigation links ``src, dst, n`` over distinct line_ids.
 
@@ -512,8 +529,8 @@ SELECT host, n,
 FROM ranked GROUP BY host, n
 """
 
-SESSIONS_SQL = REQUESTS_SQL_CTE + """
-, once AS (SELECT DISTINCT ON (line_id) client, event_time, path FROM requests)
+VISITS_SQL_CTE = REQUESTS_SQL_CTE + """
+, once AS (SELECT DISTINCT ON (line_id) line_id, client, event_time, host, path FROM requests)
 , flagged AS (
     SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
                      OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new
@@ -523,11 +540,25 @@ SESSIONS_SQL = REQUESTS_SQL_CTE + """
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sess
     FROM flagged
 )
+"""
+
+SESSIONS_SQL = VISITS_SQL_CTE + """
 SELECT client, min(event_time) AS session_start, max(event_time) AS session_end,
        count(*) AS n_requests, count(DISTINCT path) AS n_pages
 FROM numbered GROUP BY client, sess
 """
 
+ENTRY_EXIT_SQL = VISITS_SQL_CTE + """
+, placed AS (
+    SELECT host || split_part(path, '?', 1) AS page, count(*) OVER (PARTITION BY client, sess) AS n,
+           row_number() OVER (PARTITION BY client, sess ORDER BY event_time, line_id) AS place
+    FROM numbered
+)
+SELECT page, CAST(count_if(place = 1) AS BIGINT) AS n_entries, CAST(count_if(place = n) AS BIGINT) AS n_exits,
+       CAST(count_if(n = 1) AS BIGINT) AS n_bounces
+FROM placed WHERE place IN (1, n) GROUP BY page
+"""
+
 REFERRAL_EDGES_SQL = REQUESTS_SQL_CTE + r"""
 , once AS (SELECT DISTINCT ON (line_id) host, path, referer FROM requests)
 SELECT split_part(regexp_replace(referer, '^https?://', ''), '?', 1) AS src,

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linestats.operators.aggregate import count_by_key, top_k
+from linestats.operators.aggregate import best_of_each, count_by_key, top_k
 from linestats.operators.records import rating_summary, with_field, with_rating_fields
+from linestats.operators.similarity import most_similar
 from linestats.operators.sketches import count_min_estimates
 from linestats.sources.files import read_table
 
@@ -87,6 +88,18 @@ def movie_summary(spark: SparkSession, tables: str) -> DataFrame:
     return rating_summary(typed_ratings(spark, tables))
 
 
+def similar_movies(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` movies most often rated by the same users as each movie:
+    ``movie_id, rank, similar_id, n_both, score``.
+
+    ``n_both`` users rated both, and ``score`` is their share of those who rated either.
+    Repeated ratings count once and their values don't matter. Ties go to the smaller id.
+    """
+    pairs = most_similar(typed_ratings(spark, tables), "movie_id", "user_id").toDF("movie_id", "similar_id", "n_both", "score")
+    best = best_of_each(pairs, "movie_id", [F.col("score").desc(), F.col("similar_id").asc()], k)
+    return best.select("movie_id", "rank", "similar_id", "n_both", "score")
+
+
 # SQL for DuckDB over a view named ``movie_ratings``, stating
 # the same results in a second engine; the tests compare the queries with it.
 KEYED_SQL_CTE = r"""
@@ -142,3 +155,18 @@ MOVIE_SUMMARY_SQL = RATINGS_SQL_CTE + (
     "SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating "
     "FROM ratings GROUP BY movie_id"
 )
+
+SIMILAR_MOVIES_SQL = RATINGS_SQL_CTE + """
+, rated AS (SELECT DISTINCT movie_id, user_id FROM ratings)
+, sizes AS (SELECT movie_id, count(*) AS size FROM rated GROUP BY movie_id)
+, pairs AS (
+    SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_both
+    FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL
+), scored AS (
+    SELECT p.*, n_both / (a.size + b.size - n_both) AS score
+    FROM pairs p JOIN sizes a ON a.movie_id = p.movie_id JOIN sizes b ON b.movie_id = p.similar_id
+)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_id, n_both, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, similar_id) AS rank FROM scored
+) WHERE rank <= 10
+"""

@@ -3,10 +3,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linestats.operators.aggregate import sort_by_key, sum_by_key
+from linestats.operators.aggregate import byte_order_position, sort_by_key, sum_by_key
 from linestats.operators.records import BRAND_ROUTES, route_by_key, with_sales_fields
 from linestats.sources.files import read_table
 
@@ -59,11 +59,10 @@ def brand_totals_ranked(spark: SparkSession, tables: str) -> DataFrame:
     """``bucket, brand, total, position``: position is the brand's rank inside
     its bucket by UTF-8 bytes, the order of the bucket's output file.
 
-    The window runs over one row per brand, never over sales lines.
+    Brands are numbered in slices, as nearly all of them share a bucket.
     """
-    w = Window.partitionBy("bucket").orderBy("brand")
-    ranked = brand_totals(spark, tables).withColumn("position", F.row_number().over(w).cast("int"))
-    return sort_by_key(ranked, "brand", "bucket")
+    ranked = byte_order_position(brand_totals(spark, tables), "brand", within="bucket")
+    return sort_by_key(ranked.select("bucket", "brand", "total", F.col("position").cast("int")), "brand", "bucket")
 
 
 def store_brand_totals(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linestats.functions.text import file_lines
+from linestats.functions.text import file_lines, normalized_words
 from linestats.operators import text as T
-from linestats.operators.aggregate import byte_order_position, top_k
+from linestats.operators.aggregate import best_of_each, byte_order_position, count_by_key, top_k
 from linestats.operators.sketches import heavy_hitters, approx_distinct_total
 from linestats.sources.files import read_table
 
@@ -94,11 +94,31 @@ def file_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return latest_versions(_files(spark, tables).select("path", "file_id", "modified_at"))
 
 
+def _current_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of the newest version of every path, found without their contents."""
+    return _files(spark, tables).join(file_snapshot(spark, tables).select("file_id"), "file_id", "left_semi")
+
+
 def latest_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts over the newest version of each path only: ``word, n``."""
-    files = _files(spark, tables)
-    current = files.groupBy("path").agg(F.max_by("content", _newest(files)).alias("content"))
-    return T.file_word_count(current.select("content"))
+    return T.file_word_count(_current_files(spark, tables).select("content"))
+
+
+def file_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: ``path, rank, word, n, n_files, score``.
+
+    Only the newest version of each path counts; words ignore case and punctuation at
+    their edges. A word's score grows with its occurrences ``n`` in the file and shrinks
+    with the number of files holding it: ``n * ln(files / n_files)``. Words that every
+    file holds have no score and are left out. Ties go to the smaller word.
+    """
+    words = _current_files(spark, tables).select("path", F.explode(normalized_words("content")).alias("word"))
+    counts = count_by_key(words, ["path", "word"])
+    files = counts.agg(F.count_distinct("path")).scalar()
+    spread = count_by_key(counts, "word", "n_files")
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(files / F.col("n_files")), 6))
+    best = best_of_each(scored.filter("score > 0"), "path", [F.col("score").desc(), F.col("word").asc()], k)
+    return best.select("path", "rank", "word", "n", "n_files", "score")
 
 
 def folded_word_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -38,6 +38,7 @@ CASES = [
     (ratings.field_profile, ratings.FIELD_PROFILE_SQL),
     (ratings.typed_ratings, ratings.TYPED_RATINGS_SQL),
     (ratings.movie_summary, ratings.MOVIE_SUMMARY_SQL),
+    (ratings.similar_movies, ratings.SIMILAR_MOVIES_SQL),
     (access_log.user_agents, access_log.USER_AGENTS_SQL),
     (access_log.agent_attributes, access_log.AGENT_ATTRIBUTES_SQL),
     (access_log.browser_counts, access_log.BROWSER_COUNTS_SQL),
@@ -59,6 +60,7 @@ CASES = [
     (access_log.status_counts_by_day, access_log.STATUS_BY_DAY_SQL),
     (access_log.late_lines_by_collector, access_log.LATE_LINES_SQL),
     (access_log.client_sessions, access_log.SESSIONS_SQL),
+    (access_log.entry_exit_pages, access_log.ENTRY_EXIT_SQL),
     (access_log.referral_edges, access_log.REFERRAL_EDGES_SQL),
 ]
 

@@ -3,6 +3,7 @@ version of the same rule, on the odd tables and on rows built here."""
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections import Counter
 
@@ -46,3 +47,21 @@ def test_folded_counts_small(spark, tmp_path):
     )
     got = {r.word: r.n for r in text_files.folded_word_counts(spark, path).collect()}
     assert got == dict(Counter(w for _, _, _, c in rows if c for w in _words(c)))
+
+
+def test_file_keywords_match_python(spark, odd):
+    newest = {}
+    for f in pq.read_table(f"{odd}/text_files.parquet").to_pylist():
+        order = (f["modified_at"] is not None, f["modified_at"] or 0, f["file_id"])
+        if f["path"] not in newest or order > newest[f["path"]][0]:
+            newest[f["path"]] = (order, f["content"])
+    counts = {path: Counter(_words(content)) for path, (_, content) in newest.items() if content and _words(content)}
+    spread = Counter(w for c in counts.values() for w in c)
+    want = []
+    for path, words in counts.items():
+        scored = [(-round(n * math.log(len(counts) / spread[w]), 6), w.encode(), w, n) for w, n in words.items()]
+        best = sorted(s for s in scored if s[0] < 0)[:10]
+        want += [(path, i + 1, w, n, spread[w], -score) for i, (score, _, w, n) in enumerate(best)]
+    got = sorted(tuple(r) for r in text_files.file_keywords(spark, odd).collect())
+    assert [g[:5] for g in got] == [w[:5] for w in sorted(want)]
+    assert all(abs(g[5] - w[5]) < 2e-6 for g, w in zip(got, sorted(want)))
