@@ -42,6 +42,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{base}/linestats/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back. This cuts its lineage, and Spark
+    then knows its size: a small table is sent to the tasks that a join needs it in,
+    and the other side of the join stays where it is."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    # An explicit schema, as an empty table may hold no file to tell it.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` written once to a new folder and read back, so that several
