@@ -8,9 +8,10 @@ differs in more bits than the sets differ in shingles, so it rules out pairs
 with certainty. What passes is confirmed on the full sets.
 
 Documents with equal shingle sets are one node from the start. Nodes of a band
-bucket are first linked to one node drawn for the bucket, never all with all;
-only pairs whose nodes are still in different components after that are
-looked up one by one.
+bucket are first linked to one node drawn for the bucket, never all with all.
+Nodes that share a bucket but are still in different components after that meet
+once more, under their rarest shingles: two similar sets have at least one of
+these in common, while a template that many texts contain brings nobody together.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 
 from linestats.llm.words import SPACED, blocks, find_words, mix, shingles
 from linestats.operators.graph import connected_components
-from linestats.sources.scratch import ensure_checkpoint_dir
+from linestats.sources.scratch import ensure_checkpoint_dir, written
 
 #: 32 bands of 4 samples miss a pair of similarity 0.75 once in 190,000.
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
+#: Shingles are counted in this many cells, to tell common from rare ones.
+CELLS, CELL_SLICES = 1 << 18, 16
 _ODD = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _FLIP = mix(np.arange(SAMPLES + 1, 2 * SAMPLES + 1, dtype=np.uint64)).astype(np.uint32)
 
@@ -64,11 +67,11 @@ def signatures(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def differing_bits(percent: int) -> int:
     """Bits in which sketches of sets at the wanted similarity may differ, with
-    a margin of four standard deviations for the samples and one for the bitmap."""
+    a margin of six standard deviations for the samples and three for the bitmap."""
     s = percent / 100
-    flips = 2 * (SAMPLES * (1 - s) + 4 * math.sqrt(SAMPLES * s * (1 - s)))
+    flips = 2 * (SAMPLES * (1 - s) + 6 * math.sqrt(SAMPLES * s * (1 - s)))
     expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** flips)
-    return math.ceil(expected + 2 * math.sqrt(flips**2 / 2 / SKETCH_BITS))
+    return math.ceil(expected + 3 * math.sqrt(flips**2 / 2 / SKETCH_BITS))
 
 
 def _distance(a: str, b: str, start: int = 0) -> Column:
@@ -97,7 +100,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, hub_
     degree = pairs.groupBy("hub").agg(F.ceil(F.count("*") / hub_rows).alias("parts"))
     dealt = pairs.join(degree, "hub").select("hub", "node", F.pmod(F.xxhash64("node"), "parts").alias("part"))
     hubs = dealt.select("hub", "part").distinct().select("hub", "part", F.col("hub").alias("node"), F.lit(0).alias("role"))
-    rows = hubs.union(dealt.select("hub", "part", "node", F.lit(1).alias("role"))).join(texts, "node")
+    rows = written(hubs.union(dealt.select("hub", "part", "node", F.lit(1).alias("role"))), "compared").join(texts, "node")
     rows = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "role")
 
     def similar(one: np.ndarray, other: np.ndarray) -> bool:
@@ -122,6 +125,50 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, hub_
     return rows.mapInArrow(compared, "hub long, node long")
 
 
+def _cell(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - CELLS.bit_length() + 1)).astype(np.int64)
+
+
+def _rarest(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node, shingle``: as many of each node's rarest shingles as it takes for two
+    similar sets to share one. Any order would do that if it is the same for all sets;
+    by rarity, few sets meet. Counts are those of cells, and ties go by hash."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for b in blocks(batches, "text"):
+            total += np.bincount(_cell(shingle_sets(b.column("text"), size)[0]), minlength=CELLS)
+        if total.any():
+            parts = [part.tobytes() for part in np.split(total, CELL_SLICES)]
+            yield pa.record_batch([pa.array(range(CELL_SLICES), pa.int32()), pa.array(parts)], ["slice", "counts"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for b in batches:
+            for i, counts in zip(b.column("slice").to_pylist(), b.column("counts").to_pylist()):
+                total[i] = total.get(i, 0) + np.frombuffer(counts, np.int64)
+        if total:
+            yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()])], ["slice", "counts"])
+
+    schema = "slice int, counts binary"
+    slices = texts.mapInArrow(counted, schema).repartition(CELL_SLICES, "slice").mapInArrow(summed, schema).toArrow().to_pylist()
+    common = np.zeros(CELLS, np.int64)
+    for row in slices:
+        common[row["slice"] * (CELLS // CELL_SLICES) :][: CELLS // CELL_SLICES] = np.frombuffer(row["counts"], np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in blocks(batches, "text"):
+            values, at = shingle_sets(b.column("text"), size)
+            doc = np.repeat(np.arange(len(at) - 1), np.diff(at))
+            order = np.lexsort((values, shared.value[_cell(values)], doc))
+            n = np.diff(at)
+            first = np.arange(len(values)) - at[doc] < (n * (100 - percent) // 100 + 1)[doc]
+            yield pa.record_batch([b.column("node").take(pa.array(doc[first])), pa.array(values[order][first].view(np.int64))], ["node", "shingle"])
+
+    return texts.mapInArrow(picked, "node long, shingle long")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """The group of every document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -166,28 +213,30 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     met = banded.join(drawn.filter("n > 1").select("key", "hub"), "key").checkpoint()
 
     sketches = unique.select("node", "sketch", F.col("n_shingles").alias("n"))
-    others = sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("other"), F.col("n").alias("m"))
-
-    texts = docs.join(met.select("node").distinct(), "node")
-    stars = met.filter("node != hub").select("hub", "node").distinct().join(sketches, "node").join(others, "hub")
+    hubs = sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("other"), F.col("n").alias("m"))
+    stars = met.filter("node != hub").select("hub", "node").distinct().join(sketches, "node").join(hubs, "hub")
     stars = stars.filter(_may_be_similar(percent)).withColumn("apart", _distance("sketch", "other"))
     nearest = stars.groupBy("node").agg(F.slice(F.array_sort(F.collect_list(F.struct("apart", "hub"))), 1, 3).alias("hubs"))
     nearest = nearest.select("node", F.explode("hubs.hub").alias("hub")).select("hub", "node").checkpoint()
-    links = _confirmed(nearest, texts, size, percent)
+    links = _confirmed(nearest, docs, size, percent)
     groups = connected_components(links, "hub", "node").select("node", "component").checkpoint()
 
-    # What the drawn nodes did not join: pairs of one bucket in different components.
+    # What the drawn nodes did not join: nodes of one bucket in different components.
     placed = met.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     parted = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("key")
-    left = placed.join(parted, "key").checkpoint()
-    crowd = left.groupBy("key", "component").agg(F.count("*").alias("size"))
-    main = crowd.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("main"))
-    rest = left.join(main, "key").filter("component != main").drop("main").join(sketches, "node")
-    a = rest.select("key", F.col("node").alias("hub"), F.col("component").alias("c"), F.col("sketch").alias("other"), F.col("n").alias("m"))
-    b = left.join(main, "key").withColumn("in_main", F.col("component") == F.col("main")).drop("main").join(sketches, "node")
-    across = (F.col("component") != F.col("c")) & (F.col("in_main") | (F.col("hub") < F.col("node"))) & _may_be_similar(percent)
-    more = a.join(b, "key").filter(across).select("hub", "node").distinct()
-    more = _confirmed(more.checkpoint(), texts, size, percent)
+    left = written(placed.join(parted, "key").select("node", "component").distinct(), "apart")
+    rare = _rarest(docs.join(left.select("node"), "node", "left_semi"), size, percent)
+    rare = written(rare.join(left, "node").join(sketches.select("node", "n"), "node"), "rare")
+    # A shingle's largest component is only compared with the others, never with itself.
+    crowd = rare.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+    main = crowd.groupBy("shingle").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+    both = rare.join(main.filter("parts > 1").drop("parts"), "shingle")
+    rest = both.filter("component != main").select("shingle", F.col("node").alias("hub"), F.col("component").alias("c"), F.col("n").alias("m"))
+    once = (F.col("component") == F.col("main")) | (F.col("hub") < F.col("node"))
+    alike = once & (F.col("component") != F.col("c")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    more = written(both.join(rest, "shingle").filter(alike).select("hub", "node").distinct(), "pairs")
+    more = more.join(sketches, "node").join(hubs, "hub").filter(_may_be_similar(percent)).select("hub", "node")
+    more = _confirmed(more.checkpoint(), docs, size, percent)
 
     ends = [groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("hub", "node")]
     bridges = more.join(ends[0], "hub", "left").join(ends[1], "node", "left")

@@ -24,20 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestats.llm.words import blocks, mix
-from linestats.sources.scratch import ensure_checkpoint_dir, fresh_path
+from linestats.sources.scratch import ensure_checkpoint_dir, written
 
 #: Longer words are compared by hashes of what is left without one letter.
 LONG_WORD = 48
 LETTERS = "A-Za-zÀ-ÿ"
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """Written to the shared folder and read back, so that its size is known."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def count_words(documents: DataFrame, text_col: str = "text", min_chars: int = 6) -> DataFrame:
     """``word, n`` over all texts, for runs of at least ``min_chars`` letters. ASCII
     capitals count as small letters."""
@@ -72,9 +65,9 @@ def _near_by_trie(words: DataFrame) -> DataFrame:
     node = lambda n: F.xxhash64("side", F.substring("s", F.lit(1), n))
     places = F.sequence(F.col("middle").cast("int"), size - 1)
     steps = paths.filter(F.col("middle") < size).select("side", "s", F.explode(places).alias("at"))
-    steps = _kept(steps.select("side", "s", "at", node(F.col("at")).alias("node"), _letter(F.col("at")).alias("letter")), "steps")
+    steps = written(steps.select("side", "s", "at", node(F.col("at")).alias("node"), _letter(F.col("at")).alias("letter")), "steps")
     edges = steps.select("node", "letter", node(F.col("at") + 1).alias("child")).distinct()
-    edges = _kept(edges, "edges")
+    edges = written(edges, "edges")
 
     # Of equal letters in a row, skipping the last is enough.
     skips = steps.filter(F.col("letter") != _letter(F.col("at") + 1)).select("side", "s", F.col("at") + 1, "node")
@@ -82,7 +75,7 @@ def _near_by_trie(words: DataFrame) -> DataFrame:
     changes = steps.join(others, "node").filter("letter < other").select("side", "s", (F.col("at") + 1).alias("at"), F.col("child").alias("node"))
     states, ended = changes.union(skips), []
     while True:
-        states = _kept(states, "states")
+        states = written(states, "states")
         ended.append(states.filter(F.col("at") == size))
         going = states.filter(F.col("at") < size)
         if going.isEmpty():
@@ -141,19 +134,19 @@ def spelling_groups(documents: DataFrame, text_col: str = "text", min_chars: int
     have no words.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    words = _kept(count_words(documents, text_col, min_chars).filter(F.col("n") >= min_count), "words")
+    words = written(count_words(documents, text_col, min_chars).filter(F.col("n") >= min_count), "words")
     near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("m")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("m")).alias("m"), "near")).alias("best"))
     fits = -F.col("best.m") >= ratio * F.col("n")
     forms = words.join(best, "word", "left").select(
         "word", F.when(fits, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(fits, -F.col("best.m")).alias("form_n")
     )
-    forms = _kept(forms, "forms")
+    forms = written(forms, "forms")
     # Each round doubles the way that a word has gone along its chain.
     roots = forms.filter("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         further = roots.join(roots.select(F.col("word").alias("root"), F.col("root").alias("next")), "root", "left")
-        moved = _kept(further.select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        moved = written(further.select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         roots = moved.select("word", "root")
         if moved.filter("moved").isEmpty():
             break

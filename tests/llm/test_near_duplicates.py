@@ -57,3 +57,18 @@ def test_rows_without_id_and_repeated_rows_and_clashing_names(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_on_one_template(spark):
+    rng = random.Random(7)
+    template = [f"t{i}" for i in range(80)]
+    texts = []
+    for k in range(60):
+        own = [f"o{rng.randrange(10**6)}" for _ in range(rng.choice([10, 22, 40]))]
+        texts.append(" ".join(template + own))
+        if k % 5 == 0:
+            own[3] = "changed"
+            texts.append(" ".join(template + own))
+    rows = list(enumerate(texts))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(rows)

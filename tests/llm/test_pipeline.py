@@ -21,5 +21,16 @@ def test_stages_in_order(spark, tmp_path):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert [sorted(x) for x in left] == [[1, 2, 3, 4, 6], [1, 3, 4, 6], [1, 4, 6], [1, 4, 6]]
     assert left[-1][4] == plain(3) + " [secret]"
+    empty = corpus_pipeline.keep_first_copies(spark, docs.limit(0), str(tmp_path))
+    assert empty.count() == 0 and empty.columns == docs.columns
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {1, 4, 6, *range(100, 120)}
+
+
+def test_a_batch_read_twice_stays_once(spark):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    batch = [(1, text(1), 1), (2, text(2), 2), (3, text(2) + " end", 3), (None, text(3), 4), (None, text(1), 5), (4, None, 6), (None, None, 7)]
+    docs = spark.createDataFrame(batch + batch, "doc_id long, text string, _id int").repartition(3)
+    kept = corpus_pipeline.keep_first_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(1, text(1)), (2, text(2)), (0, text(3)), (4, ""), (0, "")])
