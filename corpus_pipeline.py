@@ -18,7 +18,7 @@ from linestats.llm.near_duplicates import near_duplicates
 from linestats.llm.packing import pack_documents
 from linestats.llm.quality import score_quality
 from linestats.llm.secrets import find_secrets, mask_secrets
-from linestats.sources.scratch import fresh_path
+from linestats.sources.scratch import fresh_path, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +28,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    copies = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id count as documents named by a hash of their text, behind all
+    others. Of rows with the same id and text, one stays.
+    """
+    unnamed = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    columns = docs.columns
+    docs = docs.toDF(*(f"_{i}" if c == "_id" else c for i, c in enumerate(columns)))
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    copies = written(near_duplicates(named, id_col="_id").filter("NOT kept").select("_id").distinct(), "copies")
+    again = written(named.groupBy("_id").count().filter("count > 1").select("_id"), "repeated")
+    kept = named.join(copies, "_id", "left_anti")
+    once = kept.join(again, "_id", "left_semi").dropDuplicates(["_id", "text"])
+    return kept.join(again, "_id", "left_anti").union(once).select(docs.columns).toDF(*columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
