@@ -9,9 +9,10 @@ with certainty. What passes is confirmed on the full sets.
 
 Documents with equal shingle sets are one node from the start. Nodes of a band
 bucket are first linked to one node drawn for the bucket, never all with all.
-Nodes that share a bucket but are still in different components after that meet
-once more, under their rarest shingles: two similar sets have at least one of
-these in common, while a template that many texts contain brings nobody together.
+Nodes that share a bucket but are still in different components after that are
+looked up one by one, if another component has one of their rarest shingles: two
+similar sets have at least one of these in common. So a template that many
+otherwise different texts contain doesn't bring them together.
 """
 
 from __future__ import annotations
@@ -221,21 +222,23 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     links = _confirmed(nearest, docs, size, percent)
     groups = connected_components(links, "hub", "node").select("node", "component").checkpoint()
 
-    # What the drawn nodes did not join: nodes of one bucket in different components.
+    # What the drawn nodes did not join: pairs of one bucket in different components.
+    # Only nodes with a rare shingle that another component has as well can be in one.
     placed = met.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     parted = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("key")
-    left = written(placed.join(parted, "key").select("node", "component").distinct(), "apart")
-    rare = _rarest(docs.join(left.select("node"), "node", "left_semi"), size, percent)
-    rare = written(rare.join(left, "node").join(sketches.select("node", "n"), "node"), "rare")
-    # A shingle's largest component is only compared with the others, never with itself.
-    crowd = rare.groupBy("shingle", "component").agg(F.count("*").alias("size"))
-    main = crowd.groupBy("shingle").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-    both = rare.join(main.filter("parts > 1").drop("parts"), "shingle")
-    rest = both.filter("component != main").select("shingle", F.col("node").alias("hub"), F.col("component").alias("c"), F.col("n").alias("m"))
-    once = (F.col("component") == F.col("main")) | (F.col("hub") < F.col("node"))
-    alike = once & (F.col("component") != F.col("c")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-    more = written(both.join(rest, "shingle").filter(alike).select("hub", "node").distinct(), "pairs")
-    more = more.join(sketches, "node").join(hubs, "hub").filter(_may_be_similar(percent)).select("hub", "node")
+    left = placed.join(parted, "key").checkpoint()
+    nodes = written(left.select("node", "component").distinct(), "apart")
+    rare = written(_rarest(docs.join(nodes.select("node"), "node", "left_semi"), size, percent), "rare")
+    spread = rare.join(nodes, "node").groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    able = written(rare.join(spread.filter("a != b"), "shingle", "left_semi").select("node").distinct(), "able")
+    left = left.join(able, "node", "left_semi")
+    crowd = left.groupBy("key", "component").agg(F.count("*").alias("size"))
+    main = crowd.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("main"))
+    rest = left.join(main, "key").filter("component != main").drop("main").join(sketches, "node")
+    a = rest.select("key", F.col("node").alias("hub"), F.col("component").alias("c"), F.col("sketch").alias("other"), F.col("n").alias("m"))
+    b = left.join(main, "key").withColumn("in_main", F.col("component") == F.col("main")).drop("main").join(sketches, "node")
+    across = (F.col("component") != F.col("c")) & (F.col("in_main") | (F.col("hub") < F.col("node"))) & _may_be_similar(percent)
+    more = a.join(b, "key").filter(across).select("hub", "node").distinct()
     more = _confirmed(more.checkpoint(), docs, size, percent)
 
     ends = [groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("hub", "node")]
