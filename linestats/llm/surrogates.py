@@ -39,7 +39,7 @@ PARTICLES, DEGREES = {"von", "van", "der", "den", "de", "del", "della", "di", "d
 NAME_KINDS = ("given", "family", "initial")
 SYLLABLES = {"latin": "ba de fi go ka lo mi na pe ro su ta ve wi zo", "cyrillic": "ба ве ги до ка ло ми на пе ро су та фи хо"}
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]*[A-Za-z0-9]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]*[A-Za-z0-9]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     "address": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
     "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
         r"|(?<![\w+.-])(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,8}(?:[ -]\d{2,6})*)(?![\w-]|\.\d)"),
@@ -98,6 +98,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Begin, end, kind and common form of all personal data, in order, none
     overlapping. Each part of a name is one entry."""
     out: list[tuple[int, int, str, str]] = []
+    taken = bytearray(len(text))
     digits, at_sign = re.search(r"\d", text) is not None, "@" in text
     for kind, pattern in PATTERNS.items():
         if not (at_sign if kind == "email" else digits):
@@ -105,10 +106,10 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         for m in pattern.finditer(text):
             begin, end = m.span()
             common = m[0].lower() if kind in ("email", "address") else re.sub(r"\D", "", m[0])
-            if not any(begin < e and b < end for b, e, _, _ in out):
+            if not any(taken[begin:end]):
+                taken[begin:end] = b"\x01" * (end - begin)
                 out.append((begin, end, kind, common))
-    others = list(out)
-    return sorted(out + [n for n in _names(text) if not any(n[0] < e and b < n[1] for b, e, _, _ in others)])
+    return sorted(out + [n for n in _names(text) if not any(taken[n[0] : n[1]])])
 
 
 def _count(text: str, found: list[dict]) -> int:

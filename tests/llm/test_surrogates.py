@@ -1,6 +1,7 @@
 """Surrogates on personal data made up for the test."""
 
 import re
+import time
 
 from linestats.llm.surrogates import find_entities, replace_personal_data, surrogate, traded
 
@@ -70,3 +71,11 @@ def test_whole_names_and_later_mentions(spark):
     assert one[2] == one[3] == one[5] == one[6] and one[0] == one[4] and not {"John", "Paul", "Smith"} & set(one)
     assert not re.search("Brien|Anna|Lee|Jones|Berg", got[1].text) and " van " in got[1].text
     assert "269-555" not in got[2].text and "5553296" not in got[2].text and got[2].text.endswith("not 2024-01-02")
+
+
+def test_very_long_texts_take_linear_time():
+    """Addresses are made up."""
+    start = time.monotonic()
+    assert find_entities("a" * 1_000_000 + " @ x@y.de")[0][:3] == (1_000_003, 1_000_009, "email")
+    assert len(find_entities("me@example.org " * 50_000)) == 50_000
+    assert time.monotonic() - start < 20
