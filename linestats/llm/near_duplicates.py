@@ -219,7 +219,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     stars = stars.filter(_may_be_similar(percent)).withColumn("apart", _distance("sketch", "other"))
     nearest = stars.groupBy("node").agg(F.slice(F.array_sort(F.collect_list(F.struct("apart", "hub"))), 1, 3).alias("hubs"))
     nearest = nearest.select("node", F.explode("hubs.hub").alias("hub")).select("hub", "node").checkpoint()
-    links = _confirmed(nearest, docs, size, percent)
+    links = written(_confirmed(nearest, docs, size, percent), "links")
     groups = connected_components(links, "hub", "node").select("node", "component").checkpoint()
 
     # What the drawn nodes did not join: pairs of one bucket in different components.
@@ -239,7 +239,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     b = left.join(main, "key").withColumn("in_main", F.col("component") == F.col("main")).drop("main").join(sketches, "node")
     across = (F.col("component") != F.col("c")) & (F.col("in_main") | (F.col("hub") < F.col("node"))) & _may_be_similar(percent)
     more = a.join(b, "key").filter(across).select("hub", "node").distinct()
-    more = _confirmed(more.checkpoint(), docs, size, percent)
+    more = written(_confirmed(more.checkpoint(), docs, size, percent), "bridges")
 
     ends = [groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("hub", "node")]
     bridges = more.join(ends[0], "hub", "left").join(ends[1], "node", "left")
