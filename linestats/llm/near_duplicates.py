@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linestats.llm.membership import possible_members
 from linestats.llm.words import SPACED, blocks, find_words, mix, shingles
 from linestats.operators.graph import connected_components
 from linestats.sources.scratch import ensure_checkpoint_dir, written
@@ -101,7 +102,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, hub_
     degree = pairs.groupBy("hub").agg(F.ceil(F.count("*") / hub_rows).alias("parts"))
     dealt = pairs.join(degree, "hub").select("hub", "node", F.pmod(F.xxhash64("node"), "parts").alias("part"))
     hubs = dealt.select("hub", "part").distinct().select("hub", "part", F.col("hub").alias("node"), F.lit(0).alias("role"))
-    rows = written(hubs.union(dealt.select("hub", "part", "node", F.lit(1).alias("role"))), "compared").join(texts, "node")
+    rows = written(hubs.union(dealt.select("hub", "part", "node", F.lit(1).alias("role"))), "compared")
+    rows = rows.join(possible_members(texts, "node", rows), "node")
     rows = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "role")
 
     def similar(one: np.ndarray, other: np.ndarray) -> bool:
@@ -228,7 +230,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     parted = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("key")
     left = placed.join(parted, "key").checkpoint()
     nodes = written(left.select("node", "component").distinct(), "apart")
-    rare = written(_rarest(docs.join(nodes.select("node"), "node", "left_semi"), size, percent), "rare")
+    rare = written(_rarest(possible_members(docs, "node", nodes), size, percent), "rare")
     spread = rare.join(nodes, "node").groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b"))
     able = written(rare.join(spread.filter("a != b"), "shingle", "left_semi").select("node").distinct(), "able")
     left = left.join(able, "node", "left_semi")
