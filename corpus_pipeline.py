@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestats.llm.decontamination import find_benchmark_text
+from linestats.llm.membership import possible_members, without_members
 from linestats.llm.near_duplicates import near_duplicates
 from linestats.llm.packing import pack_documents
 from linestats.llm.quality import score_quality
@@ -39,9 +40,9 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
     copies = written(near_duplicates(named, id_col="_id").filter("NOT kept").select("_id").distinct(), "copies")
     again = written(named.groupBy("_id").count().filter("count > 1").select("_id"), "repeated")
-    kept = named.join(copies, "_id", "left_anti")
-    once = kept.join(again, "_id", "left_semi").dropDuplicates(["_id", "text"])
-    return kept.join(again, "_id", "left_anti").union(once).select(docs.columns).toDF(*columns)
+    single = without_members(named, "_id", copies.union(again))
+    once = possible_members(named, "_id", again).join(again, "_id", "left_semi").join(copies, "_id", "left_anti")
+    return single.union(once.dropDuplicates(["_id", "text"]).select(single.columns)).select(docs.columns).toDF(*columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
