@@ -9,6 +9,7 @@ before their shuffles.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,51 +70,58 @@ def pagerank(
     dst: str = "dst",
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    block: int = 8,
-    max_rounds: int = 10_000,
+    memory: int = 4,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """PageRank of every node of a directed edge table: ``node, rank``.
 
     Edges are taken once per distinct (src, dst). Each round computes
-    ``r'(p) = (1 - d) / N + d * (sum of r(q) / outdeg(q) over edges q -> p
-    + mass of nodes without out-edges / N)``. Ranks stay positive and sum to
-    1. Every round's ranks are checkpointed, so each round reads the previous
-    one from storage instead of replaying it; every ``block`` rounds the total
-    absolute change of that round is tested against ``tolerance``.
+    ``g(p) = (1 - d) / N + d * (sum of r(q) / outdeg(q) over edges q -> p
+    + mass of nodes without out-edges / N)``. The next round starts from the mix of
+    the last ``memory + 1`` results whose changes cancel out best (Anderson
+    acceleration), which takes far fewer rounds than starting from the last result.
+    It ends when the total absolute change of a round is below ``tolerance``. Ranks
+    are positive and sum to 1 within that tolerance.
+
+    A round's results are checkpointed, so the next one reads them from storage.
+    The edges of a node with very many are dealt over ``SALTS`` join keys.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).distinct().checkpoint()
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).distinct()
+    links = links.withColumn("salt", F.pmod(F.xxhash64("t"), F.lit(SALTS))).checkpoint()
     nodes = links.select(F.col("s").alias("node")).union(links.select(F.col("t").alias("node"))).distinct()
-    outdeg = links.groupBy("s").agg(F.count(F.lit(1)).alias("deg"))
-    weights = links.join(outdeg, "s").select("s", "t", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    n = nodes.count()
+    out = links.groupBy("s", "salt").agg(F.count(F.lit(1)).alias("n")).groupBy(F.col("s").alias("node"))
+    out = out.agg(F.sum("n").alias("degree"), F.collect_list("salt").alias("salts"))
+    state = nodes.join(out, "node", "left").checkpoint()
+    n, dangling = state.agg(F.count(F.lit(1)), F.count_if(F.col("degree").isNull())).first()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    has_out = outdeg.select(F.col("s").alias("node"), F.lit(False).alias("dangling"))
-    ranks = (
-        nodes.join(has_out, "node", "left")
-        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("rank"))
-        .checkpoint()
-    )
     base = (1.0 - damping) / n
-    for done in range(1, max_rounds + 1):
-        mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_mass"))
-        flow = weights.join(ranks.select(F.col("node").alias("s"), "rank"), "s").groupBy("t").agg(
-            F.sum(F.col("rank") * F.col("w")).alias("_in")
-        )
-        stepped = (
-            ranks.join(flow, ranks["node"] == flow["t"], "left")
-            .withColumn("_k", F.lit(0))
-            .join(F.broadcast(mass.withColumn("_k", F.lit(0))), "_k")
-        )
-        new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_mass") / F.lit(float(n)))
-        ranks = stepped.select("node", "dangling", new_rank.alias("rank"), F.col("rank").alias("_prev")).checkpoint()
-        if done % block == 0:
-            change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
-            if change < tolerance:
-                break
-        ranks = ranks.drop("_prev")
-    else:
-        raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
-    return ranks.select("node", "rank")
+    start, mass = F.lit(1.0 / n), dangling / n
+    kept: list[str] = []  # numbers of the results that the state holds, newest first
+    for done in range(max_rounds):
+        state = state.withColumn("r", start)
+        shares = state.select(F.col("node").alias("s"), (F.col("r") / F.col("degree")).alias("share"), F.explode("salts").alias("salt"))
+        flow = links.join(shares, ["s", "salt"]).groupBy(F.col("t").alias("node")).agg(F.sum("share").alias("_in"))
+        result = F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(mass / n))
+        earlier = [c + k for k in kept[:memory] for c in ("g", "f")]
+        state = state.join(flow, "node", "left").select(
+            "node", "degree", "salts", result.alias(f"g{done}"), (result - F.col("r")).alias(f"f{done}"), *earlier
+        ).checkpoint()
+        kept = [str(done), *kept[:memory]]
+
+        g, f = F.col(f"g{done}"), F.col(f"f{done}")
+        moved = [F.col(f"f{k}") - f for k in kept[1:]]
+        products = [F.sum(a * b) for a in moved for b in (*moved, f)]
+        masses = [F.coalesce(F.sum(F.when(F.col("degree").isNull(), F.col(f"g{k}"))), F.lit(0.0)) for k in kept]
+        change, *sums = state.agg(F.sum(F.abs(f)), *masses, *products).first()
+        if change < tolerance:
+            # No rank can be below the base; a mix may have put one there by rounding.
+            return state.select("node", F.greatest(g, F.lit(base)).alias("rank"))
+        table = np.array(sums[len(kept) :]).reshape(len(moved), len(moved) + 1)
+        mix = np.linalg.lstsq(table[:, :-1], -table[:, -1], rcond=None)[0].tolist() if moved else []
+        start, mass = g, sums[0]
+        for k, part, held in zip(kept[1:], mix, sums[1:]):
+            start = start + F.lit(part) * (F.col(f"g{k}") - g)
+            mass += part * (held - sums[0])
+    raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")

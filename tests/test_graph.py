@@ -73,6 +73,14 @@ def test_pagerank_small(spark):
         assert abs(got[k] - want[k]) < 1e-8
 
 
+def test_pagerank_of_a_star_settles_in_few_rounds(spark):
+    star = [("hub", f"leaf{i}") for i in range(300)] + [(f"leaf{i}", "hub") for i in range(0, 300, 2)]
+    got = {r.node: r.rank for r in pagerank(spark.createDataFrame(star, "src string, dst string"), max_rounds=12).collect()}
+    want = _pagerank(star)
+    assert got.keys() == want.keys()
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-8
+
+
 def test_referral_graph(spark, odd):
     edges = [(r.src, r.dst) for r in access_log.referral_edges(spark, odd).collect()]
     comps = {r.page: (r.component, r.size) for r in access_log.referral_components(spark, odd).collect()}
