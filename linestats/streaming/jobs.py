@@ -30,6 +30,9 @@ PHONE_SALES_SCHEMA = "line_id bigint, source_file string, line string, uploaded_
 MOVIE_RATINGS_SCHEMA = "line_id bigint, source_file string, line string"
 TEXT_FILES_SCHEMA = "file_id bigint, path string, modified_at timestamp_ntz, content string"
 
+#: Change logs are compacted each time this many batches have been added.
+COMPACT_EVERY = 50
+
 
 def arrivals(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """New Parquet files in ``source`` as a stream of rows, oldest files first."""
@@ -61,11 +64,19 @@ def _quarantine(bad: DataFrame, path: str, checkpoint: str, continuous: bool) ->
     return _start(writer, checkpoint, continuous)
 
 
-def _keyed(agg: DataFrame, target: str, checkpoint: str, continuous: bool) -> StreamingQuery:
+def _keep_current(rows: DataFrame, batch_id: int, target: str, key: str) -> None:
+    """Write one batch's changes to the change log. Every ``COMPACT_EVERY`` batches,
+    those before it are compacted, so reading the result doesn't slow down with time."""
+    tables.write_batch(rows, batch_id, target)
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        tables.compact(rows.sparkSession, target, [key], before=batch_id)
+
+
+def _keyed(agg: DataFrame, key: str, target: str, checkpoint: str, continuous: bool) -> StreamingQuery:
     """Write the keys an aggregation changed in each batch to the change log."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.write_batch(batch, batch_id, target)
+        _keep_current(batch, batch_id, target, key)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, continuous)
@@ -74,6 +85,7 @@ def _keyed(agg: DataFrame, target: str, checkpoint: str, continuous: bool) -> St
 def _keyed_job(
     rows: DataFrame,
     aggregate: Callable[[DataFrame], DataFrame],
+    key: str,
     target: str,
     checkpoint: str,
     quarantine: str | None,
@@ -82,7 +94,7 @@ def _keyed_job(
     """Two queries over one source: a stateful aggregation of the good rows
     kept in ``target``, and the malformed rows appended to ``quarantine``."""
     good = rows.filter(F.col("reason").isNull())
-    queries = [_keyed(aggregate(good), target, checkpoint.rstrip("/") + "/result", continuous)]
+    queries = [_keyed(aggregate(good), key, target, checkpoint.rstrip("/") + "/result", continuous)]
     if quarantine:
         bad = rows.filter(F.col("reason").isNotNull())
         queries.append(_quarantine(bad, quarantine, checkpoint.rstrip("/") + "/quarantine", continuous))
@@ -104,6 +116,7 @@ def browser_counts_stream(
     return _keyed_job(
         rows,
         lambda good: with_browser(good).groupBy("browser").agg(F.count(F.lit(1)).alias("n")),
+        "browser",
         target,
         checkpoint,
         quarantine,
@@ -126,6 +139,7 @@ def movie_field_counts_stream(
     return _keyed_job(
         rows,
         lambda good: good.groupBy("field").agg(F.count(F.lit(1)).alias("n")),
+        "field",
         target,
         checkpoint,
         quarantine,
@@ -147,6 +161,7 @@ def word_counts_stream(
     return _keyed_job(
         rows,
         lambda good: good.groupBy("word").agg(F.count(F.lit(1)).alias("n")),
+        "word",
         target,
         checkpoint,
         None,
@@ -171,7 +186,7 @@ def brand_totals_stream(
         summed = good.groupBy("brand").agg(F.sum("amount").alias("total"))
         return route_by_key(summed, "brand", BRAND_ROUTES).select("brand", "bucket", "total")
 
-    return _keyed_job(rows, totals, target, checkpoint, quarantine, continuous)
+    return _keyed_job(rows, totals, "brand", target, checkpoint, quarantine, continuous)
 
 
 def log_ingest_stream(
@@ -252,7 +267,7 @@ def requests_per_minute_stream(
             windows = log.groupBy("window_start").agg(
                 F.sum("n").cast("bigint").alias("n"), F.count_distinct("client").alias("n_clients")
             )
-            tables.write_batch(windows, batch_id, result_path)
+            _keep_current(windows, batch_id, result_path, "window_start")
         finally:
             batch.unpersist()
 

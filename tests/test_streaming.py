@@ -79,3 +79,46 @@ def test_requests_per_minute_after_malformed_lines_and_in_another_zone(spark, tm
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = tables.current(spark, target + "/windows", ["window_start"]).collect()
     assert [(r.n, r.n_clients) for r in got] == [(2, 2)]
+
+
+def test_compaction_leaves_the_result_as_it_is(spark, tmp_path):
+    path = str(tmp_path / "log")
+
+    def rows(before=None):
+        return {r.k: r.n for r in tables.current(spark, path, ["k"], before).collect()}
+
+    def add(batch_id, *pairs):
+        tables.write_batch(spark.createDataFrame(pairs, "k string, n bigint"), batch_id, path)
+
+    add(0, ("a", 1), ("b", 2), (None, 3))
+    add(1, ("a", 5))
+    add(2, ("b", 7), ("c", 1))
+    whole, early = rows(), rows(before=1)
+    reader = tables.current(spark, path, ["k"])
+    # A compaction that was broken off has no marker and isn't read.
+    spark.createDataFrame([("z", 9)], "k string, n bigint").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{path}/{tables.COMPACTED}/000000000001-broken"
+    )
+    assert rows() == whole
+    tables.compact(spark, path, ["k"], before=2)
+    tables.compact(spark, path, ["k"], before=2)
+    assert tables.compacted_through(spark, path) == 1
+    assert rows() == whole == {r.k: r.n for r in reader.collect()}
+    assert rows(before=1) == early
+    add(2, ("b", 7), ("c", 1))
+    add(3, ("a", 6))
+    tables.compact(spark, path, ["k"], before=4)
+    assert rows() == {"a": 6, "b": 7, "c": 1, None: 3}
+    # Finished batches are no longer read.
+    plan = tables.current(spark, path, ["k"])._jdf.queryExecution().toString()
+    assert "_batch" in plan and "> 3" in plan
+
+
+def test_jobs_compact_while_they_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    src, target, ckpt = (str(tmp_path / n) for n in ("src", "t", "c"))
+    for i in range(3):
+        _arrive(spark, src, [(i, "c/f", 0, LINE.format(c=i, m=1, ua="Firefox/1"), None)])
+        jobs.browser_counts_stream(spark, src, target, ckpt)
+        assert [(r.browser, r.n) for r in tables.current(spark, target, ["browser"]).collect()] == [("Firefox", i + 1)]
+    assert tables.compacted_through(spark, target) is not None
