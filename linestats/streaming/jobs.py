@@ -200,25 +200,38 @@ def log_ingest_stream(
 ) -> list[StreamingQuery]:
     """Load arriving log lines into the typed request table exactly once.
 
-    Re-sent copies are removed by a stateful de-duplication on ``line_id``
-    whose state survives restarts in the checkpoint, so a copy arriving hours
-    later adds nothing. Each batch writes its good rows to ``target`` and its
-    malformed rows to ``quarantine``, each in its own batch partition.
+    A line that is sent again bears the same ``line_id`` and request time, so each
+    batch is compared with what earlier ones loaded for the days it touches, and no
+    state grows with the log. A copy adds nothing however late it comes. Malformed
+    lines have no day; they are compared with those in ``quarantine``. Each batch
+    writes its good rows to ``target`` by day and its malformed rows to
+    ``quarantine``, each in its own batch partition.
     """
     raw = arrivals(spark, source, ACCESS_LOG_SCHEMA, files_per_batch).select("line_id", "source_file", "line")
-    rows = with_request_fields(raw.dropDuplicates(["line_id"]), "line")
+
+    def new_rows(rows: DataFrame, loaded: DataFrame | None) -> DataFrame:
+        if loaded is None:
+            return rows
+        ids = loaded.select(F.col("line_id").alias("_known"))
+        return rows.join(ids, F.col("line_id").eqNullSafe(F.col("_known")), "left_anti")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = with_request_fields(batch.dropDuplicates(["line_id"]), "line")
+        rows = rows.withColumn(tables.DAY, day_at_offset(F.col("event_time"), 0).cast("string")).persist()
         try:
-            good = batch.filter(F.col("reason").isNull()).select("line_id", *REQUEST_COLUMNS)
-            bad = batch.filter(F.col("reason").isNotNull()).select("line_id", "source_file", "line", "reason")
-            tables.write_batch(good, batch_id, target)
-            tables.write_batch(bad, batch_id, quarantine)
+            good = rows.filter(F.col("reason").isNull()).select("line_id", *REQUEST_COLUMNS, tables.DAY)
+            bad = rows.filter(F.col("reason").isNotNull()).select("line_id", "source_file", "line", "reason")
+            loaded = tables.history(batch.sparkSession, target, before=batch_id)
+            if loaded is not None:
+                days = [r[0] for r in good.select(tables.DAY).distinct().collect()]
+                loaded = loaded.filter(F.col(tables.DAY).cast("string").isin(days))
+            tables.write_batch(new_rows(good, loaded), batch_id, target, partition_by=(tables.DAY,))
+            rejected = tables.history(batch.sparkSession, quarantine, before=batch_id)
+            tables.write_batch(new_rows(bad, rejected), batch_id, quarantine)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    writer = rows.writeStream.outputMode("append").foreachBatch(sink)
+    writer = raw.writeStream.outputMode("append").foreachBatch(sink)
     return _finish([_start(writer, checkpoint, continuous)], continuous)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "_batch"
+DAY = "_day"
 COMPACTED = "_compacted"
 
 
@@ -103,6 +104,6 @@ def current(spark: SparkSession, path: str, keys: list[str], before: int | None
 
 
 def appended(spark: SparkSession, path: str) -> DataFrame | None:
-    """Every row of an append-only batch log, without the batch column."""
+    """Every row of an append-only batch log, without the columns of its folders."""
     log = history(spark, path)
-    return None if log is None else log.drop(BATCH)
+    return None if log is None else log.drop(BATCH, DAY)

@@ -38,10 +38,14 @@ def test_log_ingest_drops_late_copies(spark, tmp_path):
     b = (2, "c/f", 9, LINE.format(c=2, m=2, ua="UA"), None)
     _arrive(spark, src, [a, a, (3, "c/f", 0, None, None)])
     jobs.log_ingest_stream(spark, src, target, ckpt, quarantine)
-    _arrive(spark, src, [a, b])
+    next_day = (4, "c/f", 0, LINE.format(c=4, m=1, ua="UA").replace("01/Nov", "03/Nov"), None)
+    _arrive(spark, src, [next_day])
     jobs.log_ingest_stream(spark, src, target, ckpt, quarantine)
+    _arrive(spark, src, [a, b, (3, "c/f", 0, None, None)])
+    done = jobs.log_ingest_stream(spark, src, target, ckpt, quarantine)
+    assert not [p for q in done for p in q.recentProgress if p.stateOperators]
     loaded = tables.appended(spark, target)
-    assert sorted(r.line_id for r in loaded.collect()) == [1, 2]
+    assert sorted(r.line_id for r in loaded.collect()) == [1, 2, 4]
     assert [(r.line_id, r.reason) for r in tables.appended(spark, quarantine).collect()] == [(3, "null")]
 
 
