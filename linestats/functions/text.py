@@ -94,7 +94,11 @@ def normalized_words(content: Column | str) -> Column:
     space, so the file need not be split into lines first.
     """
     c = _col(content)
-    no_bom = F.when(c.startswith(BOM), F.substring(c, 2, 1 << 30)).otherwise(c)
-    pieces = F.split(no_bom, WHITE_RUN, -1)
+    return folded_words(F.when(c.startswith(BOM), F.substring(c, 2, 1 << 30)).otherwise(c))
+
+
+def folded_words(text: Column | str) -> Column:
+    """The same words of a text that has no byte order mark to drop, such as a line."""
+    pieces = F.split(_col(text), WHITE_RUN, -1)
     cleaned = F.transform(pieces, lambda w: F.lower(F.regexp_replace(w, EDGE_MARKS, "")))
     return F.filter(cleaned, lambda w: w != "")

@@ -23,9 +23,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linestats.functions.clock import floor_to
 from linestats.sources.scratch import ensure_checkpoint_dir
 
 DAY_SECONDS = 86400
+HOUR = 3600
 
 
 def _in_fragments(points: DataFrame, gap: int) -> DataFrame:
@@ -73,6 +75,37 @@ def visit_ends(df: DataFrame, client: str, time: str, page: str, order: str, gap
     )
 
 
+def visit_spans(df: DataFrame, client: str, time: str, gap_seconds: int = 1800) -> DataFrame:
+    """When each visit begins and ends: ``client, session_start, session_end``.
+    Repeated rows change nothing, as only distinct times are looked at."""
+    gap = gap_seconds * 1_000_000
+    points = df.select(F.col(client).alias("client"), F.col(time).alias("t")).distinct()
+    frags = _in_fragments(points, gap).groupBy("client", "day", "frag").agg(F.min("t").alias("f_start"), F.max("t").alias("f_end"))
+    return _in_visits(frags, gap).groupBy("client", "session_start").agg(F.max("f_end").alias("session_end"))
+
+
+def most_at_once(spans: DataFrame, start: str, end: str) -> DataFrame:
+    """How many spans are under way in each hour: ``hour, n, peak, peak_at``.
+
+    ``n`` spans touch the hour, both ends included; ``peak`` is the most at one moment
+    and ``peak_at`` the first such moment. Spans are first added up for each moment at
+    which one begins or ends, so an hour has at most two rows a second of its time when
+    times are whole seconds, however many spans there are.
+    """
+    hours = F.sequence(F.unix_seconds(floor_to(F.col(start), HOUR)), F.unix_seconds(F.col(end)), F.lit(HOUR).cast("long"))
+    parts = spans.select(start, end, F.explode(hours).alias("_h")).withColumn("hour", F.timestamp_seconds("_h"))
+    begins = F.struct(F.greatest(start, "hour").alias("t"), F.lit(1).alias("begun"), F.lit(0).alias("ended"))
+    ends = F.struct(F.col(end).alias("t"), F.lit(0).alias("begun"), F.lit(1).alias("ended"))
+    events = parts.select("hour", F.inline(F.array(begins, ends))).filter(F.col("t") < F.timestamp_seconds(F.unix_seconds("hour") + HOUR))
+    moments = events.groupBy("hour", "t").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+    so_far = Window.partitionBy("hour").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    # A span that ends at a moment is still under way then.
+    under_way = F.sum(F.col("begun") - F.col("ended")).over(so_far) + F.col("ended")
+    return moments.withColumn("_n", under_way).groupBy("hour").agg(
+        F.sum("begun").alias("n"), F.max("_n").alias("peak"), F.min_by("t", F.struct(-F.col("_n"), "t")).alias("peak_at")
+    )
+
+
 def sessionize(
     df: DataFrame,
     client: str = "client",

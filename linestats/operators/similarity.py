@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linestats.operators.aggregate import best_of_each
+
 PART = 256
 
 
@@ -37,3 +39,24 @@ def most_similar(sets: DataFrame, item: str, member: str) -> DataFrame:
     score = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
     ways = F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("other")), F.struct(F.col("b").alias("item"), F.col("a").alias("other")))
     return pairs.select(F.inline(ways), "n_both", score.alias("score"))
+
+
+def closest(sets: DataFrame, item: str, member: str, k: int) -> DataFrame:
+    """The ``k`` most similar others of each item: ``item, rank, other, n_both, score``.
+    Ties go to the smaller one."""
+    return best_of_each(most_similar(sets, item, member), "item", [F.col("score").desc(), F.col("other").asc()], k)
+
+
+def recommend(sets: DataFrame, similar: DataFrame, item: str, member: str, k: int) -> DataFrame:
+    """Up to ``k`` items for each member that has them not yet: ``member, rank, item, score``.
+
+    ``similar`` is what ``closest`` returns. An item's score is the sum of its scores in the
+    lists of all items the member has, to 6 decimals; ties go to the smaller item. What a
+    member has goes into the same sum as a mark, which saves a second join.
+    """
+    own = sets.select(F.col(member).alias("member"), F.col(item).alias("item")).dropna().distinct()
+    found = own.join(similar.select("item", "other", "score"), "item").select("member", F.col("other").alias("item"), "score", F.lit(False).alias("has"))
+    rows = found.union(own.select("member", "item", F.lit(0.0), F.lit(True)))
+    scored = rows.groupBy("member", "item").agg(F.round(F.sum("score"), 6).alias("score"), F.max("has").alias("has")).filter("NOT has")
+    best = best_of_each(scored, "member", [F.col("score").desc(), F.col("item").asc()], k)
+    return best.select("member", "rank", "item", "score")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linestats.functions.keyed import keyed_code
 from linestats.functions.weblog import access_fields, agent_attributes, attribute, quoted_field
 from linestats.operators.aggregate import count_by_key
 from linestats.operators.quarantine import well_formed
@@ -98,6 +99,21 @@ def once_per_line(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def shareable_requests(df: DataFrame, key: bytes, line: str = "line") -> DataFrame:
+    """Requests fit for outsiders: ``line_id, client_code, event_time, method, page,
+    status, bytes, browser``, one row for each ``line_id``.
+
+    A code stands for the client's address (see ``linestats.functions.keyed``); whoever
+    lacks ``key`` can't find the address, not even by trying all of them. Referers and
+    query strings are left out, and so are malformed lines, which can't be cleaned safely.
+    """
+    page = F.concat("host", F.substring_index("path", "?", 1)).alias("page")
+    rows = with_browser(request_rows(df.select("line_id", line), line))
+    once = once_per_line(rows.select("line_id", "client", "event_time", "method", page, "status", "bytes", "browser"))
+    code = keyed_code(df.sparkSession, F.col("client"), key).alias("client_code")
+    return once.select("line_id", code, "event_time", "method", "page", "status", "bytes", "browser")
+
+
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per ``key``; rows sharing a key are copies of one line.
 

@@ -17,7 +17,7 @@ from linestats.functions.text import is_blank
 from linestats.operators.aggregate import count_by_key, maximum_before, top_k
 from linestats.operators.models import agent_examples, classify_agents, cluster_clients, train_agent_classifier
 from linestats.operators.graph import connected_components, pagerank
-from linestats.operators.sessions import sessionize, visit_ends
+from linestats.operators.sessions import most_at_once, sessionize, visit_ends, visit_spans
 from linestats.operators.sketches import approx_distinct_by, quantiles_by
 from linestats.operators.text import record_audit
 from linestats.operators.weblog import (
@@ -268,6 +268,27 @@ def response_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return quantiles_by(values, "host", "seconds", {"p50": 50, "p95": 95, "p99": 99})
 
 
+def client_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many clients come back: ``first_day, days_later, n_clients, share``.
+
+    A client belongs to the first day it is seen on, at UTC+8; ``share`` is the part of
+    that day's new clients seen again ``days_later`` days after it. Requests are reduced
+    to one row for each client and day before anything else.
+    """
+    day = day_at_offset(F.col("event_time"), LOCAL_OFFSET_HOURS).alias("day")
+    seen = _parsed(spark, tables).select("client", day).distinct()
+    seen = seen.withColumn("first_day", F.min("day").over(Window.partitionBy("client")))
+    back = count_by_key(seen.withColumn("days_later", F.date_diff("day", "first_day")), ["first_day", "days_later"], "n_clients")
+    # All clients of a first day are there on that day, and never more later.
+    return back.withColumn("share", F.col("n_clients") / F.max("n_clients").over(Window.partitionBy("first_day")))
+
+
+def concurrent_visits(spark: SparkSession, tables: str, gap_seconds: int = 1800) -> DataFrame:
+    """The most visits under way at once in every hour: ``hour, n_visits, peak, peak_at``.
+    Visits are those of ``client_sessions``, with both ends included."""
+    visits = visit_spans(_parsed(spark, tables), "client", "event_time", gap_seconds)
+    return most_at_once(visits, "session_start", "session_end").withColumnRenamed("n", "n_visits")
+
 
 def client_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1800) -> DataFrame:
     """Visits per client over distinct line_ids: ``client, session_start,
@@ -559,6 +580,26 @@ SELECT page, CAST(count_if(place = 1) AS BIGINT) AS n_entries, CAST(count_if(pla
 FROM placed WHERE place IN (1, n) GROUP BY page
 """
 
+CONCURRENT_VISITS_SQL = VISITS_SQL_CTE + """
+, visits AS (SELECT min(event_time) AS a, max(event_time) AS z FROM numbered GROUP BY client, sess)
+, hours AS (
+    SELECT unnest(generate_series(date_trunc('hour', a), date_trunc('hour', z), INTERVAL 1 HOUR)) AS hour, a, z FROM visits
+), moments AS (SELECT DISTINCT hour, greatest(a, hour) AS t FROM hours)
+, busy AS (
+    SELECT m.hour, m.t, count(*) AS n FROM moments m JOIN hours h ON h.hour = m.hour AND h.a <= m.t AND h.z >= m.t GROUP BY ALL
+), totals AS (SELECT hour, count(*) AS n_visits FROM hours GROUP BY hour)
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n DESC, t) AS r FROM busy)
+SELECT hour, n_visits, n AS peak, t AS peak_at FROM ranked JOIN totals USING (hour) WHERE r = 1
+"""
+
+RETENTION_SQL = REQUESTS_SQL_CTE + """
+, seen AS (SELECT DISTINCT client, CAST(event_time + INTERVAL 8 HOUR AS DATE) AS day FROM requests)
+, firsts AS (SELECT client, min(day) AS first_day FROM seen GROUP BY client)
+, sizes AS (SELECT first_day, count(*) AS size FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS n_clients, count(*) / any_value(size) AS share
+FROM seen JOIN firsts USING (client) JOIN sizes USING (first_day) GROUP BY first_day, day
+"""
+
 REFERRAL_EDGES_SQL = REQUESTS_SQL_CTE + r"""
 , once AS (SELECT DISTINCT ON (line_id) host, path, referer FROM requests)
 SELECT split_part(regexp_replace(referer, '^https?://', ''), '?', 1) AS src,

@@ -7,6 +7,8 @@ checkpoint folder, and returns the written result read back as a DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +113,21 @@ def distinct_log_written(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def shared_log_written(spark: SparkSession, tables: str, key: bytes | None = None) -> DataFrame:
+    """The request log for outsiders, as written by the job. Without ``key`` a new
+    one is drawn and forgotten, so that nobody can tie codes to clients any more."""
+    out = fresh_path(spark, "shared-log")
+    jobs.shared_log_job(spark, _table(tables, "access_log"), out, key or secrets.token_bytes(32))
+    return spark.read.parquet(out)
+
+
+def recommendations_written(spark: SparkSession, tables: str) -> DataFrame:
+    """Movies recommended to every user, as written by the job."""
+    out = fresh_path(spark, "recommendations")
+    jobs.movie_recommendations_job(spark, _table(tables, "movie_ratings"), out)
+    return spark.read.parquet(out)
+
+
 def incremental_load_result(spark: SparkSession, tables: str) -> DataFrame:
     """The request table after two loads of the same log: the second adds nothing."""
     target = fresh_path(spark, "incremental-load")

@@ -13,6 +13,8 @@ lines apart:
 * ``request_table_job``, ``ratings_table_job``, ``sales_table_job``,
   ``movie_key_table_job``, ``agent_table_job``: typed Parquet tables;
 * ``distinct_log_job``: the log without re-sent copies;
+* ``shared_log_job``: requests for outsiders, with codes in place of client addresses;
+* ``movie_recommendations_job``: up to ten movies for every user;
 * ``incremental_log_load``: merge not-yet-loaded lines into a request table;
 * ``snapshot_job``: the newest version of every stored file path.
 
@@ -30,6 +32,7 @@ import argparse
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +40,9 @@ from pyspark.sql import functions as F
 from linestats.operators.aggregate import count_by_key, sum_by_key
 from linestats.operators.quarantine import check_mode, malformed, well_formed
 from linestats.operators.records import BRAND_ROUTES, route_by_key, with_field, with_rating_fields, with_sales_fields
+from linestats.operators.similarity import closest, recommend
 from linestats.operators.text import drop_blank, file_word_count, word_count
-from linestats.operators.weblog import REQUEST_COLUMNS, distinct_lines, with_browser, with_request_fields, with_user_agent
+from linestats.operators.weblog import REQUEST_COLUMNS, distinct_lines, shareable_requests, with_browser, with_request_fields, with_user_agent
 from linestats.sources.files import check_target, overwrite_pairs, read_lines, write_pairs, write_routed
 from linestats.sources.scratch import staged
 
@@ -210,6 +214,28 @@ def distinct_log_job(spark: SparkSession, input_path: str, output: str) -> None:
     distinct_lines(spark.read.parquet(input_path)).write.mode("overwrite").parquet(output)
 
 
+def shared_log_job(spark: SparkSession, input_path: str, output: str, key: bytes) -> None:
+    """Write a copy of the request log for outsiders, replacing an earlier one.
+
+    ``key`` decides the codes that stand for client addresses: keep it secret, and use
+    it again where codes must match those of an earlier copy. There is no quarantine, as
+    malformed lines may hold addresses anywhere.
+    """
+    check_target(spark, output, [input_path])
+    shareable_requests(spark.read.parquet(input_path), key).write.mode("overwrite").parquet(output)
+
+
+def movie_recommendations_job(spark: SparkSession, input_path: str, output: str, k: int = 10) -> None:
+    """Write up to ``k`` movies that each user hasn't rated, by the ten movies most
+    similar to each one they have: ``user_id, rank, movie_id, score``."""
+    check_target(spark, output, [input_path])
+    typed = with_rating_fields(spark.read.parquet(input_path).select("line")).filter("reason IS NULL")
+    with staged(typed.select("user_id", "movie_id").distinct(), "rated") as rated:
+        with staged(closest(rated, "movie_id", "user_id", 10), "similar") as similar:
+            lists = recommend(rated, similar, "movie_id", "user_id", k)
+            lists.toDF("user_id", "rank", "movie_id", "score").write.mode("overwrite").parquet(output)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -285,6 +311,8 @@ JOBS = {
     "movie-key-table": lambda s, a: movie_key_table_job(s, a.input, a.output, a.on_error, a.quarantine),
     "agent-table": lambda s, a: agent_table_job(s, a.input, a.output, a.on_error, a.quarantine),
     "distinct-log": lambda s, a: distinct_log_job(s, a.input, a.output),
+    "shared-log": lambda s, a: shared_log_job(s, a.input, a.output, Path(a.key_file).read_bytes()),
+    "movie-recommendations": lambda s, a: movie_recommendations_job(s, a.input, a.output),
     "incremental-load": lambda s, a: incremental_log_load(s, a.input, a.output, a.quarantine),
     "snapshot": lambda s, a: snapshot_job(s, a.input, a.output),
 }
@@ -298,12 +326,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="table", choices=["table", "text"])
     parser.add_argument("--on-error", dest="on_error", default="quarantine", choices=["fail", "quarantine", "drop"])
     parser.add_argument("--quarantine", default=None)
+    parser.add_argument("--key-file", dest="key_file", help="shared-log: file whose bytes are the secret key")
     parser.add_argument("--replace", action="store_true", help="word-count: replace earlier output")
     parser.add_argument("--index", type=int, default=1, help="movie-field-count: the field to count, from 0")
     parser.add_argument("--quote", type=int, default=7, help="browser-count: the double quote before the agent")
     parser.add_argument("--combined", action="store_true", help="browser-count: also take lines without a host field")
     parser.add_argument("--skip-blank", dest="skip_blank", action="store_true", help="browser-count: leave blank lines out")
     args = parser.parse_args(argv)
+    if args.job == "shared-log" and not args.key_file:
+        parser.error("shared-log needs --key-file")
     spark = SparkSession.builder.appName(f"linestats-{args.job}").getOrCreate()
     JOBS[args.job](spark, args)
 

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linestats.operators.aggregate import best_of_each, count_by_key, top_k
+from linestats.operators.aggregate import count_by_key, top_k
 from linestats.operators.records import rating_summary, with_field, with_rating_fields
-from linestats.operators.similarity import most_similar
+from linestats.operators.similarity import closest
 from linestats.operators.sketches import count_min_estimates
 from linestats.sources.files import read_table
 
@@ -95,9 +95,8 @@ def similar_movies(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     ``n_both`` users rated both, and ``score`` is their share of those who rated either.
     Repeated ratings count once and their values don't matter. Ties go to the smaller id.
     """
-    pairs = most_similar(typed_ratings(spark, tables), "movie_id", "user_id").toDF("movie_id", "similar_id", "n_both", "score")
-    best = best_of_each(pairs, "movie_id", [F.col("score").desc(), F.col("similar_id").asc()], k)
-    return best.select("movie_id", "rank", "similar_id", "n_both", "score")
+    best = closest(typed_ratings(spark, tables), "movie_id", "user_id", k)
+    return best.select(F.col("item").alias("movie_id"), "rank", F.col("other").alias("similar_id"), "n_both", "score")
 
 
 # SQL for DuckDB over a view named ``movie_ratings``, stating
@@ -156,7 +155,7 @@ MOVIE_SUMMARY_SQL = RATINGS_SQL_CTE + (
     "FROM ratings GROUP BY movie_id"
 )
 
-SIMILAR_MOVIES_SQL = RATINGS_SQL_CTE + """
+SIMILAR_SQL_CTE = RATINGS_SQL_CTE + """
 , rated AS (SELECT DISTINCT movie_id, user_id FROM ratings)
 , sizes AS (SELECT movie_id, count(*) AS size FROM rated GROUP BY movie_id)
 , pairs AS (
@@ -165,8 +164,22 @@ SIMILAR_MOVIES_SQL = RATINGS_SQL_CTE + """
 ), scored AS (
     SELECT p.*, n_both / (a.size + b.size - n_both) AS score
     FROM pairs p JOIN sizes a ON a.movie_id = p.movie_id JOIN sizes b ON b.movie_id = p.similar_id
+), similar_movies AS (
+    SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_id, n_both, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, similar_id) AS rank FROM scored
+    ) WHERE rank <= 10
 )
-SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_id, n_both, score FROM (
-    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, similar_id) AS rank FROM scored
-) WHERE rank <= 10
+"""
+
+SIMILAR_MOVIES_SQL = SIMILAR_SQL_CTE + "SELECT * FROM similar_movies"
+
+RECOMMENDATIONS_SQL = SIMILAR_SQL_CTE + """
+, found AS (
+    SELECT user_id, similar_id AS movie_id, round(sum(score), 6) AS score
+    FROM rated JOIN similar_movies USING (movie_id) GROUP BY ALL
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS INTEGER) AS rank
+    FROM found ANTI JOIN rated USING (user_id, movie_id)
+)
+SELECT user_id, rank, movie_id, score FROM ranked WHERE rank <= 10
 """

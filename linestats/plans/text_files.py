@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from linestats.functions.text import file_lines, normalized_words
 from linestats.operators import text as T
 from linestats.operators.aggregate import best_of_each, byte_order_position, count_by_key, top_k
+from linestats.operators.phrases import neighbouring_words, phrases
 from linestats.operators.sketches import heavy_hitters, approx_distinct_total
+from linestats.operators.versions import line_changes
 from linestats.sources.files import read_table
 
 TABLE = "text_files"
@@ -121,6 +123,19 @@ def file_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return best.select("path", "rank", "word", "n", "n_files", "score")
 
 
+def version_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines that each new version of a file added or removed: ``path, file_id,
+    previous_id, line, change``, where ``change`` is how much more often the version
+    holds the line than the one before it."""
+    return line_changes(_files(spark, tables))
+
+
+def word_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Words that follow each other more often than chance explains, over the newest
+    version of each path: ``first, second, n, score``."""
+    return phrases(neighbouring_words(_current_files(spark, tables)))
+
+
 def folded_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts ignoring case and punctuation at word edges: ``word, n``."""
     return T.normalized_word_count(_files(spark, tables).select("content"))
@@ -239,6 +254,18 @@ MANIFEST_SQL = LINES_SQL_CTE.replace("SELECT file_id, path,\n", "SELECT file_id,
     "CAST(len(ls) AS BIGINT) AS n_lines FROM split_lines"
 )
 
+VERSION_CHANGES_SQL = LINES_SQL_CTE + """
+, versions AS (
+    SELECT path, file_id, lag(file_id) OVER (PARTITION BY path ORDER BY modified_at NULLS FIRST, file_id) AS previous_id
+    FROM text_files
+), roles AS (
+    SELECT *, file_id AS source, 1 AS way FROM versions WHERE previous_id IS NOT NULL
+    UNION ALL SELECT *, previous_id, -1 FROM versions WHERE previous_id IS NOT NULL
+)
+SELECT r.path, r.file_id, r.previous_id, l.line, CAST(sum(way) AS BIGINT) AS change
+FROM roles r JOIN lines l ON l.file_id = r.source GROUP BY ALL HAVING sum(way) <> 0
+"""
+
 VOCABULARY_SQL = LINES_SQL_CTE + (
     "SELECT count(*) AS n_tokens, CAST(count(DISTINCT word) AS DOUBLE) AS n_words_est FROM tokens"
 )

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from linestats.plans import access_log, ratings, sales, text_files
+from linestats.plans import access_log, job_runs, ratings, sales, text_files
 from tests.conftest import assert_same
 
 CASES = [
@@ -61,6 +61,10 @@ CASES = [
     (access_log.late_lines_by_collector, access_log.LATE_LINES_SQL),
     (access_log.client_sessions, access_log.SESSIONS_SQL),
     (access_log.entry_exit_pages, access_log.ENTRY_EXIT_SQL),
+    (access_log.client_retention, access_log.RETENTION_SQL),
+    (access_log.concurrent_visits, access_log.CONCURRENT_VISITS_SQL),
+    (text_files.version_changes, text_files.VERSION_CHANGES_SQL),
+    (job_runs.recommendations_written, ratings.RECOMMENDATIONS_SQL),
     (access_log.referral_edges, access_log.REFERRAL_EDGES_SQL),
 ]
 

@@ -4,6 +4,7 @@ version of the same rule, on the odd tables and on rows built here."""
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections import Counter
 
@@ -65,3 +66,30 @@ def test_file_keywords_match_python(spark, odd):
     got = sorted(tuple(r) for r in text_files.file_keywords(spark, odd).collect())
     assert [g[:5] for g in got] == [w[:5] for w in sorted(want)]
     assert all(abs(g[5] - w[5]) < 2e-6 for g, w in zip(got, sorted(want)))
+
+
+def test_word_phrases_match_python(spark, sf001):
+    newest = {}
+    for f in pq.read_table(f"{sf001}/text_files.parquet").to_pylist():
+        order = (f["modified_at"] is not None, f["modified_at"] or 0, f["file_id"])
+        if f["path"] not in newest or order > newest[f["path"]][0]:
+            newest[f["path"]] = (order, f["content"])
+    pairs = Counter()
+    for _, content in newest.values():
+        for line in re.split("\r\n|\r|\n", content or ""):
+            words = _words(line)
+            pairs.update(zip(words, words[1:]))
+    firsts, seconds, total = Counter(), Counter(), sum(pairs.values())
+    for (a, b), n in pairs.items():
+        firsts[a] += n
+        seconds[b] += n
+    want = {}
+    for (a, b), n in pairs.items():
+        f, s = firsts[a], seconds[b]
+        cells = [(n, f * s), (f - n, f * (total - s)), (s - n, (total - f) * s), (total - f - s + n, (total - f) * (total - s))]
+        score = 2 * sum(o * math.log(o * total / e) for o, e in cells if o)
+        if n >= 2 and n * total > f * s and score >= 10.83:
+            want[a, b] = (n, score)
+    got = {(r.first, r.second): (r.n, r.score) for r in text_files.word_phrases(spark, sf001).collect()}
+    assert got.keys() == want.keys() and want
+    assert all(got[p][0] == want[p][0] and abs(got[p][1] - want[p][1]) < 1e-6 * want[p][1] for p in want)
