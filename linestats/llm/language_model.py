@@ -44,18 +44,34 @@ def word_classes(words: Words) -> np.ndarray:
     return (mix(last << np.uint64(8) | before.astype(np.uint64)) % np.uint64(END)).astype(np.int64)
 
 
-def _step(m: Model, h: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, ...]:
-    x, u = m.enter[c], h @ m.recur
-    gates = 1 / (1 + np.exp(-(x[:, : 2 * STATE] + u[:, : 2 * STATE])))
-    z, r = gates[:, :STATE], gates[:, STATE:]
-    n = np.tanh(x[:, 2 * STATE :] + r * u[:, 2 * STATE :])
-    return n + z * (h - n), z, r, n, u[:, 2 * STATE :]
+def _step(m: Model, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The next state from the last one and the input weights of the words, and the
+    gates that led to it."""
+    u = h @ m.recur
+    gates = np.tanh(0.5 * (x[:, : 2 * STATE] + u[:, : 2 * STATE]))
+    gates *= 0.5
+    gates += 0.5
+    z, r, u = gates[:, :STATE], gates[:, STATE:], u[:, 2 * STATE :]
+    n = np.tanh(x[:, 2 * STATE :] + r * u)
+    return n + z * (h - n), z, r, n, u
+
+
+def _log_shares(m: Model, states: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each class's probability after its state."""
+    y = states @ m.leave
+    y += m.offset
+    y -= y.max(1, keepdims=True)
+    own = y[np.arange(len(y)), classes]
+    return own - np.log(np.exp(y, out=y) @ np.ones(CLASSES, np.float32))
 
 
-def _log_shares(m: Model, states: np.ndarray) -> np.ndarray:
-    y = states @ m.leave + m.offset
-    y -= y.max(1, keepdims=True)
-    return y - np.log(np.exp(y).sum(1, keepdims=True))
+def _sums_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each class."""
+    order = np.argsort(classes, kind="stable")
+    found, first = np.unique(classes[order], return_index=True)
+    out = np.zeros((CLASSES, rows.shape[1]), np.float32)
+    out[found] = np.add.reduceat(rows[order], first)
+    return out
 
 
 def train(texts: list[np.ndarray], passes: int = 2, streams: int = 64, window: int = 16, seed: int = 3, start: Model | None = None) -> Model:
@@ -71,32 +87,43 @@ def train(texts: list[np.ndarray], passes: int = 2, streams: int = 64, window: i
     streams = max(1, min(streams, len(words) // window))
     words = words[: len(words) // streams * streams].reshape(streams, -1)
     moments = [[np.zeros_like(w) for w in m] for _ in range(2)]
+    ones = np.ones(CLASSES, np.float32)
     t = 0
     for _ in range(passes):
         h = np.zeros((streams, STATE), np.float32)
         for lo in range(0, words.shape[1], window):
-            c = words[:, lo : lo + window].T
-            states, kept = [], []
-            for row in c:
-                states.append(h)
-                h, *gates = _step(m, h, row)
+            c = np.ascontiguousarray(words[:, lo : lo + window].T)
+            size = c.size
+            inputs, goes_on = m.enter[c], (c != END)[:, :, None].astype(np.float32)
+            states, kept = np.empty((len(c), streams, STATE), np.float32), []
+            for k in range(len(c)):
+                states[k] = h
+                h, *gates = _step(m, h, inputs[k])
                 kept.append(gates)
-                h = h * (row != END)[:, None]
-            flat = np.concatenate(states)
-            off = np.exp(_log_shares(m, flat))
-            off[np.arange(len(off)), c.ravel()] -= 1
-            off /= len(off)
-            grads = [np.zeros_like(m.enter), np.zeros_like(m.recur), flat.T @ off, off.sum(0)]
-            back, out = np.zeros_like(h), (off @ m.leave.T).reshape(len(c), streams, STATE)
+                h *= goes_on[k]
+            flat = states.reshape(size, STATE)
+            off = flat @ m.leave
+            off += m.offset
+            off -= off.max(1, keepdims=True)
+            np.exp(off, out=off)
+            off *= (1 / (size * (off @ ones)))[:, None]
+            off[np.arange(size), c.ravel()] -= np.float32(1 / size)
+            out = (off @ m.leave.T).reshape(states.shape)
+            # What the sums before the gates (dx) and the recurrent part of them (du) add to the loss.
+            dx, du = (np.empty((len(c), streams, 3 * STATE), np.float32) for _ in range(2))
+            back = np.zeros_like(h)
             for k in range(len(c) - 1, -1, -1):
                 z, r, n, u = kept[k]
-                back = back * (c[k] != END)[:, None]
-                dn = back * (1 - z) * (1 - n * n)
-                dx = np.hstack([back * (states[k] - n) * z * (1 - z), dn * u * r * (1 - r), dn])
-                du = np.hstack([dx[:, : 2 * STATE], dn * r])
-                np.add.at(grads[0], c[k], dx)
-                grads[1] += states[k].T @ du
-                back = back * z + du @ m.recur.T + out[k]
+                back *= goes_on[k]
+                rest = back * (1 - z)
+                dn = rest * (1 - n * n)
+                dx[k, :, :STATE] = rest * (states[k] - n) * z
+                dx[k, :, STATE : 2 * STATE] = dn * u * r * (1 - r)
+                dx[k, :, 2 * STATE :] = dn
+                du[k, :, : 2 * STATE] = dx[k, :, : 2 * STATE]
+                du[k, :, 2 * STATE :] = dn * r
+                back = back * z + du[k] @ m.recur.T + out[k]
+            grads = [_sums_by_class(c.ravel(), dx.reshape(size, -1)), flat.T @ du.reshape(size, -1), flat.T @ off, off.sum(0)]
             t += 1
             for w, g, a, b in zip(m, grads, *moments):
                 a += 0.1 * (g - a)
@@ -122,10 +149,9 @@ def class_scores(m: Model, texts: list[np.ndarray], together: int = 512, window:
                 states.append(h[:n])
                 seen.append(c)
                 owner.append(np.arange(n))
-                h = _step(m, h[:n], c)[0]
-            near = _log_shares(m, np.concatenate(states))
-            c, owner = np.concatenate(seen), np.concatenate(owner)
-            out[group] += np.bincount(owner, near[np.arange(len(c)), c], len(group))
+                h = _step(m, h[:n], m.enter[c])[0]
+            near = _log_shares(m, np.concatenate(states), np.concatenate(seen))
+            out[group] += np.bincount(np.concatenate(owner), near, len(group))
     return out
 
 
