@@ -74,7 +74,7 @@ def _sums_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(texts: list[np.ndarray], passes: int = 2, streams: int = 64, window: int = 16, seed: int = 3, start: Model | None = None) -> Model:
+def train(texts: list[np.ndarray], passes: int = 2, streams: int = 64, window: int = 8, seed: int = 3, start: Model | None = None) -> Model:
     """Fit by backpropagation through windows of ``window`` words, over parallel
     streams whose states carry on from window to window, from ``start`` if given."""
     rng = np.random.default_rng(seed)
