@@ -5,8 +5,9 @@ plan has the same size for any number of documents. Lengths are grouped into
 classes, and a linear program over all ways to fill one sequence (its
 configurations) is solved by multiplicative weights: classes that are covered
 least get the highest prices, and a knapsack finds the configuration worth
-most. Its solution is rounded down; what remains fills the gaps, best fit first,
-and then further sequences.
+most. Its solution is rounded down, and a sequence whose pieces are shorter than their
+classes is topped up with the longest that fit. What remains fills the last gaps, best
+fit first, and then further sequences.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ _SIDES = np.full(256, 9, np.uint8)
 _SIDES[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")] = 2
 _SIDES[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = 1
 
-CLASSES = 40
+CLASSES = 100
 ROUNDS = 250
 
 
@@ -73,12 +74,11 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
     left = {n: c for n, c in histogram.items() if c > 0}
     kinds: list[tuple[int, list[int]]] = [(left.pop(capacity), [capacity])] if capacity in left else []
     sizes = np.array(sorted(left))
-    large = sizes[sizes > capacity // 5]
-    if len(large):
+    if len(sizes):
         # classes of about equal token mass, each as long as its longest piece
-        mass = np.cumsum([n * left[n] for n in large.tolist()])
+        mass = np.cumsum([n * left[n] for n in sizes.tolist()])
         label = np.minimum((mass - 1) * CLASSES // mass[-1], CLASSES - 1).astype(int)
-        members = [large[label == k].tolist() for k in np.unique(label)]
+        members = [sizes[label == k].tolist() for k in np.unique(label)]
         counts = np.array([sum(left[n] for n in m) for m in members], float)
         for config, times in configurations(np.array([m[-1] for m in members]), counts, capacity):
             wanted = int(times)
@@ -92,6 +92,12 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
                         n -= m
                 if not taken:
                     break
+                # pieces shorter than their class leave room for others
+                room = capacity - sum(taken)
+                for size in sizes[: bisect.bisect_right(sizes, room)][::-1].tolist():
+                    m = max(0, min(room // size, left[size] - taken.count(size)))
+                    taken += [size] * m
+                    room -= m * size
                 often = min([wanted, *(left[s] // taken.count(s) for s in set(taken))])
                 kinds.append((often, sorted(taken, reverse=True)))
                 for s in taken:

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from linestats.llm.packing import pack_documents, pack_pieces, plan_sequences
+from linestats.llm import packing
+from linestats.llm.packing import configurations, pack_documents, pack_pieces, plan_sequences
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -44,6 +45,21 @@ def test_plan_holds_every_piece_and_is_tight(seed):
     assert sum(often for often, _ in kinds) <= 1.02 * least + 2
 
 
+def test_program_plans_short_pieces_too(monkeypatch):
+    planned = []
+
+    def seen(lengths, counts, capacity):
+        planned.append(counts.sum())
+        return configurations(lengths, counts, capacity)
+
+    monkeypatch.setattr(packing, "configurations", seen)
+    rng = random.Random(9)
+    histogram = {n: rng.randint(1, 900) for n in range(3, 400)}
+    kinds = plan_sequences(histogram, 4096)
+    assert planned == [sum(histogram.values())]
+    assert sum(often for often, _ in kinds) <= 1.01 * sum(n * c for n, c in histogram.items()) / 4096 + 1
+
+
 def test_documents_keep_their_tokens(spark):
     rng = random.Random(2)
     texts = [None, "", " ", "Hello, World's 12 <|endoftext|> end", "<|ENDOFTEXT|> É é ΑΣ x　y", "naïve 东京 " * 3000]
