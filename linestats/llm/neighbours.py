@@ -34,13 +34,13 @@ def _edges(node: np.ndarray, other: np.ndarray, near: np.ndarray) -> pa.RecordBa
 
 def _best(nodes: np.ndarray, near: np.ndarray, k: int) -> pa.RecordBatch:
     """The ``k`` best partners of every node, from groups (first axis) of nodes
-    and their similarities; ids under 0 are padding."""
-    near = np.where((nodes[:, None, :] < 0) | (nodes[:, :, None] == nodes[:, None, :]), -np.inf, near)
+    and their similarities."""
+    near = np.where(nodes[:, :, None] == nodes[:, None, :], -np.inf, near)
     k = min(k, near.shape[2])
     top = np.argpartition(-near, k - 1, axis=2)[:, :, :k]
     value = np.take_along_axis(near, top, 2)
     other = np.take_along_axis(np.broadcast_to(nodes[:, None, :], near.shape), top, 2)
-    good = np.isfinite(value) & (nodes[:, :, None] >= 0)
+    good = np.isfinite(value)
     return _edges(np.broadcast_to(nodes[:, :, None], value.shape)[good], other[good], value[good])
 
 
@@ -135,7 +135,8 @@ def nearest_neighbours(
     """The ``k`` rows of ``vectors`` nearest by cosine to each row named in
     ``queries``, without itself: ``query_id, rank, id_col, score``.
 
-    ``queries`` holds ids of ``vectors``; ids are whole numbers of 0 or more and unique. Scores
+    ``queries`` holds ids of ``vectors``; ids are whole numbers. Of several
+    vectors with one id, the smallest by its components counts. Scores
     are in double precision on the given vectors; ties go to the smaller id. Vectors that
     are null, zero, hold null or non-finite values, or differ in length from most,
     take no part, neither do null ids. ``degree`` neighbours are kept for each vector,
@@ -143,10 +144,10 @@ def nearest_neighbours(
     graph is done when a round changes at most the share ``settled`` of its edges.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).filter("id >= 0")
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).filter("id IS NOT NULL")
     rows = rows.filter(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0))
     usual = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.filter(F.size("v") == (usual.n if usual else 0)).dropDuplicates(["id"])
+    rows = rows.filter(F.size("v") == (usual.n if usual else 0)).groupBy("id").agg(F.min("v").alias("v"))
     copies = Window.partitionBy("v").orderBy("id")
     first = rows.withColumn("_r", F.row_number().over(copies)).filter(F.col("_r") <= k + 1)
     members = first.groupBy("v").agg(F.min("id").alias("node"), F.collect_list("id").alias("ids")).checkpoint()

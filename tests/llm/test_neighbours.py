@@ -38,6 +38,13 @@ def test_poor_first_edges_are_made_good(spark):
     assert sum(r.vec_id in exact[r.query_id] for r in found) / (5 * len(exact)) >= 0.8
 
 
+def test_negative_and_repeated_ids(spark):
+    rows = [(-50, [1.0, 0.1]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0]), (7, [0.1, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, df).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == [(-50, 1, 7), (-50, 2, 0), (0, 1, 7), (0, 2, -50), (7, 1, 0), (7, 2, -50)]
+
+
 def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0])], "vec_id long, embedding array<double>")
     got = nearest_neighbours(df, df).collect()
