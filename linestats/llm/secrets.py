@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestats.llm.words import blocks, find_words, text_bytes
+from linestats.sources.scratch import staged
 
 #: Kinds of findings, in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "model")
@@ -121,21 +122,25 @@ def scores(net: Network, seen: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(seen: np.ndarray, secret: np.ndarray, recall: float, steps: int = 600, seed: int = 11) -> Network:
-    """Fit the network on two thirds of the rows by gradient steps; the rest sets
-    the least score: half-way (in log odds) between the highest of the other strings and
-    the score that finds the share ``recall`` of the secrets, never above that."""
+def _odds(share: np.ndarray) -> np.ndarray:
+    return np.log(np.clip(share, 1e-9, 1 - 1e-9) / np.clip(1 - share, 1e-9, 1))
+
+
+def train(seen: np.ndarray, secret: np.ndarray, steps: int, start: Network | None = None, seed: int = 11) -> Network:
+    """Fit by gradient steps on 64 secrets and 64 other strings each, from ``start`` if
+    given. There are at least ``steps``, and as many as it takes to use every row."""
     rng = np.random.default_rng(seed)
-    net = Network(rng.normal(0, 0.1, (WIDTH, 129, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), rng.normal(0, 0.1, FILTERS + 1), 0.5)
+    if start:
+        net = start._replace(filters=start.filters.copy(), offsets=start.offsets.copy(), weights=start.weights.copy())
+    else:
+        net = Network(rng.normal(0, 0.1, (WIDTH, 129, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), rng.normal(0, 0.1, FILTERS + 1), 0.5)
     moments = [[np.zeros_like(w) for w in net[:3]] for _ in range(2)]
-    held = np.arange(len(seen)) % 3 == 0
-    if held.all() or not secret[held].any() or not secret[~held].any():
-        held[:] = False
-    groups = [np.flatnonzero(~held & (secret == s)) for s in (True, False)]
-    for t in range(1, steps + 1):
-        pick = np.concatenate([rng.choice(g, 64) for g in groups])
+    groups = [rng.permutation(np.flatnonzero(secret == s)) for s in (True, False)]
+    steps = max(steps, -(-max(map(len, groups)) // 64))
+    order = np.stack([np.resize(g, (steps, 64)) for g in groups], 1).reshape(steps, 128)
+    for t, pick in enumerate(order, 1):
         x, y = seen[pick].copy(), secret[pick]
-        x[: len(x) : 2, :BEFORE] = 32  # half are judged without what stands before them
+        x[rng.random(len(x)) < 0.5, :BEFORE] = 32  # half are judged without what stands before them
         top, where = _pooled(net, x)
         active = np.maximum(top, 0)
         off = 1 / (1 + np.exp(-np.clip(active @ net.weights[1:] + net.weights[0], -30, 30))) - y
@@ -147,17 +152,69 @@ def train(seen: np.ndarray, secret: np.ndarray, recall: float, steps: int = 600,
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             w -= 0.01 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
-    checked = held if held.any() else ~held
-    found, other = (np.sort(scores(net, seen[checked & (secret == s)])) for s in (True, False))
-    odds = lambda p: np.log(np.clip(p, 1e-9, 1 - 1e-9) / np.clip(1 - p, 1e-9, 1))
-    strict = odds(found[int((1 - recall) * len(found))])
-    middle = (strict + odds(other.max(initial=0.01))) / 2
-    return net._replace(least=float(1 / (1 + np.exp(-min(strict, max(0.0, middle))))))
+    return net
+
 
+def _bytes_seen(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), np.uint8).reshape(len(rows), BEFORE + SEEN)
 
-def _fit(documents: DataFrame, text_col: str, most: int, recall: float) -> Network | None:
-    """A network from at most ``most`` findings of the patterns and as many other
-    strings, drawn by hash from those of all documents; None without either."""
+
+def learn(strings: DataFrame, steps: int, together: int = 20_000) -> Network | None:
+    """A network from all ``strings`` (``secret, seen``); None if they are all secrets or
+    all others.
+
+    They are dealt into shares of about ``together``, each learnt in one task. The first
+    share gives a start, from which a network for every share goes on; their weights are
+    averaged.
+    """
+    sizes = {r["secret"]: r["n"] for r in strings.groupBy("secret").agg(F.count("*").alias("n")).collect()}
+    if len(sizes) < 2:
+        return None
+    shares = 1 + sum(sizes.values()) // together
+    # The rarer kind is repeated as often as it takes for every share to have enough of it.
+    times = {s: min(shares, -(-shares * together // (20 * n))) for s, n in sizes.items()}
+    first = F.pmod(F.xxhash64("seen", F.lit(1)), F.lit(shares))
+    turns = F.sequence(F.lit(0), F.when(F.col("secret"), times[True] - 1).otherwise(times[False] - 1))
+    dealt = strings.select("secret", "seen", F.explode(F.transform(turns, lambda i: F.pmod(first + i, F.lit(shares)))).alias("share"))
+    net = None
+    for chosen in ["share = 0", "true"][: min(2, shares)]:
+        start = net
+
+        def fitted(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by([("seen", "ascending"), ("secret", "ascending")])
+            got = train(_bytes_seen(rows["seen"]), rows["secret"].to_numpy(), 1 if start else steps, start)
+            flat = np.concatenate([w.ravel() for w in got[:3]]).astype(np.float64)
+            return pa.table([pa.array(np.arange(len(flat))), pa.array(flat)], ["place", "weight"])
+
+        weights = dealt.filter(chosen).groupBy("share").applyInArrow(fitted, "place long, weight double")
+        means = weights.groupBy("place").agg(F.avg("weight").alias("mean")).toArrow().sort_by("place")["mean"].to_numpy()
+        filters, offsets, out = np.split(means, np.cumsum([WIDTH * 129 * FILTERS, FILTERS]))
+        net = Network(filters.reshape(WIDTH, 129, FILTERS).astype(np.float32), offsets.astype(np.float32), out, 0.5)
+    return net
+
+
+def _least_score(net: Network, strings: DataFrame, recall: float) -> float:
+    """Half-way (in log odds) between the highest score of the other strings and the
+    score that finds the share ``recall`` of the secrets, never above that."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            # Steps of a thousandth keep the table of counts small.
+            steps = np.floor(1000 * _odds(scores(net, _bytes_seen(b.column("seen")))))
+            yield pa.record_batch([b.column("secret"), pa.array(steps.astype(np.int64))], ["secret", "odds"])
+
+    counts = strings.select("secret", "seen").mapInArrow(scored, "secret boolean, odds long").groupBy("secret", "odds").agg(F.count("*").alias("n"))
+    counts = counts.toArrow().sort_by("odds")
+    secret, odds, n = (counts[c].to_numpy() for c in ("secret", "odds", "n"))
+    upto = np.cumsum(n[secret])
+    strict = odds[secret][np.searchsorted(upto, int((1 - recall) * upto[-1]), "right")] / 1000
+    middle = (strict + odds[~secret].max(initial=int(1000 * _odds(np.array(0.01)))) / 1000) / 2
+    return float(1 / (1 + np.exp(-min(strict, max(0.0, middle)))))
+
+
+def _fit(documents: DataFrame, text_col: str, recall: float) -> Network | None:
+    """A network from all findings of the patterns and all other long strings; None
+    without either. Two thirds of them set its weights, the rest its least score."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "text"):
@@ -165,36 +222,38 @@ def _fit(documents: DataFrame, text_col: str, most: int, recall: float) -> Netwo
             yield pa.record_batch([pa.array(s.known[s.owner]), pa.array([r.tobytes() for r in s.seen], pa.binary())], ["secret", "seen"])
 
     strings = documents.select(F.col(text_col).cast("string").alias("text")).mapInArrow(listed, "secret boolean, seen binary").distinct()
-    parts = [strings.filter(F.col("secret") == s).orderBy(F.xxhash64("seen"), "seen").limit(most) for s in (True, False)]
-    got = parts[0].union(parts[1]).toArrow()
-    secret = got["secret"].to_numpy()
-    if secret.all() or not secret.any():
-        return None
-    seen = np.frombuffer(b"".join(got["seen"].to_pylist()), np.uint8).reshape(len(secret), -1)
-    order = np.random.default_rng(5).permutation(len(secret))
-    seen, secret = seen[order], secret[order]
-    # Strings that no pattern covers may be secrets all the same: those that
-    # resemble findings to a network that has not learnt from them are left out.
-    unsure = np.zeros(len(secret), bool)
-    for half in (np.arange(len(secret)) % 2 == k for k in range(2)):
-        if secret[~half].any() and not secret[~half].all():
-            unsure |= half & ~secret & (scores(train(seen[~half], secret[~half], recall, steps=200), seen) >= 0.5)
-    if (secret | unsure).all():
-        return None
-    return train(seen[~unsure], secret[~unsure], recall)
-
-
-def find_secrets(documents: DataFrame, text_col: str = "text", spans_col: str = "spans", most_examples: int = 3000, recall: float = 0.99) -> DataFrame:
+    with staged(strings.withColumn("part", F.pmod(F.xxhash64("seen"), F.lit(6))), "strings") as strings:
+        # Strings that no pattern covers may be secrets all the same: those that
+        # resemble findings to a network that has not learnt from them are left out.
+        others = [learn(strings.filter(F.col("part") % 2 != half), 200) for half in range(2)]
+
+        def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                seen, half, keep = _bytes_seen(b.column("seen")), b.column("part").to_numpy() % 2, np.ones(len(b), bool)
+                for k, net in enumerate(others):
+                    if net:
+                        keep[half == k] = scores(net, seen[half == k]) < 0.5
+                yield b.filter(pa.array(keep | b.column("secret").to_numpy(zero_copy_only=False)))
+
+        with staged(strings.mapInArrow(sure, strings.schema), "examples") as examples:
+            held = examples.filter("part % 3 = 0")
+            net = learn(examples.filter("part % 3 > 0"), 600)
+            if net is None or held.filter("secret").isEmpty():
+                held, net = examples, learn(examples, 600)
+            return net and net._replace(least=_least_score(net, held, recall))
+
+
+def find_secrets(documents: DataFrame, text_col: str = "text", spans_col: str = "spans", recall: float = 0.99) -> DataFrame:
     """All rows and columns of ``documents`` and ``spans_col``: an array of
     (kind, begin, end) in code points, by begin and then kind.
 
     Kinds are ``assign``, ``access`` and ``hex`` for the patterns and ``model``
-    for strings that only the network takes for secrets. The network learns from at
-    most ``most_examples`` findings and as many other strings, and its threshold
-    finds at least the share ``recall`` of held-out findings. Null and
+    for strings that only the network takes for secrets. The network learns from all
+    findings and all other long strings, and its threshold finds at least the share
+    ``recall`` of held-out findings. Null and
     empty texts have no spans. A column already called ``spans_col`` is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(_fit(documents, text_col, most_examples, recall))
+    shared = documents.sparkSession.sparkContext.broadcast(_fit(documents, text_col, recall))
     kept = documents.drop(spans_col)
     schema = kept.withColumn(spans_col, F.lit(None).cast("array<struct<kind:string,begin:bigint,end:bigint>>")).schema
 

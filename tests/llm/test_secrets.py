@@ -5,9 +5,10 @@ import random
 import re
 import time
 
+import numpy as np
 import pyarrow as pa
 
-from linestats.llm.secrets import find_secrets, long_strings, mask_secrets
+from linestats.llm.secrets import BEFORE, SEEN, find_secrets, learn, long_strings, mask_secrets, scores
 
 PATTERNS = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -64,3 +65,15 @@ def test_many_findings_in_one_text_take_linear_time():
     spans = [(41 * i, 2, 41 * i + 40) for i in range(0, 50_000, 2)]
     found = long_strings(pa.array(["short", text]), [[], spans])
     assert found.known.tolist() == [True, False] * 25_000 and time.monotonic() - start < 20
+
+
+def test_network_learns_from_every_string(spark):
+    """The strings are made up: secrets have digits, the others don't."""
+    rng = random.Random(6)
+    rows = [(i % 5 == 0, "".join(rng.choice("0123456789" if i % 5 == 0 else "abcdefghij") for _ in range(BEFORE + SEEN)).encode()) for i in range(600)]
+    net = lambda rows: learn(spark.createDataFrame(rows, "secret boolean, seen binary"), 50, together=100)
+    whole = net(rows)
+    score = scores(whole, np.array([list(seen) for _, seen in rows], np.uint8))
+    assert ((score > 0.5) == [secret for secret, _ in rows]).all()
+    for i in (0, 1, 599):
+        assert not np.array_equal(net(rows[:i] + rows[i + 1 :]).filters, whole.filters)
