@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linestats.functions.clock import floor_to
 from linestats.functions.weblog import UNKNOWN, attribute
+from linestats.sources.scratch import written
 
 CLIENT_FEATURES = ("log_requests", "log_pages", "error_share", "log_agents", "log_hours")
 
@@ -51,8 +52,9 @@ def client_features(requests: DataFrame) -> DataFrame:
 
 def cluster_clients(requests: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """``client, cluster, n, n_pages, n_errors, n_agents, n_hours``: k-means
-    clusters of clients over standardized traffic features."""
-    feats = client_features(requests)
+    clusters of clients over standardized traffic features. These are written once,
+    as scaling, clustering and the result each read them."""
+    feats = written(client_features(requests), "clients")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(CLIENT_FEATURES), outputCol="_raw"),

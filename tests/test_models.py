@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from linestats.operators.models import agent_examples, classify_agents, train_agent_classifier
+from linestats.operators.models import agent_examples, classify_agents, cluster_clients, train_agent_classifier
 from linestats.plans import access_log
 
 
@@ -40,3 +40,19 @@ def test_clusters_one_row_per_client(spark, sf001):
         sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
     busiest = max(rows, key=lambda r: r.n)
     assert sizes[busiest.cluster] < max(sizes.values()) or len(sizes) == 1
+
+
+def test_clustering_reads_the_requests_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    rows = spark.range(2000).selectExpr(
+        "concat('c', id % 50) AS client", "concat('/', id % 7 * (id % 50)) AS path", "CAST(200 + id % 3 * 100 AS int) AS status",
+        "concat('agent', id % 11) AS user_agent", "timestamp_seconds(id * 600) AS event_time",
+    )
+    clusters = cluster_clients(rows.mapInArrow(counted, rows.schema))
+    assert clusters.count() == 50 and read.value == 2000
