@@ -80,12 +80,17 @@ def fit(
     got = rows.mapInArrow(counted, f"_id {kind}, _label double, x binary").toArrow().sort_by("_id")
     if not got.num_rows:
         return np.zeros((FEATURES, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, np.float32)
-    x = np.frombuffer(b"".join(got["x"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    rarity = np.log((1 + len(x)) / (1 + (x > 0).sum(0))).astype(np.float32) + 1
-    x = x * rarity
+    marks = got["_label"].to_numpy().astype(np.float32)
+    # One copy of the sample at a time: the session may have a small driver.
+    x = np.empty((got.num_rows, FEATURES), np.float32)
+    for row, packed in zip(x, got["x"]):
+        row[:] = np.frombuffer(packed.as_buffer(), np.float16)
+    del got
+    rarity = np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
+    x *= rarity
     _, vectors = np.linalg.eigh(x.T @ x)
     projection = (rarity[:, None] * vectors[:, ::-1][:, :dimensions]).astype(np.float32)
-    return projection, _unit(x @ vectors[:, ::-1][:, :dimensions]).astype(np.float32), got["_label"].to_numpy().astype(np.float32)
+    return projection, _unit(x @ vectors[:, ::-1][:, :dimensions]).astype(np.float32), marks
 
 
 def score_quality(
