@@ -16,6 +16,13 @@ from linestats.operators.aggregate import best_of_each
 PART = 256
 
 
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows shuffled by ``keys`` into all of the session's shuffle partitions. Spark
+    would merge those with few bytes, though a task that pairs or sums up their rows
+    needs many times that in memory."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def overlaps(sets: DataFrame, item: str, member: str) -> DataFrame:
     """``a, b, n_both`` for every pair of items (``a < b``) with common members.
     Repeated rows count once; rows without item or member don't count."""
@@ -25,7 +32,8 @@ def overlaps(sets: DataFrame, item: str, member: str) -> DataFrame:
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("item"), "parts"))
     one = dealt.select("member", F.col("part").alias("i"), F.explode(F.expr("sequence(part, parts - 1)")).alias("j"), F.col("item").alias("x"))
     other = dealt.select("member", F.explode(F.expr("sequence(0, part)")).alias("i"), F.col("part").alias("j"), F.col("item").alias("y"))
-    pairs = one.join(other, ["member", "i", "j"]).filter("i < j OR x < y")
+    keys = ["member", "i", "j"]
+    pairs = _spread(one, *keys).join(_spread(other, *keys), keys).filter("i < j OR x < y")
     return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("n_both"))
 
 
@@ -52,11 +60,13 @@ def recommend(sets: DataFrame, similar: DataFrame, item: str, member: str, k: in
 
     ``similar`` is what ``closest`` returns. An item's score is the sum of its scores in the
     lists of all items the member has, to 6 decimals; ties go to the smaller item. What a
-    member has goes into the same sum as a mark, which saves a second join.
+    member has goes into the same sum as a mark, which saves a second join. Rows are summed
+    up only once they are shuffled by member: before, hardly any two belong together, and
+    a task would hold all that its part of the join gives.
     """
     own = sets.select(F.col(member).alias("member"), F.col(item).alias("item")).dropna().distinct()
     found = own.join(similar.select("item", "other", "score"), "item").select("member", F.col("other").alias("item"), "score", F.lit(False).alias("has"))
     rows = found.union(own.select("member", "item", F.lit(0.0), F.lit(True)))
-    scored = rows.groupBy("member", "item").agg(F.round(F.sum("score"), 6).alias("score"), F.max("has").alias("has")).filter("NOT has")
+    scored = _spread(rows, "member").groupBy("member", "item").agg(F.round(F.sum("score"), 6).alias("score"), F.max("has").alias("has")).filter("NOT has")
     best = best_of_each(scored, "member", [F.col("score").desc(), F.col("item").asc()], k)
     return best.select("member", "rank", "item", "score")

@@ -44,3 +44,15 @@ def test_positions_and_maxima_of_one_large_group(spark):
             most[g] = max(v, most.get(g, v))
     assert {r.i: r.position for r in byte_order_position(df, "i", within="g").collect()} == {i: p for i, (p, _) in want.items()}
     assert {r.i: r.before for r in maximum_before(df, "g", [F.col("i")], "v", "before").collect()} == {i: m for i, (_, m) in want.items()}
+
+
+def test_memory_of_a_task_is_bounded_by_the_shuffle_partitions(spark):
+    """Few bytes can make many pairs and scores, so small partitions aren't merged."""
+    sets = spark.range(400).select(F.pmod("id", F.lit(40)).alias("member"), F.pmod(F.xxhash64("id"), F.lit(60)).alias("item"))
+    plan = similarity.overlaps(sets, "item", "member")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    best = similarity.closest(sets, "item", "member", 5)
+    plan = similarity.recommend(sets, best, "item", "member", 5)._jdf.queryExecution().executedPlan().toString()
+    # From the top: the sums come after the shuffle by member, with none before it.
+    above, below = plan.split("REPARTITION_BY_NUM", 1)
+    assert "sum(score" in above and "partial_sum(score" not in below
