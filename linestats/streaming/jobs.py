@@ -30,6 +30,9 @@ PHONE_SALES_SCHEMA = "line_id bigint, source_file string, line string, uploaded_
 MOVIE_RATINGS_SCHEMA = "line_id bigint, source_file string, line string"
 TEXT_FILES_SCHEMA = "file_id bigint, path string, modified_at timestamp_ntz, content string"
 
+#: Shuffle partitions of a stream for each core of the cluster.
+PARTITIONS_PER_CORE = 3
+
 #: Change logs are compacted each time this many batches have been added.
 COMPACT_EVERY = 50
 
@@ -42,10 +45,23 @@ def arrivals(spark: SparkSession, source: str, schema: str, files_per_batch: int
     return reader.parquet(source)
 
 
-def _start(writer, checkpoint: str, continuous: bool) -> StreamingQuery:
+def _start(spark: SparkSession, writer, checkpoint: str, continuous: bool) -> StreamingQuery:
+    """Start a stream with as many shuffle partitions as its cores can use.
+
+    Streams don't merge small partitions, and each one costs several files in every
+    micro-batch, for its state or its part of the output, however few rows it has. So
+    a number meant for large batch queries makes a stream slow. A query takes its
+    settings over when it starts; a restarted one keeps those of its checkpoint.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime="10 seconds") if continuous else writer.trigger(availableNow=True)
-    return writer.start()
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def _finish(queries: list[StreamingQuery], continuous: bool) -> list[StreamingQuery]:
@@ -61,7 +77,7 @@ def _quarantine(bad: DataFrame, path: str, checkpoint: str, continuous: bool) ->
     """Append malformed rows to a Parquet folder; the file sink commits each
     batch exactly once."""
     writer = bad.writeStream.format("parquet").option("path", path).outputMode("append")
-    return _start(writer, checkpoint, continuous)
+    return _start(bad.sparkSession, writer, checkpoint, continuous)
 
 
 def _keep_current(rows: DataFrame, batch_id: int, target: str, key: str) -> None:
@@ -79,7 +95,7 @@ def _keyed(agg: DataFrame, key: str, target: str, checkpoint: str, continuous: b
         _keep_current(batch, batch_id, target, key)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, continuous)
+    return _start(agg.sparkSession, writer, checkpoint, continuous)
 
 
 def _keyed_job(
@@ -232,7 +248,7 @@ def log_ingest_stream(
             rows.unpersist()
 
     writer = raw.writeStream.outputMode("append").foreachBatch(sink)
-    return _finish([_start(writer, checkpoint, continuous)], continuous)
+    return _finish([_start(spark, writer, checkpoint, continuous)], continuous)
 
 
 def requests_per_minute_stream(
@@ -285,7 +301,7 @@ def requests_per_minute_stream(
             batch.unpersist()
 
     writer = rows.writeStream.outputMode("append").foreachBatch(sink)
-    return _finish([_start(writer, checkpoint, continuous)], continuous)
+    return _finish([_start(spark, writer, checkpoint, continuous)], continuous)
 
 
 def requests_per_minute_closed(
@@ -314,7 +330,7 @@ def requests_per_minute_closed(
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n", "n_clients_est")
     )
     writer = counts.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _finish([_start(writer, checkpoint, continuous)], continuous)
+    return _finish([_start(spark, writer, checkpoint, continuous)], continuous)
 
 
 def client_sessions_stream(
@@ -349,7 +365,7 @@ def client_sessions_stream(
         .select("client", "session_start", "session_end", "n_requests", "n_pages_est")
     )
     writer = visits.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _finish([_start(writer, checkpoint, continuous)], continuous)
+    return _finish([_start(spark, writer, checkpoint, continuous)], continuous)
 
 
 def keyed_result(spark: SparkSession, target: str, keys: list[str]) -> DataFrame | None:

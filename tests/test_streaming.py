@@ -3,6 +3,8 @@ a stop and restart in between on the same checkpoint."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from linestats.streaming import jobs, tables
@@ -126,3 +128,24 @@ def test_jobs_compact_while_they_run(spark, tmp_path, monkeypatch):
         jobs.browser_counts_stream(spark, src, target, ckpt)
         assert [(r.browser, r.n) for r in tables.current(spark, target, ["browser"]).collect()] == [("Firefox", i + 1)]
     assert tables.compacted_through(spark, target) is not None
+
+
+def _partitions_of(spark, tmp_path, job, *folders):
+    """The shuffle partitions with which a stream starts in a session meant for large batch queries."""
+    src, ckpt = str(tmp_path / "src"), tmp_path / "ckpt"
+    _arrive(spark, src, [(1, "c/f", 0, LINE.format(c=1, m=1, ua="UA"), None)])
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "400")
+    try:
+        job(spark, src, str(tmp_path / "target"), str(ckpt), *(str(tmp_path / f) for f in folders))
+        assert spark.conf.get(setting) == "400"
+    finally:
+        spark.conf.set(setting, usual)
+    first = next(p for p in ckpt.rglob("offsets/0"))
+    return int(re.search(rf'"{setting}":"(\d+)"', first.read_text())[1])
+
+
+def test_client_sessions_keep_state_in_few_partitions(spark, tmp_path):
+    most = jobs.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert _partitions_of(spark, tmp_path, jobs.client_sessions_stream) == min(400, most)
