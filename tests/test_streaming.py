@@ -130,10 +130,13 @@ def test_jobs_compact_while_they_run(spark, tmp_path, monkeypatch):
     assert tables.compacted_through(spark, target) is not None
 
 
-def _partitions_of(spark, tmp_path, job, *folders):
+def _partitions_of(spark, tmp_path, job, *folders, rows=None):
     """The shuffle partitions with which a stream starts in a session meant for large batch queries."""
     src, ckpt = str(tmp_path / "src"), tmp_path / "ckpt"
-    _arrive(spark, src, [(1, "c/f", 0, LINE.format(c=1, m=1, ua="UA"), None)])
+    if rows is None:
+        _arrive(spark, src, [(1, "c/f", 0, LINE.format(c=1, m=1, ua="UA"), None)])
+    else:
+        rows.write.parquet(src)
     setting = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
     spark.conf.set(setting, "400")
@@ -149,3 +152,8 @@ def _partitions_of(spark, tmp_path, job, *folders):
 def test_client_sessions_keep_state_in_few_partitions(spark, tmp_path):
     most = jobs.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
     assert _partitions_of(spark, tmp_path, jobs.client_sessions_stream) == min(400, most)
+
+
+def test_log_ingest_writes_few_files(spark, tmp_path):
+    most = jobs.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert _partitions_of(spark, tmp_path, jobs.log_ingest_stream, "quarantine") == min(400, most)
