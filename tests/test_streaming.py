@@ -157,3 +157,8 @@ def test_client_sessions_keep_state_in_few_partitions(spark, tmp_path):
 def test_log_ingest_writes_few_files(spark, tmp_path):
     most = jobs.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
     assert _partitions_of(spark, tmp_path, jobs.log_ingest_stream, "quarantine") == min(400, most)
+
+
+def test_closed_minutes_keep_state_in_few_partitions(spark, tmp_path):
+    most = jobs.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert _partitions_of(spark, tmp_path, jobs.requests_per_minute_closed) == min(400, most)
