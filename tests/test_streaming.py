@@ -168,3 +168,8 @@ def test_word_counts_keep_state_in_few_partitions(spark, tmp_path):
     most = jobs.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
     files = spark.createDataFrame([(1, "a.txt", None, "one two")], jobs.TEXT_FILES_SCHEMA)
     assert _partitions_of(spark, tmp_path, jobs.word_counts_stream, rows=files) == min(400, most)
+
+
+def test_requests_per_minute_write_few_files(spark, tmp_path):
+    most = jobs.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert _partitions_of(spark, tmp_path, jobs.requests_per_minute_stream) == min(400, most)
