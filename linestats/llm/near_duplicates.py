@@ -34,6 +34,8 @@ from linestats.sources.scratch import ensure_checkpoint_dir, written
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
+#: Bitmaps take 50 KB a set while they are made, so this many sets are signed at a time.
+SIGNED_AT_ONCE = 512
 #: Shingles are counted in this many cells, to tell common from rare ones.
 CELLS, CELL_SLICES = 1 << 18, 16
 _ODD = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -52,6 +54,12 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def signatures(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Band keys of non-empty sets, and the bitmaps of their samples and shingles."""
+    cuts = [*range(0, len(at) - 1, SIGNED_AT_ONCE), len(at) - 1]
+    parts = [_signatures(values[at[a] : at[b]], at[a : b + 1] - at[a]) for a, b in zip(cuts[:-1], cuts[1:])]
+    return np.concatenate([keys for keys, _ in parts]), np.concatenate([maps for _, maps in parts])
+
+
+def _signatures(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     low = np.empty((len(at) - 1, SAMPLES), np.uint32)
     small = (values >> np.uint64(32)).astype(np.uint32)
     for i in range(SAMPLES):

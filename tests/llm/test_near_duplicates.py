@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
-from linestats.llm.near_duplicates import near_duplicates
+import numpy as np
+
+from linestats.llm.near_duplicates import near_duplicates, signatures
 
 
 def shingles(text):
@@ -72,3 +75,17 @@ def test_texts_on_one_template(spark):
     rows = list(enumerate(texts))
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(rows)
+
+
+def test_many_small_sets_are_signed_in_little_memory():
+    values = np.random.default_rng(1).integers(0, 1 << 63, 80_000).astype(np.uint64)
+    at = np.arange(0, len(values) + 1, 10)
+    tracemalloc.start()
+    try:
+        keys, maps = signatures(values, at)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(keys) == len(maps) == 8000 and peak < 64 << 20
+    alone = signatures(values[70_000:70_010], np.array([0, 10]))
+    assert (keys[7000] == alone[0][0]).all() and (maps[7000] == alone[1][0]).all()
