@@ -155,7 +155,7 @@ def request_columns(line: Column | str) -> dict[str, Column]:
     }
 
 
-def access_fields(line: Column | str) -> Column:
+def access_fields(line: Column | str, columns: tuple[str, ...] | None = None) -> Column:
     """Parse an access-log line into a typed struct, or null if malformed.
 
     Fields: client, event_time (the written time at its written offset, as an
@@ -167,8 +167,8 @@ def access_fields(line: Column | str) -> Column:
     malformed too.
 
     The whole struct sits under one condition, so the check runs once per
-    row rather than once per field.
+    row rather than once per field. With ``columns``, only these fields are cut out.
     """
     cols = request_columns(line)
     ok = _col(line).rlike(ACCESS_LINE) & cols["event_time"].isNotNull() & cols["bytes"].isNotNull()
-    return F.when(ok, F.struct(*[v.alias(k) for k, v in cols.items()]))
+    return F.when(ok, F.struct(*[cols[k].alias(k) for k in columns or cols]))

@@ -62,24 +62,25 @@ def browser_counts(
     return count_by_key(with_browser(agents), "browser")
 
 
-def with_request_fields(df: DataFrame, line: str = "line") -> DataFrame:
+def with_request_fields(df: DataFrame, line: str = "line", columns: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
     """Add the typed request columns and ``reason``: null when well-formed,
     ``null`` for a null line and ``layout`` for any other malformed line."""
-    parsed = df.withColumn("_a", access_fields(line))
+    parsed = df.withColumn("_a", access_fields(line, columns))
     reason = F.when(F.col(line).isNull(), F.lit("null")).when(F.col("_a").isNull(), F.lit("layout"))
-    fields = [F.col("_a." + c).alias(c) for c in REQUEST_COLUMNS]
+    fields = [F.col("_a." + c).alias(c) for c in columns]
     return parsed.select("*", *fields, reason.alias("reason")).drop("_a")
 
 
-def request_rows(df: DataFrame, line: str = "line") -> DataFrame:
-    """Only the well-formed rows, with the typed request columns added.
+def request_rows(df: DataFrame, line: str = "line", columns: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
+    """Only the well-formed rows, with the typed request columns added (or those of
+    ``columns``, ``event_time`` among them).
 
-    The parse is one guarded struct; taking its fields keeps the parse
-    evaluated once per row in the projection (the filter in front of it
-    re-runs the check, which measured faster than any split-up form).
+    The parsed struct is unpacked by ``inline_outer``, which keeps the filter behind
+    it. Otherwise Spark moves the filter in front of the parse, and every line is
+    parsed twice.
     """
-    parsed = df.withColumn("_a", access_fields(line)).filter(F.col("_a").isNotNull())
-    return parsed.select("*", *[F.col("_a." + c).alias(c) for c in REQUEST_COLUMNS]).drop("_a")
+    parsed = df.withColumn("_a", F.array(access_fields(line, columns)))
+    return parsed.select("*", F.inline_outer("_a")).drop("_a").filter(F.col("event_time").isNotNull())
 
 
 def parse_access_log(df: DataFrame, line: str = "line", on_error: str = "drop") -> DataFrame:

@@ -322,7 +322,7 @@ def requests_per_minute_closed(
     minute.
     """
     raw = arrivals(spark, source, ACCESS_LOG_SCHEMA, files_per_batch).select("line")
-    good = request_rows(raw, "line")
+    good = request_rows(raw, "line", ("client", "event_time"))
     counts = (
         good.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 minute"))
@@ -352,7 +352,7 @@ def client_sessions_stream(
     Copies of a line are removed first, within the same lateness bound.
     """
     raw = arrivals(spark, source, ACCESS_LOG_SCHEMA, files_per_batch).select("line_id", "line")
-    good = request_rows(raw, "line")
+    good = request_rows(raw, "line", ("client", "event_time", "path"))
     once = good.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["line_id"])
     visits = (
         once.groupBy("client", F.session_window("event_time", gap).alias("s"))

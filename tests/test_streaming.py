@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from linestats.operators.weblog import request_rows
 from linestats.streaming import jobs, tables
 
 LOG_SCHEMA = "line_id bigint, source_file string, byte_offset bigint, line string, ingested_at timestamp_ntz"
@@ -173,3 +174,14 @@ def test_word_counts_keep_state_in_few_partitions(spark, tmp_path):
 def test_requests_per_minute_write_few_files(spark, tmp_path):
     most = jobs.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
     assert _partitions_of(spark, tmp_path, jobs.requests_per_minute_stream) == min(400, most)
+
+
+def _run_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_log_lines_are_parsed_once(spark):
+    rows = spark.createDataFrame([(1, "c/f", 0, LINE.format(c=1, m=1, ua="UA"), None), (2, "c/f", 0, "junk", None)], LOG_SCHEMA)
+    parsed = request_rows(rows, "line", ("client", "event_time"))
+    assert [(r.line_id, r.client) for r in parsed.collect()] == [(1, "10.0.0.1")]
+    assert _run_plan(parsed.groupBy("client").count()).count("RLIKE(") == 1
