@@ -117,6 +117,11 @@ def _keyed_job(
     return _finish(queries, continuous)
 
 
+def _without_parsed_lines(rows: DataFrame) -> DataFrame:
+    """Keep the text of malformed lines only, so that a batch held in memory is small."""
+    return rows.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
 def browser_counts_stream(
     spark: SparkSession,
     source: str,
@@ -272,7 +277,8 @@ def requests_per_minute_stream(
     rows.
     """
     raw = arrivals(spark, source, ACCESS_LOG_SCHEMA, files_per_batch).select("line_id", "source_file", "line")
-    rows = with_request_fields(raw, "line").withColumn("window_start", floor_to(F.col("event_time"), 60))
+    rows = _without_parsed_lines(with_request_fields(raw, "line", ("client", "event_time")))
+    rows = rows.withColumn("window_start", floor_to(F.col("event_time"), 60)).drop("event_time")
     pairs_path = target.rstrip("/") + "/_pairs"
     result_path = target.rstrip("/") + "/windows"
 

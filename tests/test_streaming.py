@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from linestats.operators.weblog import request_rows
+from linestats.operators.weblog import request_rows, with_request_fields
 from linestats.streaming import jobs, tables
 
 LOG_SCHEMA = "line_id bigint, source_file string, byte_offset bigint, line string, ingested_at timestamp_ntz"
@@ -185,3 +185,9 @@ def test_log_lines_are_parsed_once(spark):
     parsed = request_rows(rows, "line", ("client", "event_time"))
     assert [(r.line_id, r.client) for r in parsed.collect()] == [(1, "10.0.0.1")]
     assert _run_plan(parsed.groupBy("client").count()).count("RLIKE(") == 1
+
+
+def test_batches_hold_the_text_of_malformed_lines_only(spark):
+    rows = spark.createDataFrame([(1, "c/f", 0, LINE.format(c=1, m=1, ua="UA"), None), (2, "c/f", 0, "junk", None)], LOG_SCHEMA)
+    kept = jobs._without_parsed_lines(with_request_fields(rows, "line"))
+    assert {r.line_id: r.line for r in kept.collect()} == {1: None, 2: "junk"}
