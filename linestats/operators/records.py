@@ -32,8 +32,13 @@ def route_by_key(
 
 
 def with_field(df: DataFrame, line: str = "line", sep: str = ",", index: int = 1) -> DataFrame:
-    """Add ``field, reason``: the ``sep``-separated field at ``index`` (from 0) of a line."""
-    return df.withColumn("_f", delimited_field(line, sep, index)).select("*", "_f.*").drop("_f")
+    """Add ``field, reason``: the ``sep``-separated field at ``index`` (from 0) of a line.
+
+    ``inline_outer`` keeps later filters on ``reason`` behind it. Otherwise Spark moves
+    them in front of the split, which is then done several times for each line.
+    """
+    parsed = df.withColumn("_f", F.array(delimited_field(line, sep, index)))
+    return parsed.select("*", F.inline_outer("_f")).drop("_f")
 
 
 def extract_field(df: DataFrame, line: str = "line", sep: str = ",", index: int = 1, on_error: str = "fail") -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from linestats.operators.records import with_field
 from linestats.operators.weblog import request_rows, with_request_fields
 from linestats.streaming import jobs, tables
 
@@ -187,6 +188,13 @@ def test_log_lines_are_parsed_once(spark):
     assert _run_plan(parsed.groupBy("client").count()).count("RLIKE(") == 1
 
 
+def test_fields_of_rating_lines_are_split_once(spark):
+    rows = spark.createDataFrame([("1,7,3.0,5",), ("junk",), (None,)], "line string")
+    good = with_field(rows, "line").filter(F.col("reason").isNull())
+    assert [r.field for r in good.collect()] == ["7"]
+    assert "regexp_replace" not in "".join(x for x in _run_plan(good.groupBy("field").count()).splitlines() if "Filter" in x)
+
+
 def test_batches_hold_the_text_of_malformed_lines_only(spark):
     rows = spark.createDataFrame([(1, "c/f", 0, LINE.format(c=1, m=1, ua="UA"), None), (2, "c/f", 0, "junk", None)], LOG_SCHEMA)
     kept = jobs._without_parsed_lines(with_request_fields(rows, "line"))
