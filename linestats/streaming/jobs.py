@@ -237,7 +237,7 @@ def log_ingest_stream(
         return rows.join(ids, F.col("line_id").eqNullSafe(F.col("_known")), "left_anti")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = with_request_fields(batch.dropDuplicates(["line_id"]), "line")
+        rows = _without_parsed_lines(with_request_fields(batch.dropDuplicates(["line_id"]), "line"))
         rows = rows.withColumn(tables.DAY, day_at_offset(F.col("event_time"), 0).cast("string")).persist()
         try:
             good = rows.filter(F.col("reason").isNull()).select("line_id", *REQUEST_COLUMNS, tables.DAY)
