@@ -51,6 +51,18 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def leading_directions(gram: np.ndarray, count: int, spare: int = 128, rounds: int = 30) -> np.ndarray:
+    """The ``count`` eigenvectors of a symmetric, non-negative matrix with the largest
+    eigenvalues, as columns, by subspace iteration. A full decomposition would take
+    the memory of several such matrices; ``spare`` more columns speed up the rounds."""
+    start = np.random.default_rng(0).standard_normal((len(gram), min(len(gram), count + spare)))
+    basis = start.astype(np.float32)
+    for _ in range(rounds):
+        basis, _ = np.linalg.qr(gram @ basis)
+    _, turned = np.linalg.eigh(basis.T @ (gram @ basis))
+    return basis @ turned[:, ::-1][:, :count]
+
+
 def fit(
     documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_labelled: int, dimensions: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,16 +93,21 @@ def fit(
     if not got.num_rows:
         return np.zeros((FEATURES, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, np.float32)
     marks = got["_label"].to_numpy().astype(np.float32)
-    # One copy of the sample at a time: the session may have a small driver.
-    x = np.empty((got.num_rows, FEATURES), np.float32)
-    for row, packed in zip(x, got["x"]):
-        row[:] = np.frombuffer(packed.as_buffer(), np.float16)
-    del got
-    rarity = np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
-    x *= rarity
-    _, vectors = np.linalg.eigh(x.T @ x)
-    projection = (rarity[:, None] * vectors[:, ::-1][:, :dimensions]).astype(np.float32)
-    return projection, _unit(x @ vectors[:, ::-1][:, :dimensions]).astype(np.float32), marks
+
+    def counts() -> Iterator[np.ndarray]:
+        for lo in range(0, len(marks), 512):
+            yield np.array([np.frombuffer(x.as_buffer(), np.float16) for x in got["x"].slice(lo, 512)], np.float32)
+
+    # The sample stays packed but for a part at a time: the session may have a small driver.
+    gram, filled = np.zeros((FEATURES, FEATURES), np.float32), np.zeros(FEATURES, np.int64)
+    for x in counts():
+        gram += x.T @ x
+        filled += np.count_nonzero(x, axis=0)
+    rarity = np.log((1 + len(marks)) / (1 + filled)).astype(np.float32) + 1
+    gram *= rarity
+    gram *= rarity[:, None]
+    projection = rarity[:, None] * leading_directions(gram, dimensions)
+    return projection, _unit(np.concatenate([x @ projection for x in counts()])), marks
 
 
 def score_quality(

@@ -1,8 +1,11 @@
 """Quality scores on held-out documents made for the test."""
 
 import random
+import tracemalloc
 
-from linestats.llm.quality import score_quality
+import numpy as np
+
+from linestats.llm.quality import fit, leading_directions, score_quality
 
 
 def made(n, seed):
@@ -32,3 +35,24 @@ def test_odd_rows_keep_their_columns(spark):
     unlabelled = score_quality(docs, labels.limit(0)).collect()
     assert {r.score for r in unlabelled} == {0.5}
     assert score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_leading_directions_are_those_of_a_full_decomposition():
+    rng = np.random.default_rng(1)
+    x = (rng.standard_normal((900, 500)) * 0.98 ** np.arange(500)).astype(np.float32)
+    gram = x.T @ x
+    found, wanted = leading_directions(gram, 20), np.linalg.eigh(gram)[1][:, ::-1][:, :20]
+    assert np.allclose(found @ found.T, wanted @ wanted.T, atol=1e-3)
+
+
+def test_the_sample_takes_little_memory_where_it_is_fitted(spark):
+    """The vectors of 6,000 documents would take 49 MB if they were unpacked at once."""
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat_ws(' ', sha2(string(id), 256), id) AS text", "int(id % 2) AS quality")
+    tracemalloc.start()
+    try:
+        _, known, marks = fit(docs, docs, "doc_id", "text", "quality", 6000, 64)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert known.shape == (6000, 64) and marks.sum() == 3000
+    assert peak < 60e6
