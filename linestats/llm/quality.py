@@ -23,6 +23,8 @@ from linestats.llm.words import SPACED, blocks, find_words, mix, text_bytes
 #: that repeat the word before them.
 BUCKETS = 2048
 FEATURES = BUCKETS + 1
+#: Comparing a text with the sample takes about 100 KB, so this many are compared at a time.
+SCORED_AT_ONCE = 128
 _BUCKET = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(BUCKETS)).astype(np.int64)
 
 
@@ -110,6 +112,23 @@ def fit(
     return projection, _unit(np.concatenate([x @ projection for x in counts()])), marks
 
 
+def vote(texts: pa.Array, projection: np.ndarray, known: np.ndarray, marks: np.ndarray, neighbours: int) -> np.ndarray:
+    """The score of each text by the labels (``marks``) of the nearest ``known`` vectors."""
+    usual = float(marks.mean()) if len(marks) else 0.5
+    score = np.full(len(texts), usual)
+    if len(marks):
+        for lo in range(0, len(texts), SCORED_AT_ONCE):
+            x = _unit(features(texts[lo : lo + SCORED_AT_ONCE]) @ projection)
+            near = x @ known.T
+            k = min(neighbours, len(marks))
+            best = np.argpartition(-near, k - 1, axis=1)[:, :k]
+            weight = np.maximum(np.take_along_axis(near, best, 1), 0).astype(np.float64) ** 8
+            total = weight.sum(1)
+            votes = (weight * marks[best]).sum(1) / np.maximum(total, 1e-300)
+            score[lo : lo + SCORED_AT_ONCE] = np.where(total > 0, np.clip(votes, 0, 1), usual)
+    return score
+
+
 def score_quality(
     documents: DataFrame,
     labels: DataFrame,
@@ -136,20 +155,8 @@ def score_quality(
     schema = kept.withColumn(score_col, F.lit(0.0)).schema
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        projection, known, marks = fitted.value
-        usual = float(marks.mean()) if len(marks) else 0.5
         for b in blocks(batches, text_col):
-            score = np.full(b.num_rows, usual)
-            if len(marks):
-                for lo in range(0, b.num_rows, 512):
-                    x = _unit(features(b.column(text_col)[lo : lo + 512]) @ projection)
-                    near = x @ known.T
-                    k = min(neighbours, len(marks))
-                    best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-                    weight = np.maximum(np.take_along_axis(near, best, 1), 0).astype(np.float64) ** 8
-                    total = weight.sum(1)
-                    vote = (weight * marks[best]).sum(1) / np.maximum(total, 1e-300)
-                    score[lo : lo + 512] = np.where(total > 0, np.clip(vote, 0, 1), usual)
+            score = vote(b.column(text_col), *fitted.value, neighbours)
             yield pa.record_batch([*b.columns, pa.array(score)], [*b.schema.names, score_col])
 
     return kept.mapInArrow(scored, schema)

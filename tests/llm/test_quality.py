@@ -4,8 +4,9 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from linestats.llm.quality import fit, leading_directions, score_quality
+from linestats.llm.quality import FEATURES, fit, leading_directions, score_quality, vote
 
 
 def made(n, seed):
@@ -56,3 +57,17 @@ def test_the_sample_takes_little_memory_where_it_is_fitted(spark):
         tracemalloc.stop()
     assert known.shape == (6000, 64) and marks.sum() == 3000
     assert peak < 60e6
+
+
+def test_texts_are_compared_with_the_sample_in_little_memory():
+    rng = np.random.default_rng(2)
+    projection, known = (rng.standard_normal((n, 64)).astype(np.float32) for n in (FEATURES, 6000))
+    texts = pa.array([f"text number {i}" for i in range(1000)])
+    tracemalloc.start()
+    try:
+        score = vote(texts, projection, known, np.ones(6000, np.float32), 15)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(score, 1)
+    assert peak < 25e6
