client_sessions: find visits with half the shuffles

Symptom: Grouping 0.06 GB of log lines into visits shuffled 319 MB, five times the input.
Evidence: The plan had 15 exchanges. Requests were shuffled by time, by day, by fragment and by page, and then joined with their visits twice.
Fix: Requests are summed up in stretches of time as long as the gap, which never span two visits. Each request finds its visit by its stretch in one join, and one aggregation gives all columns.
Effect: at 1 GB of input CPU 571 -> 442 s, shuffle 3.10 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 319 MB; at 6 GB of input CPU 2301 -> 1910 s, shuffle 18.07 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 59 -> 18 s, peak JVM execution memory of a task 671 -> 419 MB; with hot keys, at 1 GB of input CPU 636 -> 462 s, shuffle 3.10 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 319 MB.

@@ -2,20 +2,18 @@
 lies between two consecutive requests.
 
 A plain window over each client would put a crawler sending a tenth of all
-requests into one task. Instead the work runs in three bounded steps:
-
-1. requests collapse to distinct (client, time) points, so a client has at
-   most one row per distinct second however many requests it sends;
-2. points are split into visits inside (client, day) groups, each at most a
-   day of points, giving visit fragments;
-3. fragments of one client are joined across days where the gap between
-   them is small enough; a client has at most one fragment per visit and day.
-
-Per-visit request counts come from the points; distinct pages come from a
-join of (client, time, page) triples with each point's visit, counted with
-partial aggregation. The narrow input rows and the points each feed several
-branches, so both are checkpointed once into the shared folder instead of
-being recomputed from the raw input by every branch.
+requests into one task. So requests are first collapsed within stretches of
+time, and only those are put in order for each client:
+
+* ``sessionize`` takes stretches as long as the gap. Requests of a client in one
+  stretch always share a visit, so each request finds its visit by its stretch. The
+  narrow input rows are checkpointed once into the shared folder, as both the
+  stretches and the visits are made from them.
+* ``visit_ends`` and ``visit_spans`` take days: distinct (client, time) points are
+  split into fragments of visits inside each (client, day) group.
+
+Fragments of one client are then joined where the silence between them is short
+enough. A client has at most one for each stretch, or for each visit and day.
 """
 
 from __future__ import annotations
@@ -116,34 +114,24 @@ def sessionize(
     """One row per visit: ``client, session_start, session_end, n_requests, n_pages``.
 
     A request starts a new visit when it comes more than ``gap_seconds``
-    after the client's previous request; equal times join.
+    after the client's previous request; equal times join. Pages of requests
+    without a client or a time are not counted.
     """
     ensure_checkpoint_dir(df.sparkSession)
     rows = df.select(F.col(client).alias("client"), F.col(time).alias("t"), F.col(page).alias("page")).checkpoint()
     gap = gap_seconds * 1_000_000
 
-    points = rows.groupBy("client", "t").agg(F.count(F.lit(1)).alias("n"))
-    points = _in_fragments(points, gap).select("client", "day", "frag", "t", "n").checkpoint()
-
-    frags = points.groupBy("client", "day", "frag").agg(
-        F.min("t").alias("f_start"), F.max("t").alias("f_end"), F.sum("n").alias("f_n")
-    )
-    frags = _in_visits(frags, gap)
-
-    visits = frags.groupBy("client", "session_start").agg(
-        F.max("f_end").alias("session_end"), F.sum("f_n").alias("n_requests")
-    )
-
-    point_visit = points.select("client", "day", "frag", "t").join(
-        frags.select("client", "day", "frag", "session_start"), ["client", "day", "frag"]
-    )
-    pages = rows.select("client", "t", "page").distinct().join(point_visit.select("client", "t", "session_start"), ["client", "t"])
-    n_pages = pages.groupBy("client", "session_start").agg(F.count_distinct("page").alias("n_pages"))
-
-    return visits.join(n_pages, ["client", "session_start"], "left").select(
-        "client",
-        "session_start",
-        "session_end",
-        F.col("n_requests").cast("bigint"),
-        F.coalesce(F.col("n_pages"), F.lit(0)).cast("bigint").alias("n_pages"),
+    micros = F.unix_micros("t")
+    start = (micros - F.pmod(micros, F.lit(max(gap, 1)))).alias("start")
+    # As one column the two also match when null.
+    rows = rows.select(F.struct("client", start).alias("stretch"), "t", "page")
+    frags = rows.groupBy("stretch").agg(F.min("t").alias("f_start"), F.max("t").alias("f_end"))
+    frags = _in_visits(frags.withColumn("client", F.col("stretch.client")), gap).select("stretch", "session_start")
+
+    placed = rows.join(frags, "stretch").select("stretch.client", "session_start", "t", "page")
+    known = F.col("client").isNotNull() & F.col("session_start").isNotNull()
+    return placed.groupBy("client", "session_start").agg(
+        F.max("t").alias("session_end"),
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_distinct(F.when(known, F.col("page"))).alias("n_pages"),
     )

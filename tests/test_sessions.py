@@ -70,3 +70,24 @@ def test_sessions_with_one_client_holding_a_third(spark):
     df = spark.createDataFrame(rows, "client string, event_time timestamp, path string")
     got = sorted(tuple(r) for r in sessionize(df).collect())
     assert got == _visits(rows)
+
+
+def test_requests_without_client_or_time(spark):
+    rows = [
+        ("a", T(0, 0), None), ("a", T(0, 10), "/1"), ("a", T(0, 10), "/1"), ("a", None, "/2"), ("a", None, "/3"),
+        (None, T(0, 0), "/1"), (None, T(0, 20), "/2"), (None, T(2, 0), "/1"), (None, None, "/1"),
+    ]
+    df = spark.createDataFrame(rows, "client string, event_time timestamp, path string")
+    got = {tuple(r) for r in sessionize(df).collect()}
+    assert got == {
+        ("a", T(0, 0), T(0, 10), 3, 1), ("a", None, None, 2, 0),
+        (None, T(0, 0), T(0, 20), 2, 0), (None, T(2, 0), T(2, 0), 1, 0), (None, None, None, 1, 0),
+    }
+    assert sessionize(df.limit(0)).collect() == []
+
+
+def test_requests_are_shuffled_once_to_find_their_visit(spark):
+    """One shuffle for the visits and one to count their pages; the others hold no pages."""
+    df = spark.createDataFrame(ROWS, "client string, event_time timestamp, path string")
+    plan = sessionize(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") <= 6
