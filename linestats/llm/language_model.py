op7_language_model: shuffle the texts once for counting and scoring

Symptom: Scoring 0.51 GB of documents wrote 1,757 MB of shuffle data, 3.45 times the input.
Evidence: All texts were shuffled to their blocks twice, about 550 MB each time: once to count words and once to score. A checkpoint of the counts kept Spark from sharing that shuffle.
Fix: Counts and class totals are now part of the scoring query and take the same columns, so Spark shares the shuffles of the texts and of the word counts. The checkpoint is gone.
Effect: at 0.6 GB of input CPU 1045 -> 1054 s, shuffle 2.08 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.42 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 7627 -> 7678 s, shuffle 20.85 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.18 GB, longest task 191 -> 202 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 0.6 GB of input CPU 491 -> 476 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.72 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linestats.llm.words import LOWER, SPACED, Words, blocks, find_words, mix
-from linestats.sources.scratch import ensure_checkpoint_dir
 
 CLASSES = 96
 END = CLASSES - 1
 STATE = 32
 END_WORD = 1
+#: Rows of word counts from this number on are for classes: first the tokens of each, then its distinct words.
+CLASS_TOTALS = 2
 
 
 class Model(NamedTuple):
@@ -176,10 +177,10 @@ def score_documents(documents: DataFrame, learn: str, id_col: str = "doc_id", te
     as small letters. ``base_score`` uses only smoothed word counts. Null and empty
     texts have only the end. Rows that share an id are scored each on its own.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     docs = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.coalesce(F.expr(learn), F.lit(True)).alias("learn"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text") + 100), F.lit(0))).first()[0]
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(1 + size // block_bytes)))
+    n_blocks = 1 + size // block_bytes
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)))
 
     def counted(key: tuple, part: pa.Table) -> pa.Table:
         words = find_words(part["text"], SPACED)
@@ -191,11 +192,11 @@ def score_documents(documents: DataFrame, learn: str, id_col: str = "doc_id", te
         return pa.table([pa.array(np.full(len(rows[0]), key[0].as_py())), *(pa.array(r) for r in rows)], ["block", "word", "kind", "n"])
 
     counts = docs.groupBy("block").applyInArrow(counted, "block long, word long, kind int, n long")
-    same = Window.partitionBy("word")
-    counts = counts.withColumn("count", F.sum("n").over(same)).withColumn("once", F.col("block") == F.min("block").over(same)).checkpoint()
-    held = np.zeros((2, CLASSES))
-    for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count_if(F.expr("once AND count > 0")).alias("v")).collect():
-        held[:, r.kind] = r.n, r.v
+    # A word has one kind. Naming it here lets the class totals below use the same shuffle.
+    same = Window.partitionBy("word", "kind")
+    counts = counts.withColumn("count", F.sum("n").over(same)).withColumn("once", F.col("block") == F.min("block").over(same))
+    kinds = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count_if(F.expr("once AND count > 0")).alias("v"))
+    totals = kinds.select(F.expr(f"stack(2, {CLASS_TOTALS} + kind, n, {CLASS_TOTALS + CLASSES} + kind, v) AS (word, count)"))
 
     def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "text"):
@@ -227,28 +228,33 @@ def score_documents(documents: DataFrame, learn: str, id_col: str = "doc_id", te
         if means.num_rows:
             flat = means["mean"].to_numpy()[np.argsort(means["place"].to_numpy())].astype(np.float32)
             model = Model(*(w.reshape(old.shape) for w, old in zip(np.split(flat, np.cumsum([w.size for w in model])[:-1]), model)))
-    shared = documents.sparkSession.sparkContext.broadcast((model, held))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scored(part: pa.Table, known: pa.Table) -> pa.Table:
-        m, (tokens, distinct) = shared.value
         words = find_words(part["text"], SPACED)
         order = np.argsort(known["word"].to_numpy())
         table, times = known["word"].to_numpy()[order], known["count"].to_numpy()[order]
+        first, last = np.searchsorted(table, [CLASS_TOTALS, CLASS_TOTALS + 2 * CLASSES])
+        held = np.zeros(2 * CLASSES)
+        held[table[first:last] - CLASS_TOTALS] = times[first:last]
+        tokens, distinct = held.reshape(2, CLASSES)
         ends = words.bounds[1:]
         count = np.insert(times[np.searchsorted(table, words.hashes.view(np.int64))], ends, times[np.searchsorted(table, END_WORD)])
         kind = np.insert(word_classes(words), ends, END)
         owner = np.repeat(np.arange(part.num_rows), np.diff(words.bounds) + 1)
-        add = lambda x: np.bincount(owner, x, part.num_rows)
+        add = lambda x: np.bincount(owner, x, part.num_rows).astype(np.float64)  # whole numbers if the block has no text
         base = add(np.log10((count + 0.5) / (tokens.sum() + 0.5 * (distinct.sum() + 1))))
         within = add(np.log10((count + 0.5) / (tokens[kind] + 0.5 * (distinct[kind] + 1))))
         texts = np.split(kind, np.cumsum(np.bincount(owner, minlength=part.num_rows))[:-1])
         whole = lambda x: pa.array(x.astype(np.int64))
         columns = [part["id"], whole(add(np.ones(len(owner)))), whole(add(count > 0)), whole(np.full(part.num_rows, tokens.sum()))]
-        return pa.table([*columns, pa.array(base), pa.array(within + class_scores(m, texts) / np.log(10))], [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        return pa.table([*columns, pa.array(base), pa.array(within + class_scores(shared.value, texts) / np.log(10))], [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    known = counts.select("block", "word", "count").groupBy("block")
-    return docs.select("block", "id", "text").groupBy("block").cogroup(known).applyInArrow(
+    everywhere = documents.sparkSession.range(n_blocks).select(F.col("id").alias("block")).crossJoin(F.broadcast(totals))
+    known = counts.select("block", "word", "count").unionByName(everywhere).groupBy("block")
+    # Counting and scoring take the same columns, so that the texts are brought to their blocks once for both.
+    return docs.groupBy("block").cogroup(known).applyInArrow(
         scored, f"`{id_col}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

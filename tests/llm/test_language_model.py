@@ -48,3 +48,19 @@ def test_state_runs_through_whole_texts():
 
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string"), "true").count() == 0
+
+
+def test_counting_and_scoring_share_one_shuffle_of_the_texts(spark):
+    docs = spark.createDataFrame([(i, f"one two w{i}") for i in range(50)], "doc_id long, text string")
+    scores = score_documents(docs, "doc_id % 5 <> 1", block_bytes=1000)
+    assert len(scores.collect()) == 50
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shared = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert "FlatMapCoGroupsInArrow" in plan and any("text#" in line for line in shared) and any("word#" in line for line in shared)
+
+
+def test_more_blocks_than_texts(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "b"), (2, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (sorted(map(str, score_documents(docs, "true", block_bytes=b).drop("score").collect())) for b in (1 << 20, 10))
+    assert one == many and len(many) == len(rows)
